@@ -59,3 +59,8 @@ def month_code_to_period(code: str) -> Column:
     if len(code) != 4 or not code.isdigit() or not 1 <= int(code[:2]) <= 12:
         raise ValueError(f"month code must be MMYY, got {code!r}")
     return F.lit(f"20{code[2:]}-{code[:2]}-01").cast("date")
+
+
+def or_zero(c) -> Column:
+    """A money value, 0 where null (for already-summed values)."""
+    return F.coalesce(col(c), F.lit(0)).cast(TOTAL)
