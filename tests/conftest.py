@@ -18,7 +18,7 @@ def spark():
         extra={
             "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
             "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
-            "tillroll.work.dir": os.path.join(scratch, "work"),
+            "spark.tillroll.work.dir": os.path.join(scratch, "work"),
             "spark.driver.memory": "4g",
         })
     s.sparkContext.setLogLevel("ERROR")

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.plans.quality import LINE_COLUMNS, completeness_gate
-from tillroll.plans.reports import all_reports
+from tillroll.plans.reports import ITEM_SALES_RC_SQL, all_reports
 from tillroll.schemas import REPORT_KEYS, REPORT_SCHEMAS, STAGED_SCHEMAS
 from tillroll.session import work_dir
 from tillroll.sinks.csv_reports import (export_raw_csv, read_csv_with_line_numbers, run_date_str,
@@ -250,3 +250,19 @@ def landing_to_reports_job(spark, root, out=None, run_date=None):
     return landing_to_reports(spark, read_table(spark, root, "pos_files"), read_group_lookup(spark, root),
                               read_center_lookup(spark, root), read_table(spark, root, "branch_roster"),
                               out, run_date or default_run_date())
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+RAW_CSV_EXPORT_SQL = """
+SELECT row_number() OVER (PARTITION BY Branch, period, upload_date ORDER BY BILL_NO NULLS FIRST,
+         ORD_TIME NULLS FIRST, REF_NO NULLS FIRST, QUANTY NULLS FIRST, RAW_PRICE NULLS FIRST,
+         VAT_ADJ NULLS FIRST, PRICE_PAID NULLS FIRST, ORD_DATE NULLS FIRST) - 1 AS row_no,
+       Branch, period, upload_date, BILL_NO, REF_NO, QUANTY, PRICE_PAID, ORD_DATE, ORD_TIME, RAW_PRICE, VAT_ADJ
+FROM bill_lines
+"""
+
+REPORT_CSV_SINK_SQL = """
+SELECT row_number() OVER (PARTITION BY Branch ORDER BY period, REV_CENTER, RC_NAME) AS line, *
+FROM (""" + ITEM_SALES_RC_SQL + """) isr
+"""

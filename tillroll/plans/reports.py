@@ -76,7 +76,12 @@ def lines_per_item(lines: DataFrame) -> DataFrame:
 
 def item_sales_group(lines: DataFrame, menu: DataFrame, pages: DataFrame) -> DataFrame:
     """Sales, tax and net total per menu group (ITEM_SALES_GROUP)."""
-    per_item = lines_per_item(lines)
+    return item_sales_group_from_items(lines_per_item(lines), menu, pages)
+
+
+def item_sales_group_from_items(per_item: DataFrame, menu: DataFrame, pages: DataFrame) -> DataFrame:
+    """ITEM_SALES_GROUP from per-(Branch, period, REF_NO) partial sums
+    (``_raw``, ``_vat``, ``_net``), e.g. kept incrementally by a stream."""
     j = scoped_join(per_item, menu, "REF_NO", take=["PAGE_NUM"], how="inner")
     j = scoped_join(j.where(F.col("PAGE_NUM").isNotNull()), pages, "PAGE_NUM", take=["PAGE_NAME"],
                     how="inner", null_safe=False)

@@ -57,12 +57,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run's outputs, under ``tillroll.work.dir``.
+    """A fresh folder for one run's outputs, under ``spark.tillroll.work.dir``.
 
     Defaults to a sibling of the checkpoint folder. Each call returns a new
     unique subfolder, so concurrent or repeated runs never share files.
     """
-    root = spark.conf.get("tillroll.work.dir", None)
+    root = spark.conf.get("spark.tillroll.work.dir", None)
     if not root:
         root = checkpoint_dir(spark).rstrip("/") + "-work"
     return f"{root.rstrip('/')}/{name}/{uuid.uuid4().hex}"
