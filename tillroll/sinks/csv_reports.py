@@ -148,21 +148,17 @@ def read_snapshots(spark: SparkSession, root: str, schema: T.StructType) -> Data
     return d.select("run_date", *schema.fieldNames())
 
 
-def numbered_for_export(df: DataFrame, group_cols, order_cols, index: str = "") -> DataFrame:
-    """Rows clustered by ``group_cols`` with a 0-based index per group as the
-    first column (named ``index``; empty for the unnamed CSV index)."""
-    w = Window.partitionBy(*group_cols).orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
-    d = df.repartition(*group_cols).withColumn("_idx", F.row_number().over(w) - 1)
-    return d.select("_idx", *df.columns) if index == "_idx" else d.select(F.col("_idx").alias(index), *df.columns)
-
-
 def export_raw_csv(df: DataFrame, path: str, group_cols, order_cols) -> None:
     """One CSV file per ``group_cols`` value with a leading unnamed 0-based row
-    index, every row written once, under ``path`` (replaced)."""
+    index, every row written once, under ``path`` (replaced).
+
+    Rows are clustered by copies of the group columns (the folder names), so
+    the numbering window's sort also gives the writer its partition order and
+    the data is sorted once.
+    """
     parts = [f"export_{c.lower()}" for c in group_cols]
-    d = numbered_for_export(df, group_cols, order_cols, index="_idx")
-    for p, c in zip(parts, group_cols):
-        d = d.withColumn(p, F.col(c))
-    d = d.sortWithinPartitions(*parts, "_idx")
+    d = df.select("*", *[F.col(c).alias(p) for p, c in zip(parts, group_cols)])
+    w = Window.partitionBy(*parts).orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
+    d = d.repartition(*parts).withColumn("_idx", F.row_number().over(w) - 1)
     d = d.select(F.col("_idx").alias(""), *df.columns, *parts)
     d.write.mode("overwrite").options(**WRITE_OPTIONS).partitionBy(*parts).csv(path)
