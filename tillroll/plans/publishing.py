@@ -266,3 +266,17 @@ REPORT_CSV_SINK_SQL = """
 SELECT row_number() OVER (PARTITION BY Branch ORDER BY period, REV_CENTER, RC_NAME) AS line, *
 FROM (""" + ITEM_SALES_RC_SQL + """) isr
 """
+
+
+# ---------------------------------------------------------------- from converted CSV tables
+
+def read_converted_tables(spark: SparkSession, paths: dict[str, str]) -> PosTables:
+    """The seven POS tables from converted CSV files (``paths``: table -> folder),
+    bound by header name; a leading unnamed index column is ignored."""
+    return PosTables(**{n: read_csv_by_header(spark, paths[n], schema) for n, schema in STAGED_SCHEMAS.items()})
+
+
+def pipeline_from_csv(spark: SparkSession, paths: dict[str, str], group_map: DataFrame,
+                      center_map: DataFrame) -> dict[str, DataFrame]:
+    """The six reports computed from converted CSV tables instead of Parquet."""
+    return all_reports(read_converted_tables(spark, paths).latest(), group_map, center_map)
