@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,12 +49,17 @@ def master_path(out: str, name: str, run_date) -> str:
 
 def publish_reports(reports: dict[str, DataFrame], out: str, run_date) -> dict[str, str]:
     """Write each report as CSV per branch under the run date."""
-    paths = {}
-    for name, df in reports.items():
+    paths = {name: report_path(out, name, run_date) for name in reports}
+
+    def write(name):
         keys = REPORT_KEYS[name]
-        path = report_path(out, name, run_date)
-        write_csv(df, path, by_branch=True, sort_keys=list(keys) if keys else None, one_file=keys is not None)
-        paths[name] = path
+        write_csv(reports[name], paths[name], by_branch=True, sort_keys=list(keys) if keys else None,
+                  one_file=keys is not None)
+
+    # the six writes are independent jobs; submitting them together keeps the
+    # executors busy while each small job waits on its own stages
+    with ThreadPoolExecutor(max_workers=len(reports) or 1) as pool:
+        list(pool.map(write, reports))
     return paths
 
 
@@ -85,8 +91,7 @@ def publish_masters(reports: dict[str, DataFrame], gate: DataFrame, out: str, ru
 def reports_from_tables(spark: SparkSession, pos: PosTables, group_map: DataFrame, center_map: DataFrame,
                         roster: DataFrame, out: str, run_date, masters=("ITEM_SALES_GROUP",)) -> dict:
     """The six reports from POS tables (all uploads), published under ``out``."""
-    latest = pos.latest()
-    reports = all_reports(latest, group_map, center_map)
+    reports = all_reports(pos, group_map, center_map)
     publish_reports(reports, out, run_date)
     gate = completeness_gate(roster, pos)
     published = publish_masters(reports, gate, out, run_date, names=list(masters)) if masters else False
@@ -98,8 +103,7 @@ def reports_from_tables(spark: SparkSession, pos: PosTables, group_map: DataFram
 def reports_from_staged_tables(spark: SparkSession, root: str, out: str, run_date) -> DataFrame:
     """Six reports for every branch and period, written per branch under ``run_date``."""
     pos = PosTables.read(spark, root)
-    latest = pos.latest()
-    reports = all_reports(latest, read_group_lookup(spark, root), read_center_lookup(spark, root))
+    reports = all_reports(pos, read_group_lookup(spark, root), read_center_lookup(spark, root))
     publish_reports(reports, out, run_date)
     return reports["ITEM_SALES_GROUP"]
 
@@ -117,7 +121,7 @@ def isg_master(spark: SparkSession, root: str, out: str, run_date) -> DataFrame:
     """All-branch ITEM_SALES_GROUP; written as ISG_Master only when every
     expected branch reported. Returns the master's rows either way."""
     pos = PosTables.read(spark, root)
-    reports = all_reports(pos.latest(), read_group_lookup(spark, root), read_center_lookup(spark, root))
+    reports = all_reports(pos, read_group_lookup(spark, root), read_center_lookup(spark, root))
     gate = completeness_gate(read_table(spark, root, "branch_roster"), pos)
     publish_masters({"ITEM_SALES_GROUP": reports["ITEM_SALES_GROUP"]}, gate, out, run_date)
     return reports["ITEM_SALES_GROUP"]
@@ -138,7 +142,7 @@ def report_masters(spark: SparkSession, root: str, out: str, run_date) -> DataFr
     whether the masters were published.
     """
     pos = PosTables.read(spark, root)
-    reports = all_reports(pos.latest(), read_group_lookup(spark, root), read_center_lookup(spark, root))
+    reports = all_reports(pos, read_group_lookup(spark, root), read_center_lookup(spark, root))
     gate = completeness_gate(read_table(spark, root, "branch_roster"), pos)
     published = publish_masters(reports, gate, out, run_date, names=list(MASTER_OF))
     parts = [reports[n].groupBy("Branch", "period").agg(F.count(F.lit(1)).alias("rows"))
@@ -159,7 +163,7 @@ def report_csv_sink(spark: SparkSession, root: str, out: str, run_date) -> DataF
     """Write the summaries per branch as CSV and read ITEM_SALES_RC back with
     each row's 1-based line number in its file."""
     pos = PosTables.read(spark, root)
-    reports = all_reports(pos.latest(), read_group_lookup(spark, root), read_center_lookup(spark, root))
+    reports = all_reports(pos, read_group_lookup(spark, root), read_center_lookup(spark, root))
     summaries = {k: v for k, v in reports.items() if REPORT_KEYS[k] is not None}
     paths = publish_reports(summaries, out, run_date)
     return read_csv_with_line_numbers(spark, paths["ITEM_SALES_RC"], REPORT_SCHEMAS["ITEM_SALES_RC"])
@@ -279,4 +283,4 @@ def read_converted_tables(spark: SparkSession, paths: dict[str, str]) -> PosTabl
 def pipeline_from_csv(spark: SparkSession, paths: dict[str, str], group_map: DataFrame,
                       center_map: DataFrame) -> dict[str, DataFrame]:
     """The six reports computed from converted CSV tables instead of Parquet."""
-    return all_reports(read_converted_tables(spark, paths).latest(), group_map, center_map)
+    return all_reports(read_converted_tables(spark, paths), group_map, center_map)

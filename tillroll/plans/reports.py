@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import line_amount, sum0, total
 from tillroll.operators.joins import scoped_join, shared_join
+from tillroll.operators.latest import latest_upload
 from tillroll.schemas import SCOPE, TOTAL
 from tillroll.sources.lookups import read_center_lookup, read_group_lookup
 from tillroll.sources.tables import PosTables, read_latest
@@ -65,15 +66,41 @@ def rc_sales_no_taxes(bills: DataFrame, centers: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- summaries
 
-def lines_per_item(lines: DataFrame) -> DataFrame:
-    """Partial sums of lines per (Branch, period, REF_NO); null REF_NO kept."""
-    return lines.groupBy(*SCOPE, "REF_NO").agg(
+def lines_per_item(lines: DataFrame, by_upload: bool = False) -> DataFrame:
+    """Partial sums of lines per (Branch, period, REF_NO); null REF_NO kept.
+
+    With ``by_upload`` the sums are kept per upload as well, so the newest-
+    upload cut can be applied to the aggregated rows (``latest_items``)."""
+    keys = [*SCOPE, "upload_date", "REF_NO"] if by_upload else [*SCOPE, "REF_NO"]
+    return lines.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_lines"),
         F.sum("RAW_PRICE").alias("_raw"),
         F.sum("VAT_ADJ").alias("_vat"),
         F.sum(F.col("RAW_PRICE") - F.col("VAT_ADJ")).alias("_net"))
 
 
+def latest_items(all_lines: DataFrame) -> DataFrame:
+    """Per-item sums of the newest upload of every (Branch, period).
+
+    Aggregating before the cut means raw lines are shuffled once, partially
+    aggregated; the cut then joins one row per upload and item. Where the
+    newest-upload table is too large to broadcast, this keeps the sort-merge
+    join off the raw lines.
+    """
+    return latest_upload(lines_per_item(all_lines, by_upload=True)).drop("upload_date")
+
+
+def bills_per_center(bills: DataFrame, by_upload: bool = False) -> DataFrame:
+    keys = [*SCOPE, "upload_date", "REV_CENTER"] if by_upload else [*SCOPE, "REV_CENTER"]
+    return (bills.where(F.col("REV_CENTER").isNotNull()).groupBy(*keys)
+            .agg(F.count(F.lit(1)).alias("_n"), F.sum("RECEIVED").alias("_s"), F.sum("TAXES").alias("_t")))
+
+
+def latest_centers(all_bills: DataFrame) -> DataFrame:
+    """Per-center sums of the newest upload of every (Branch, period)."""
+    return latest_upload(bills_per_center(all_bills, by_upload=True)).drop("upload_date")
+
+
 def item_sales_group(lines: DataFrame, menu: DataFrame, pages: DataFrame) -> DataFrame:
     """Sales, tax and net total per menu group (ITEM_SALES_GROUP)."""
     return item_sales_group_from_items(lines_per_item(lines), menu, pages)
@@ -93,10 +120,11 @@ def item_sales_group_from_items(per_item: DataFrame, menu: DataFrame, pages: Dat
 
 def item_sales_rc(bills: DataFrame, centers: DataFrame) -> DataFrame:
     """Bill counts, sales, tax, total and average bill per center (ITEM_SALES_RC)."""
-    per_center = (bills.where(F.col("REV_CENTER").isNotNull())
-                  .groupBy(*SCOPE, "REV_CENTER")
-                  .agg(F.count(F.lit(1)).alias("_n"), F.sum("RECEIVED").alias("_s"),
-                       F.sum("TAXES").alias("_t")))
+    return item_sales_rc_from_centers(bills_per_center(bills), centers)
+
+
+def item_sales_rc_from_centers(per_center: DataFrame, centers: DataFrame) -> DataFrame:
+    """ITEM_SALES_RC from per-(Branch, period, REV_CENTER) partial sums."""
     j = scoped_join(per_center, centers, "REV_CENTER", take=["RC_NAME"], how="inner", null_safe=False)
     g = (j.where(F.col("RC_NAME").isNotNull())
          .groupBy("Branch", "period", "REV_CENTER", "RC_NAME")
@@ -123,8 +151,11 @@ def sumif_grp(lines: DataFrame, menu: DataFrame, pages: DataFrame, group_map: Da
     Equivalent to joining GROUP_SALES rows to the group lookup and summing
     SALES_VAT, computed on per-item and then per-page-name partial sums.
     """
-    per_item = lines.groupBy(*SCOPE, "REF_NO").agg(
-        F.sum(F.col("RAW_PRICE") - F.col("VAT_ADJ")).alias("_net"))
+    return sumif_grp_from_items(lines_per_item(lines), menu, pages, group_map)
+
+
+def sumif_grp_from_items(per_item: DataFrame, menu: DataFrame, pages: DataFrame, group_map: DataFrame) -> DataFrame:
+    """SUMIF_GRP from per-(Branch, period, REF_NO) partial sums (``_net``)."""
     j = scoped_join(per_item, menu, "REF_NO", take=["PAGE_NUM"])
     j = scoped_join(j, pages, "PAGE_NUM", take=["PAGE_NAME"])
     per_name = j.groupBy(*SCOPE, "PAGE_NAME").agg(F.sum("_net").alias("_net"))
@@ -137,15 +168,21 @@ def sumif_grp(lines: DataFrame, menu: DataFrame, pages: DataFrame, group_map: Da
 # ---------------------------------------------------------------- bundle
 
 def all_reports(pos: PosTables, group_map: DataFrame, center_map: DataFrame) -> dict[str, DataFrame]:
-    """The six reports over every branch and period of ``pos`` (already cut)."""
-    rc_summary = item_sales_rc(pos.bills, pos.rev_centers)
+    """The six reports over every branch and period of ``pos`` (all uploads).
+
+    Listings read the newest upload's rows; summaries aggregate all uploads
+    per item or center first and cut the aggregated rows.
+    """
+    latest = pos.latest()
+    items = latest_items(pos.bill_lines)
+    rc_summary = item_sales_rc_from_centers(latest_centers(pos.bills), latest.rev_centers)
     return {
-        "GROUP_SALES": group_sales(pos.bill_lines, pos.menu_items, pos.menu_pages),
-        "RC_SALES": rc_sales(pos.bills, pos.rev_centers),
-        "ITEM_SALES_GROUP": item_sales_group(pos.bill_lines, pos.menu_items, pos.menu_pages),
+        "GROUP_SALES": group_sales(latest.bill_lines, latest.menu_items, latest.menu_pages),
+        "RC_SALES": rc_sales(latest.bills, latest.rev_centers),
+        "ITEM_SALES_GROUP": item_sales_group_from_items(items, latest.menu_items, latest.menu_pages),
         "ITEM_SALES_RC": rc_summary,
         "SUMIF_RC": sumif_rc(rc_summary, center_map),
-        "SUMIF_GRP": sumif_grp(pos.bill_lines, pos.menu_items, pos.menu_pages, group_map),
+        "SUMIF_GRP": sumif_grp_from_items(items, latest.menu_items, latest.menu_pages, group_map),
     }
 
 
@@ -172,23 +209,27 @@ def rc_sales_no_taxes_job(spark, root: str) -> DataFrame:
 
 
 def item_sales_group_job(spark, root: str) -> DataFrame:
-    p = read_latest(spark, root)
-    return item_sales_group(p.bill_lines, p.menu_items, p.menu_pages)
+    pos = PosTables.read(spark, root)
+    lat = pos.latest()
+    return item_sales_group_from_items(latest_items(pos.bill_lines), lat.menu_items, lat.menu_pages)
 
 
 def item_sales_rc_job(spark, root: str) -> DataFrame:
-    p = read_latest(spark, root)
-    return item_sales_rc(p.bills, p.rev_centers)
+    pos = PosTables.read(spark, root)
+    return item_sales_rc_from_centers(latest_centers(pos.bills), pos.latest().rev_centers)
 
 
 def sumif_rc_job(spark, root: str) -> DataFrame:
-    p = read_latest(spark, root)
-    return sumif_rc(item_sales_rc(p.bills, p.rev_centers), read_center_lookup(spark, root))
+    pos = PosTables.read(spark, root)
+    rc = item_sales_rc_from_centers(latest_centers(pos.bills), pos.latest().rev_centers)
+    return sumif_rc(rc, read_center_lookup(spark, root))
 
 
 def sumif_grp_job(spark, root: str) -> DataFrame:
-    p = read_latest(spark, root)
-    return sumif_grp(p.bill_lines, p.menu_items, p.menu_pages, read_group_lookup(spark, root))
+    pos = PosTables.read(spark, root)
+    lat = pos.latest()
+    return sumif_grp_from_items(latest_items(pos.bill_lines), lat.menu_items, lat.menu_pages,
+                                read_group_lookup(spark, root))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
