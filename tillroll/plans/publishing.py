@@ -58,8 +58,7 @@ def publish_reports(reports: dict[str, DataFrame], out: str, run_date) -> dict[s
 
     # the six writes are independent jobs; submitting them together keeps the
     # executors busy while each small job waits on its own stages
-    with ThreadPoolExecutor(max_workers=len(reports) or 1) as pool:
-        list(pool.map(write, reports))
+    run_concurrently(write, list(reports))
     return paths
 
 
@@ -176,15 +175,23 @@ def report_csv_sink_job(spark, root, out=None, run_date=None):
 def export_tables_raw(tables: dict[str, DataFrame], out: str, run_date, order=None) -> dict[str, str]:
     """Each table as CSV, one file per (Branch, period, upload_date), with a
     leading unnamed row index, under ``raw/<table>/run_date=<d>``."""
-    paths = {}
-    for name, df in tables.items():
-        path = snapshot_path(f"{out.rstrip('/')}/raw/{name}", run_date)
+    paths = {name: snapshot_path(f"{out.rstrip('/')}/raw/{name}", run_date) for name in tables}
+
+    def export(name):
+        df = tables[name]
         cols = (order or {}).get(name) or [c for c in df.columns if c not in ("Branch", "period", "upload_date")]
-        export_raw_csv(df, path, ["Branch", "period", "upload_date"], cols)
-        paths[name] = path
+        export_raw_csv(df, paths[name], ["Branch", "period", "upload_date"], cols)
+
+    run_concurrently(export, list(tables))
     return paths
 
 
+def run_concurrently(fn, items) -> None:
+    """Run independent write jobs together (Spark schedules them side by side)."""
+    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
+        list(pool.map(fn, items))
+
+
 def raw_csv_export(spark: SparkSession, root: str, out: str, run_date) -> DataFrame:
     """Export all seven staged tables raw and read the item lines back."""
     tables = {n: read_table(spark, root, n) for n in STAGED_SCHEMAS}
@@ -239,8 +246,7 @@ def landing_to_reports(spark: SparkSession, listing: DataFrame, group_map: DataF
     bad.write.mode("overwrite").parquet(f"{root}/checks/undecodable_files/run_date={d}")
     staged_root = f"{root}/staged/run_date={d}"
     decoded = dbf.decode_all(listing)
-    for name, df in decoded.items():
-        df.write.mode("overwrite").parquet(f"{staged_root}/{name}")
+    run_concurrently(lambda n: decoded[n].write.mode("overwrite").parquet(f"{staged_root}/{n}"), list(decoded))
     back = {n: spark.read.parquet(f"{staged_root}/{n}") for n in decoded}
     export_tables_raw({n: flatten_extra(df).drop("path") for n, df in back.items()}, root, run_date,
                       order={n: ["_recno"] for n in back})
