@@ -144,3 +144,20 @@ def test_newest_upload_cut(spark, pos):
     assert cut.where(F.col("upload_date") == OLD).count() == 0
     assert cut.count() == 6
     assert latest_upload(pos.bill_lines, as_of=OLD).count() == 1
+
+
+def test_filtered_rows_never_promote_an_older_upload(spark, maps):
+    # newest upload of C's month has only a bill without a center; the older one had a center
+    bills = staged(spark, "bills", [
+        dict(Branch="C", REV_CENTER=None, RECEIVED=D("5.00"), TAXES=D("0.50")),
+        dict(Branch="C", REV_CENTER=1, RECEIVED=D("70.00"), TAXES=D("7.00"), upload_date=OLD)])
+    centers = staged(spark, "rev_centers", [dict(Branch="C", REV_CENTER=1, RC_NAME="Dine In")])
+    rc = r.item_sales_rc_from_centers(r.latest_centers(bills), latest_upload(centers))
+    assert rc.count() == 0
+    lines = staged(spark, "bill_lines", [
+        dict(Branch="C", REF_NO=None, RAW_PRICE=D("1.00"), VAT_ADJ=D("0.10"), ORD_DATE=dt.date(2025, 11, 3)),
+        dict(Branch="C", REF_NO=7, RAW_PRICE=D("9.00"), VAT_ADJ=D("0.90"), ORD_DATE=dt.date(2025, 11, 3),
+             upload_date=OLD)])
+    from tillroll.plans import analytics as a
+    assert a.top_items_per_branch(lines).count() == 0
+    assert [x.lines for x in a.item_daily_sales(lines).collect()] == []

@@ -30,15 +30,33 @@ def newest_uploads(df: DataFrame, scope=SCOPE, as_of=None) -> DataFrame:
     return d.groupBy(*scope).agg(F.max(UPLOAD).alias(UPLOAD))
 
 
-def latest_upload(df: DataFrame, scope=SCOPE, as_of=None) -> DataFrame:
+def latest_upload(df: DataFrame, scope=SCOPE, as_of=None, reference: DataFrame | None = None) -> DataFrame:
     """Rows of the newest upload of each (Branch, period), unchanged.
 
     Repeated rows stay; earlier uploads are dropped entirely. With ``as_of``
     the newest upload on or before that date is used and branch-months with no
-    upload by then are absent.
+    upload by then are absent. The newest upload is taken from ``reference``
+    when given (the unfiltered table ``df`` was derived from), so that a
+    filter or aggregate applied to ``df`` never promotes an older upload.
     """
     rows = df if as_of is None else df.where(F.col(UPLOAD) <= _date_lit(as_of))
-    return rows.join(newest_uploads(df, scope, as_of), [*scope, UPLOAD], "left_semi")
+    newest = newest_uploads(df if reference is None else reference, scope, as_of)
+    return rows.join(newest, [*scope, UPLOAD], "left_semi")
+
+
+def cut_aggregate(df: DataFrame, keys, aggs, scope=SCOPE, where=None, as_of=None) -> DataFrame:
+    """Aggregate the newest upload of each (Branch, period) by ``scope + keys``.
+
+    Equal to cutting ``df`` and then aggregating, but the aggregation runs
+    first, per upload, with map-side partial aggregation; the cut then joins
+    one row per upload and key instead of every input row. When the newest-
+    upload table is too large to broadcast this keeps raw rows out of the
+    join's shuffle. ``where`` filters rows before aggregating; the newest
+    upload is still decided on all rows of ``df``.
+    """
+    src = df if where is None else df.where(where)
+    g = src.groupBy(*scope, UPLOAD, *keys).agg(*aggs)
+    return latest_upload(g, scope, as_of=as_of, reference=df).drop(UPLOAD)
 
 
 def _date_lit(value) -> Column:

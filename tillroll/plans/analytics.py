@@ -19,44 +19,55 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import net_amount, ratio, sum0, total
-from tillroll.operators.joins import scoped_join, shared_join
-from tillroll.operators.ordinal import first_rows, number_rows
-from tillroll.plans.reports import LATEST_TABLES_SQL, item_sales_group, sumif_grp
+from tillroll.operators.joins import scoped_join
+from tillroll.operators.latest import cut_aggregate, latest_upload
+from tillroll.operators.ordinal import number_rows
+from tillroll.plans.reports import (LATEST_TABLES_SQL, item_sales_group_from_items, latest_items,
+                                    sumif_grp_from_items)
 from tillroll.schemas import SCOPE, TOTAL
 from tillroll.sources.lookups import read_group_lookup
-from tillroll.sources.tables import read_latest
+from tillroll.sources.tables import PosTables
 
 TIME_RE = r"^([01][0-9]|2[0-3]):[0-9]{2}:[0-9]{2}$"
 
 
+# Every function below takes POS tables with all their uploads. Line and bill
+# tables are aggregated per upload first and cut to the newest upload with
+# ``cut_aggregate``; dimension tables are cut with ``latest_upload``.
+
+def _count():
+    return F.count(F.lit(1))
+
+
 # ---------------------------------------------------------------- bills
 
 def cashier_sales(bills: DataFrame) -> DataFrame:
     """Bills, amounts received and average bill per cashier."""
-    g = bills.groupBy(*SCOPE, "CASHIER").agg(F.count(F.lit(1)).alias("bills"), sum0("RECEIVED").alias("received"))
+    g = cut_aggregate(bills, ["CASHIER"], [_count().alias("bills"), sum0("RECEIVED").alias("received")])
     return g.select("Branch", "period", "CASHIER", "bills", "received",
                     (F.col("received").cast("double") / F.col("bills")).alias("avg_bill"))
 
 
 def daily_branch_sales(bills: DataFrame) -> DataFrame:
     """Bills, receipts and taxes per branch and calendar day (all periods)."""
-    return (bills.where(F.col("DATE").isNotNull()).groupBy("Branch", "DATE")
-            .agg(F.count(F.lit(1)).alias("bills"), sum0("RECEIVED").alias("received"),
-                 sum0("TAXES").alias("taxes")))
+    g = cut_aggregate(bills, ["DATE"], [_count().alias("_n"), F.sum("RECEIVED").alias("_r"), F.sum("TAXES").alias("_t")],
+                      where=F.col("DATE").isNotNull())
+    return (g.groupBy("Branch", "DATE")
+            .agg(F.sum("_n").alias("bills"), sum0("_r").alias("received"), sum0("_t").alias("taxes")))
 
 
 def settlement_method_sales(bills: DataFrame, methods: DataFrame) -> DataFrame:
     """Bills and receipts per settlement method, nulls as their own groups."""
-    per = bills.groupBy(*SCOPE, "PAY_TYPE").agg(F.count(F.lit(1)).alias("_n"), F.sum("RECEIVED").alias("_r"))
-    j = scoped_join(per, methods, "PAY_TYPE", right_key="TPAGO_NO", take=["TPAGO_NAME"])
+    per = cut_aggregate(bills, ["PAY_TYPE"], [_count().alias("_n"), F.sum("RECEIVED").alias("_r")])
+    j = scoped_join(per, latest_upload(methods), "PAY_TYPE", right_key="TPAGO_NO", take=["TPAGO_NAME"])
     return (j.groupBy("Branch", "period", "PAY_TYPE", "TPAGO_NAME")
             .agg(F.sum("_n").alias("bills"), sum0("_r").alias("received")))
 
 
 def channel_mix_share(bills: DataFrame, centers: DataFrame) -> DataFrame:
     """Share of bills and receipts per revenue-center name in each branch-month."""
-    per = bills.groupBy(*SCOPE, "REV_CENTER").agg(F.count(F.lit(1)).alias("_n"), F.sum("RECEIVED").alias("_r"))
-    j = scoped_join(per, centers, "REV_CENTER", take=["RC_NAME"])
+    per = cut_aggregate(bills, ["REV_CENTER"], [_count().alias("_n"), F.sum("RECEIVED").alias("_r")])
+    j = scoped_join(per, latest_upload(centers), "REV_CENTER", take=["RC_NAME"])
     g = j.groupBy("Branch", "period", "RC_NAME").agg(F.sum("_n").alias("bills"), sum0("_r").alias("received"))
     w = Window.partitionBy(*SCOPE)
     return g.select("Branch", "period", "RC_NAME", "bills", "received",
@@ -67,8 +78,8 @@ def channel_mix_share(bills: DataFrame, centers: DataFrame) -> DataFrame:
 def daily_sales_anomalies(bills: DataFrame, lookback: int = 28, min_days: int = 14,
                           threshold: float = 3.0) -> DataFrame:
     """Branch days whose receipts are more than ``threshold`` sd from the trailing mean."""
-    daily = (bills.where(F.col("DATE").isNotNull()).groupBy("Branch", "DATE")
-             .agg(F.sum("RECEIVED").alias("_t")))
+    per = cut_aggregate(bills, ["DATE"], [F.sum("RECEIVED").alias("_t")], where=F.col("DATE").isNotNull())
+    daily = per.groupBy("Branch", "DATE").agg(F.sum("_t").alias("_t"))
     days = (daily.groupBy("Branch").agg(F.min("DATE").alias("_a"), F.max("DATE").alias("_b"))
             .select("Branch", F.explode(F.sequence("_a", "_b")).alias("DATE")))
     series = (days.join(daily, ["Branch", "DATE"], "left")
@@ -84,21 +95,21 @@ def daily_sales_anomalies(bills: DataFrame, lookback: int = 28, min_days: int =
 
 # ---------------------------------------------------------------- lines
 
-def _net(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("_net", net_amount())
+def _week():
+    return F.date_trunc("week", F.col("ORD_DATE")).cast("date")
 
 
 def weekly_branch_sales(lines: DataFrame) -> DataFrame:
     """Net sales, lines and units per branch and Monday-started week."""
-    week = F.date_trunc("week", F.col("ORD_DATE")).cast("date")
-    return (_net(lines).where(F.col("ORD_DATE").isNotNull())
-            .groupBy("Branch", week.alias("week_start"))
-            .agg(F.count(F.lit(1)).alias("lines"), total(F.sum("QUANTY")).alias("units"),
-                 sum0("_net").alias("net_sales")))
+    per = cut_aggregate(lines, [_week().alias("week_start")],
+                        [_count().alias("_n"), F.sum("QUANTY").alias("_q"), F.sum(net_amount()).alias("_s")],
+                        where=F.col("ORD_DATE").isNotNull())
+    return (per.groupBy("Branch", "week_start")
+            .agg(F.sum("_n").alias("lines"), total(F.sum("_q")).alias("units"), sum0("_s").alias("net_sales")))
 
 
 def branch_month_net(lines: DataFrame) -> DataFrame:
-    return _net(lines).groupBy(*SCOPE).agg(sum0("_net").alias("net_sales"))
+    return cut_aggregate(lines, [], [sum0(net_amount()).alias("net_sales")])
 
 
 def monthly_branch_growth(lines: DataFrame) -> DataFrame:
@@ -113,8 +124,9 @@ def monthly_branch_growth(lines: DataFrame) -> DataFrame:
 
 def rolling_7day_sales(lines: DataFrame) -> DataFrame:
     """Daily net sales per branch, gaps filled with 0, with a trailing 7-day total."""
-    daily = (_net(lines).where(F.col("ORD_DATE").isNotNull())
-             .groupBy("Branch", F.col("ORD_DATE").alias("day")).agg(F.sum("_net").alias("_s")))
+    per = cut_aggregate(lines, [F.col("ORD_DATE").alias("day")], [F.sum(net_amount()).alias("_s")],
+                        where=F.col("ORD_DATE").isNotNull())
+    daily = per.groupBy("Branch", "day").agg(F.sum("_s").alias("_s"))
     days = (daily.groupBy("Branch").agg(F.min("day").alias("_a"), F.max("day").alias("_b"))
             .select("Branch", F.explode(F.sequence("_a", "_b")).alias("day")))
     s = (days.join(daily, ["Branch", "day"], "left")
@@ -128,31 +140,34 @@ def hourly_sales_profile(lines: DataFrame) -> DataFrame:
     ok = F.col("ORD_DATE").isNotNull() & F.coalesce(F.col("ORD_TIME").rlike(TIME_RE), F.lit(False))
     weekday = (F.weekday("ORD_DATE") + 1).cast("int")
     hour = F.substring("ORD_TIME", 1, 2).cast("int")
-    return (_net(lines).where(ok).groupBy("Branch", weekday.alias("weekday"), hour.alias("hour"))
-            .agg(F.count(F.lit(1)).alias("lines"), sum0("_net").alias("net_sales")))
+    per = cut_aggregate(lines, [weekday.alias("weekday"), hour.alias("hour")],
+                        [_count().alias("_n"), F.sum(net_amount()).alias("_s")], where=ok)
+    return (per.groupBy("Branch", "weekday", "hour")
+            .agg(F.sum("_n").alias("lines"), sum0("_s").alias("net_sales")))
 
 
 def item_daily_sales(lines: DataFrame) -> DataFrame:
     """Lines, units and net sales per branch, day and item."""
-    return (_net(lines).where(F.col("ORD_DATE").isNotNull() & F.col("REF_NO").isNotNull())
-            .groupBy("Branch", "ORD_DATE", "REF_NO")
-            .agg(F.count(F.lit(1)).alias("lines"), sum0("QUANTY").alias("units"),
-                 sum0("_net").alias("net_sales")))
+    per = cut_aggregate(lines, ["ORD_DATE", "REF_NO"],
+                        [_count().alias("_n"), F.sum("QUANTY").alias("_q"), F.sum(net_amount()).alias("_s")],
+                        where=F.col("ORD_DATE").isNotNull() & F.col("REF_NO").isNotNull())
+    return (per.groupBy("Branch", "ORD_DATE", "REF_NO")
+            .agg(F.sum("_n").alias("lines"), sum0("_q").alias("units"), sum0("_s").alias("net_sales")))
 
 
 def page_type_sales(lines: DataFrame, menu: DataFrame, pages: DataFrame, types: DataFrame) -> DataFrame:
     """Net sales per group type (PAGE_DESC), null as its own group."""
-    per = _net(lines).groupBy(*SCOPE, "REF_NO").agg(F.count(F.lit(1)).alias("_n"), F.sum("_net").alias("_s"))
-    j = scoped_join(per, menu, "REF_NO", take=["PAGE_NUM"])
-    j = scoped_join(j, pages, "PAGE_NUM", take=["PAGE_TYPE"])
-    j = scoped_join(j, types, "PAGE_TYPE", take=["PAGE_DESC"])
+    per = cut_aggregate(lines, ["REF_NO"], [_count().alias("_n"), F.sum(net_amount()).alias("_s")])
+    j = scoped_join(per, latest_upload(menu), "REF_NO", take=["PAGE_NUM"])
+    j = scoped_join(j, latest_upload(pages), "PAGE_NUM", take=["PAGE_TYPE"])
+    j = scoped_join(j, latest_upload(types), "PAGE_TYPE", take=["PAGE_DESC"])
     return (j.groupBy("Branch", "period", "PAGE_DESC")
             .agg(F.sum("_n").alias("lines"), sum0("_s").alias("net_sales")))
 
 
 def item_month_sales(lines: DataFrame) -> DataFrame:
-    return (_net(lines).where(F.col("REF_NO").isNotNull()).groupBy(*SCOPE, "REF_NO")
-            .agg(sum0("_net").alias("net_sales"), F.count(F.lit(1)).alias("lines")))
+    return cut_aggregate(lines, ["REF_NO"], [sum0(net_amount()).alias("net_sales"), _count().alias("lines")],
+                         where=F.col("REF_NO").isNotNull())
 
 
 def top_items_per_branch(lines: DataFrame, n: int = 10) -> DataFrame:
@@ -182,7 +197,7 @@ def branch_ranking(lines: DataFrame) -> DataFrame:
 
 def group_share_within_branch(lines: DataFrame, menu: DataFrame, pages: DataFrame) -> DataFrame:
     """Each menu group's share of its branch-month net total."""
-    g = item_sales_group(lines, menu, pages)
+    g = item_sales_group_from_items(latest_items(lines), latest_upload(menu), latest_upload(pages))
     w = Window.partitionBy(*SCOPE)
     return g.select("Branch", "period", "Group_Number", "Group", "Total",
                     ratio("Total", F.sum("Total").over(w)).alias("share"))
@@ -196,7 +211,7 @@ def simple_group_branch_pivot(lines: DataFrame, menu: DataFrame, pages: DataFram
     with the number of branches; ``sumif_grp`` gives the same figures in long
     form for very large chains.
     """
-    g = sumif_grp(lines, menu, pages, group_map)
+    g = sumif_grp_from_items(latest_items(lines), latest_upload(menu), latest_upload(pages), group_map)
     return (g.groupBy("period", "Simple_group")
             .agg(F.map_from_entries(F.collect_list(F.struct("Branch", "SALES_VAT"))).alias("by_branch"),
                  sum0("SALES_VAT").alias("all_branches")))
@@ -204,19 +219,17 @@ def simple_group_branch_pivot(lines: DataFrame, menu: DataFrame, pages: DataFram
 
 def basket_size_distribution(lines: DataFrame) -> DataFrame:
     """Number of bills by count of item lines, per branch-month."""
-    per_bill = (lines.where(F.col("BILL_NO").isNotNull()).groupBy(*SCOPE, "BILL_NO")
-                .agg(F.count(F.lit(1)).alias("lines_per_bill")))
-    return per_bill.groupBy(*SCOPE, "lines_per_bill").agg(F.count(F.lit(1)).alias("bills"))
+    per_bill = cut_aggregate(lines, ["BILL_NO"], [_count().alias("lines_per_bill")], where=F.col("BILL_NO").isNotNull())
+    return per_bill.groupBy(*SCOPE, "lines_per_bill").agg(_count().alias("bills"))
 
 
 def refund_summary(lines: DataFrame) -> DataFrame:
     """Refund lines (negative quantity or price) and their share of gross sales."""
-    refund = (F.col("QUANTY") < 0) | (F.col("RAW_PRICE") < 0)
-    is_refund = F.coalesce(refund, F.lit(False))
-    g = lines.groupBy(*SCOPE).agg(
+    is_refund = F.coalesce((F.col("QUANTY") < 0) | (F.col("RAW_PRICE") < 0), F.lit(False))
+    g = cut_aggregate(lines, [], [
         F.sum(is_refund.cast("bigint")).alias("refund_lines"),
         sum0(F.when(is_refund, F.col("RAW_PRICE"))).alias("refund_amount"),
-        sum0(F.when(F.col("RAW_PRICE") > 0, F.col("RAW_PRICE"))).alias("gross_amount"))
+        sum0(F.when(F.col("RAW_PRICE") > 0, F.col("RAW_PRICE"))).alias("gross_amount")])
     return g.select("Branch", "period", "refund_lines", "refund_amount", "gross_amount",
                     ratio(-F.col("refund_amount"), "gross_amount").alias("refund_rate"))
 
@@ -224,27 +237,26 @@ def refund_summary(lines: DataFrame) -> DataFrame:
 def discount_summary(lines: DataFrame) -> DataFrame:
     """Discounted lines (paid below the gross price) and the discount given."""
     disc = F.coalesce(F.col("PRICE_PAID") < F.col("RAW_PRICE"), F.lit(False))
-    return lines.groupBy(*SCOPE).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum(disc.cast("bigint")).alias("discounted_lines"),
-        sum0(F.when(disc, F.col("RAW_PRICE") - F.col("PRICE_PAID"))).alias("discount"))
+    return cut_aggregate(lines, [], [
+        _count().alias("lines"), F.sum(disc.cast("bigint")).alias("discounted_lines"),
+        sum0(F.when(disc, F.col("RAW_PRICE") - F.col("PRICE_PAID"))).alias("discount")])
 
 
 def cross_branch_item_sales(lines: DataFrame, menu: DataFrame) -> DataFrame:
     """One item compared across branches by its exact menu name."""
-    per = _net(lines).groupBy(*SCOPE, "REF_NO").agg(F.count(F.lit(1)).alias("_n"), F.sum("_net").alias("_s"))
-    j = scoped_join(per, menu, "REF_NO", take=["DESCRIPT"], how="inner")
+    per = cut_aggregate(lines, ["REF_NO"], [_count().alias("_n"), F.sum(net_amount()).alias("_s")])
+    j = scoped_join(per, latest_upload(menu), "REF_NO", take=["DESCRIPT"], how="inner")
     j = j.where(F.col("DESCRIPT").isNotNull() & (F.col("DESCRIPT") != ""))
     per_branch = j.groupBy("period", "DESCRIPT", "Branch").agg(F.sum("_n").alias("_n"), F.sum("_s").alias("_s"))
     return per_branch.groupBy("period", "DESCRIPT").agg(
-        F.count(F.lit(1)).alias("branches"), F.sum("_n").alias("lines"), sum0("_s").alias("net_sales"))
+        _count().alias("branches"), F.sum("_n").alias("lines"), sum0("_s").alias("net_sales"))
 
 
 def unsold_menu_items(lines: DataFrame, menu: DataFrame) -> DataFrame:
     """Menu items with no line at all in the branch's month."""
-    items = menu.where(F.col("REF_NO").isNotNull()).select(*SCOPE, "REF_NO").distinct()
-    sold = lines.where(F.col("REF_NO").isNotNull()).select(*SCOPE, "REF_NO").distinct()
-    return items.join(sold, [*SCOPE, "REF_NO"], "left_anti")
+    items = latest_upload(menu).where(F.col("REF_NO").isNotNull()).select(*SCOPE, "REF_NO").distinct()
+    sold = cut_aggregate(lines, ["REF_NO"], [_count().alias("_n")], where=F.col("REF_NO").isNotNull())
+    return items.join(sold.select(*SCOPE, "REF_NO"), [*SCOPE, "REF_NO"], "left_anti")
 
 
 def item_pair_affinity(lines: DataFrame, top: int = 20) -> DataFrame:
@@ -254,17 +266,17 @@ def item_pair_affinity(lines: DataFrame, top: int = 20) -> DataFrame:
     most its menu's items, so the pairs per bill are bounded by the menu, not
     by the data), then counted with partial aggregation.
     """
-    bills = (lines.where(F.col("BILL_NO").isNotNull()).groupBy(*SCOPE, "BILL_NO")
-             .agg(F.array_sort(F.collect_set("REF_NO")).alias("items")))
-    totals = bills.groupBy("Branch").agg(F.count(F.lit(1)).alias("_bills"))
+    bills = cut_aggregate(lines, ["BILL_NO"], [F.array_sort(F.collect_set("REF_NO")).alias("items")],
+                          where=F.col("BILL_NO").isNotNull())
+    totals = bills.groupBy("Branch").agg(_count().alias("_bills"))
     item_bills = (bills.select("Branch", F.explode("items").alias("REF_NO"))
-                  .groupBy("Branch", "REF_NO").agg(F.count(F.lit(1)).alias("_ib")))
+                  .groupBy("Branch", "REF_NO").agg(_count().alias("_ib")))
     pairs = F.flatten(F.transform(
         "items", lambda a, i: F.transform(F.slice("items", i + 2, F.size("items") - i - 1),
                                           lambda b: F.struct(a.alias("ref_a"), b.alias("ref_b")))))
     pc = (bills.select("Branch", F.explode(pairs).alias("p"))
           .groupBy("Branch", F.col("p.ref_a").alias("ref_a"), F.col("p.ref_b").alias("ref_b"))
-          .agg(F.count(F.lit(1)).alias("pair_bills")))
+          .agg(_count().alias("pair_bills")))
     w = Window.partitionBy("Branch").orderBy(F.col("pair_bills").desc(), "ref_a", "ref_b")
     best = pc.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= top).drop("_rn")
     ia = item_bills.select("Branch", F.col("REF_NO").alias("ref_a"), F.col("_ib").alias("_ia"))
@@ -284,16 +296,15 @@ def weekly_sales_forecast(lines: DataFrame, horizon: int = 4) -> DataFrame:
     complete weeks the forecast is their mean.
     """
     weekly = weekly_branch_sales(lines)
-    span = (lines.where(F.col("ORD_DATE").isNotNull()).groupBy("Branch")
-            .agg(F.min("ORD_DATE").alias("_a"), F.max("ORD_DATE").alias("_b")))
+    span = (cut_aggregate(lines, [], [F.min("ORD_DATE").alias("_a"), F.max("ORD_DATE").alias("_b")])
+            .groupBy("Branch").agg(F.min("_a").alias("_a"), F.max("_b").alias("_b")))
     wk = weekly.join(span, "Branch")
     full = wk.where((F.col("week_start") >= F.col("_a")) & (F.date_add("week_start", 6) <= F.col("_b")))
     x = (F.datediff("week_start", F.lit("1970-01-05").cast("date")) / 7).cast("double")
     y = F.col("net_sales").cast("double")
     fit = full.groupBy("Branch").agg(
         F.regr_slope(y, x).alias("slope"), F.regr_intercept(y, x).alias("intercept"),
-        F.avg(y).alias("_mean"), F.count(F.lit(1)).alias("fitted_weeks"),
-        F.max("week_start").alias("last_week"))
+        F.avg(y).alias("_mean"), _count().alias("fitted_weeks"), F.max("week_start").alias("last_week"))
     h = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon")
     f = fit.select("*", h)
     week_start = F.date_add("last_week", F.col("horizon") * 7)
@@ -305,103 +316,103 @@ def weekly_sales_forecast(lines: DataFrame, horizon: int = 4) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs over staged tables
 
-def _lat(spark, root):
-    return read_latest(spark, root)
+def _pos(spark, root):
+    return PosTables.read(spark, root)
 
 
 def cashier_sales_job(spark, root):
-    return cashier_sales(_lat(spark, root).bills)
+    return cashier_sales(_pos(spark, root).bills)
 
 
 def daily_branch_sales_job(spark, root):
-    return daily_branch_sales(_lat(spark, root).bills)
+    return daily_branch_sales(_pos(spark, root).bills)
 
 
 def settlement_method_sales_job(spark, root):
-    p = _lat(spark, root)
+    p = _pos(spark, root)
     return settlement_method_sales(p.bills, p.pay_methods)
 
 
 def channel_mix_share_job(spark, root):
-    p = _lat(spark, root)
+    p = _pos(spark, root)
     return channel_mix_share(p.bills, p.rev_centers)
 
 
 def daily_sales_anomalies_job(spark, root):
-    return daily_sales_anomalies(_lat(spark, root).bills)
+    return daily_sales_anomalies(_pos(spark, root).bills)
 
 
 def weekly_branch_sales_job(spark, root):
-    return weekly_branch_sales(_lat(spark, root).bill_lines)
+    return weekly_branch_sales(_pos(spark, root).bill_lines)
 
 
 def monthly_branch_growth_job(spark, root):
-    return monthly_branch_growth(_lat(spark, root).bill_lines)
+    return monthly_branch_growth(_pos(spark, root).bill_lines)
 
 
 def rolling_7day_sales_job(spark, root):
-    return rolling_7day_sales(_lat(spark, root).bill_lines)
+    return rolling_7day_sales(_pos(spark, root).bill_lines)
 
 
 def hourly_sales_profile_job(spark, root):
-    return hourly_sales_profile(_lat(spark, root).bill_lines)
+    return hourly_sales_profile(_pos(spark, root).bill_lines)
 
 
 def item_daily_sales_job(spark, root):
-    return item_daily_sales(_lat(spark, root).bill_lines)
+    return item_daily_sales(_pos(spark, root).bill_lines)
 
 
 def page_type_sales_job(spark, root):
-    p = _lat(spark, root)
+    p = _pos(spark, root)
     return page_type_sales(p.bill_lines, p.menu_items, p.menu_pages, p.page_types)
 
 
 def top_items_per_branch_job(spark, root):
-    return top_items_per_branch(_lat(spark, root).bill_lines)
+    return top_items_per_branch(_pos(spark, root).bill_lines)
 
 
 def branch_ranking_job(spark, root):
-    return branch_ranking(_lat(spark, root).bill_lines)
+    return branch_ranking(_pos(spark, root).bill_lines)
 
 
 def group_share_within_branch_job(spark, root):
-    p = _lat(spark, root)
+    p = _pos(spark, root)
     return group_share_within_branch(p.bill_lines, p.menu_items, p.menu_pages)
 
 
 def simple_group_branch_pivot_job(spark, root):
-    p = _lat(spark, root)
+    p = _pos(spark, root)
     return simple_group_branch_pivot(p.bill_lines, p.menu_items, p.menu_pages, read_group_lookup(spark, root))
 
 
 def basket_size_distribution_job(spark, root):
-    return basket_size_distribution(_lat(spark, root).bill_lines)
+    return basket_size_distribution(_pos(spark, root).bill_lines)
 
 
 def refund_summary_job(spark, root):
-    return refund_summary(_lat(spark, root).bill_lines)
+    return refund_summary(_pos(spark, root).bill_lines)
 
 
 def discount_summary_job(spark, root):
-    return discount_summary(_lat(spark, root).bill_lines)
+    return discount_summary(_pos(spark, root).bill_lines)
 
 
 def cross_branch_item_sales_job(spark, root):
-    p = _lat(spark, root)
+    p = _pos(spark, root)
     return cross_branch_item_sales(p.bill_lines, p.menu_items)
 
 
 def unsold_menu_items_job(spark, root):
-    p = _lat(spark, root)
+    p = _pos(spark, root)
     return unsold_menu_items(p.bill_lines, p.menu_items)
 
 
 def item_pair_affinity_job(spark, root):
-    return item_pair_affinity(_lat(spark, root).bill_lines)
+    return item_pair_affinity(_pos(spark, root).bill_lines)
 
 
 def weekly_sales_forecast_job(spark, root):
-    return weekly_sales_forecast(_lat(spark, root).bill_lines)
+    return weekly_sales_forecast(_pos(spark, root).bill_lines)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import in_month, sum0, total
 from tillroll.operators.joins import key_set, scoped_join, shared_join
-from tillroll.operators.latest import latest_upload
+from tillroll.operators.latest import cut_aggregate, latest_upload
 from tillroll.plans.reports import LATEST_TABLES_SQL
 from tillroll.schemas import DIMENSION_KEYS, POS_TABLES, SCOPE
 from tillroll.sources.lookups import read_center_lookup, read_group_lookup
@@ -114,11 +114,14 @@ def write_quarantine_split(lines: DataFrame, menu: DataFrame, bills: DataFrame,
 # ---------------------------------------------------------------- reconciliation and orphans
 
 def bill_reconciliation(lines: DataFrame, bills: DataFrame) -> DataFrame:
-    """Bill received amount against the sum of its item lines."""
-    la = (lines.where(F.col("BILL_NO").isNotNull()).groupBy(*SCOPE, "BILL_NO")
-          .agg(F.count(F.lit(1)).alias("line_count"), F.sum("PRICE_PAID").alias("line_total")))
-    ba = (bills.where(F.col("BILL_NO").isNotNull()).groupBy(*SCOPE, "BILL_NO")
-          .agg(F.count(F.lit(1)).alias("bill_rows"), F.sum("RECEIVED").alias("received")))
+    """Bill received amount against the sum of its item lines (all uploads in;
+    each side aggregated per upload and cut to the newest)."""
+    la = cut_aggregate(lines, ["BILL_NO"], [F.count(F.lit(1)).alias("line_count"),
+                                            F.sum("PRICE_PAID").alias("line_total")],
+                       where=F.col("BILL_NO").isNotNull())
+    ba = cut_aggregate(bills, ["BILL_NO"], [F.count(F.lit(1)).alias("bill_rows"),
+                                            F.sum("RECEIVED").alias("received")],
+                       where=F.col("BILL_NO").isNotNull())
     j = la.join(ba, [*SCOPE, "BILL_NO"], "full")
     lt = F.coalesce(F.col("line_total"), F.lit(0)).cast("decimal(38,2)")
     return j.select(
@@ -130,18 +133,17 @@ def bill_reconciliation(lines: DataFrame, bills: DataFrame) -> DataFrame:
 
 
 def orphan_item_lines(lines: DataFrame, menu: DataFrame) -> DataFrame:
-    """Item numbers sold but missing from the branch's menu."""
-    per = lines.groupBy(*SCOPE, "REF_NO").agg(F.count(F.lit(1)).alias("lines"),
-                                              F.sum("RAW_PRICE").alias("_raw"))
-    orphans = scoped_join(per, menu, "REF_NO", how="left_anti")
+    """Item numbers sold but missing from the branch's menu (all uploads in)."""
+    per = cut_aggregate(lines, ["REF_NO"], [F.count(F.lit(1)).alias("lines"), F.sum("RAW_PRICE").alias("_raw")])
+    orphans = scoped_join(per, latest_upload(menu), "REF_NO", how="left_anti")
     return orphans.select("Branch", "period", "REF_NO", "lines", sum0_col("_raw").alias("raw_total"))
 
 
 def orphan_center_bills(bills: DataFrame, centers: DataFrame) -> DataFrame:
-    """Center numbers used on bills but missing from the branch's center list."""
-    per = bills.groupBy(*SCOPE, "REV_CENTER").agg(F.count(F.lit(1)).alias("bills"),
-                                                  F.sum("RECEIVED").alias("_rec"))
-    orphans = scoped_join(per, centers, "REV_CENTER", how="left_anti")
+    """Center numbers used on bills but missing from the branch's center list
+    (all uploads in)."""
+    per = cut_aggregate(bills, ["REV_CENTER"], [F.count(F.lit(1)).alias("bills"), F.sum("RECEIVED").alias("_rec")])
+    orphans = scoped_join(per, latest_upload(centers), "REV_CENTER", how="left_anti")
     return orphans.select("Branch", "period", "REV_CENTER", "bills", sum0_col("_rec").alias("received"))
 
 
@@ -234,10 +236,12 @@ def restated_lines(lines: DataFrame) -> DataFrame:
 
 
 def late_entered_lines(lines: DataFrame) -> DataFrame:
-    """Lines whose entry date falls outside the month of their file."""
+    """Lines whose entry date falls outside the month of their file (all
+    uploads in: the few such lines are found first, then cut)."""
     d, p = F.col("ORD_DATE"), F.col("period")
     days = F.when(d > F.last_day(p), F.datediff(d, F.last_day(p))).otherwise(F.datediff(d, p))
-    return (lines.where(d.isNotNull() & ~in_month("ORD_DATE", "period"))
+    late = lines.where(d.isNotNull() & ~in_month("ORD_DATE", "period"))
+    return (latest_upload(late, reference=lines)
             .select("Branch", "period", "BILL_NO", "REF_NO", "ORD_DATE", "RAW_PRICE",
                     days.cast("int").alias("days_outside")))
 
@@ -309,17 +313,17 @@ def bill_line_quarantine_job(spark, root):
 
 
 def bill_reconciliation_job(spark, root):
-    p = _lat(spark, root)
+    p = PosTables.read(spark, root)
     return bill_reconciliation(p.bill_lines, p.bills)
 
 
 def orphan_item_lines_job(spark, root):
-    p = _lat(spark, root)
+    p = PosTables.read(spark, root)
     return orphan_item_lines(p.bill_lines, p.menu_items)
 
 
 def orphan_center_bills_job(spark, root):
-    p = _lat(spark, root)
+    p = PosTables.read(spark, root)
     return orphan_center_bills(p.bills, p.rev_centers)
 
 
@@ -347,7 +351,7 @@ def restated_lines_job(spark, root):
 
 
 def late_entered_lines_job(spark, root):
-    return late_entered_lines(_lat(spark, root).bill_lines)
+    return late_entered_lines(read_table(spark, root, "bill_lines"))
 
 
 def double_posted_lines_job(spark, root):

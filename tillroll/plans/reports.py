@@ -87,7 +87,7 @@ def latest_items(all_lines: DataFrame) -> DataFrame:
     newest-upload table is too large to broadcast, this keeps the sort-merge
     join off the raw lines.
     """
-    return latest_upload(lines_per_item(all_lines, by_upload=True)).drop("upload_date")
+    return latest_upload(lines_per_item(all_lines, by_upload=True), reference=all_lines).drop("upload_date")
 
 
 def bills_per_center(bills: DataFrame, by_upload: bool = False) -> DataFrame:
@@ -98,7 +98,7 @@ def bills_per_center(bills: DataFrame, by_upload: bool = False) -> DataFrame:
 
 def latest_centers(all_bills: DataFrame) -> DataFrame:
     """Per-center sums of the newest upload of every (Branch, period)."""
-    return latest_upload(bills_per_center(all_bills, by_upload=True)).drop("upload_date")
+    return latest_upload(bills_per_center(all_bills, by_upload=True), reference=all_bills).drop("upload_date")
 
 
 def item_sales_group(lines: DataFrame, menu: DataFrame, pages: DataFrame) -> DataFrame:

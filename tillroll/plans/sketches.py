@@ -17,57 +17,60 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.latest import cut_aggregate, latest_upload
 from tillroll.plans.quality import LINE_COLUMNS
-from tillroll.schemas import SCOPE
-from tillroll.sources.tables import read_latest
+from tillroll.sources.tables import read_table
 
 LG_K = 14
 QUANTILE_ACCURACY = 10000
 
 
-def _estimate(col: str, lg_k: int = LG_K):
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k)).cast("double")
-
-
 def approx_bills_per_item(lines: DataFrame, lg_k: int = LG_K) -> DataFrame:
-    """Estimated distinct bills per (Branch, period, item)."""
-    return (lines.where(F.col("REF_NO").isNotNull()).groupBy(*SCOPE, "REF_NO")
-            .agg(_estimate("BILL_NO", lg_k).alias("bills")))
+    """Estimated distinct bills per (Branch, period, item), all uploads in.
+
+    Sketches are built per upload and item, then the newest upload's are kept."""
+    per = cut_aggregate(lines, ["REF_NO"], [F.hll_sketch_agg("BILL_NO", lg_k).alias("_sk")],
+                        where=F.col("REF_NO").isNotNull())
+    return per.select("Branch", "period", "REF_NO", F.hll_sketch_estimate("_sk").cast("double").alias("bills"))
 
 
 def approx_distinct_items_per_branch(lines: DataFrame, lg_k: int = LG_K) -> DataFrame:
-    """Estimated distinct items sold per (Branch, period)."""
-    return lines.groupBy(*SCOPE).agg(F.coalesce(_estimate("REF_NO", lg_k), F.lit(0.0)).alias("items"))
+    """Estimated distinct items sold per (Branch, period), all uploads in."""
+    per = cut_aggregate(lines, [], [F.hll_sketch_agg("REF_NO", lg_k).alias("_sk")])
+    return per.select("Branch", "period",
+                      F.coalesce(F.hll_sketch_estimate("_sk").cast("double"), F.lit(0.0)).alias("items"))
 
 
 def approx_bill_value_quantiles(bills: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Approximate median, 90th and 99th percentile of RECEIVED per branch-month."""
     q = F.percentile_approx("RECEIVED", [0.5, 0.9, 0.99], accuracy)
-    g = bills.where(F.col("RECEIVED").isNotNull()).groupBy(*SCOPE).agg(q.alias("_q"))
+    g = cut_aggregate(bills, [], [q.alias("_q")], where=F.col("RECEIVED").isNotNull())
     return g.select("Branch", "period", *[F.col("_q")[i].cast("decimal(18,2)").alias(n)
                                           for i, n in enumerate(["p50", "p90", "p99"])])
 
 
 def audit_line_sample(lines: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """A reproducible Bernoulli sample of about ``fraction`` of the lines."""
+    """A reproducible Bernoulli sample of about ``fraction`` of the newest
+    upload's lines (the sample is drawn first, then cut)."""
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must lie in [0, 1]")
     scale = 1 << 52
     h = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in LINE_COLUMNS]), F.lit(scale))
-    return lines.where(h < F.lit(int(fraction * scale))).select(*LINE_COLUMNS)
+    drawn = lines.where(h < F.lit(int(fraction * scale)))
+    return latest_upload(drawn, reference=lines).select(*LINE_COLUMNS)
 
 
 def approx_bills_per_item_job(spark, root):
-    return approx_bills_per_item(read_latest(spark, root).bill_lines)
+    return approx_bills_per_item(read_table(spark, root, "bill_lines"))
 
 
 def approx_distinct_items_per_branch_job(spark, root):
-    return approx_distinct_items_per_branch(read_latest(spark, root).bill_lines)
+    return approx_distinct_items_per_branch(read_table(spark, root, "bill_lines"))
 
 
 def approx_bill_value_quantiles_job(spark, root):
-    return approx_bill_value_quantiles(read_latest(spark, root).bills)
+    return approx_bill_value_quantiles(read_table(spark, root, "bills"))
 
 
 def audit_line_sample_job(spark, root):
-    return audit_line_sample(read_latest(spark, root).bill_lines)
+    return audit_line_sample(read_table(spark, root, "bill_lines"))
