@@ -7,7 +7,6 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from tillroll.plans import ingest
 from tillroll.sources import dbf
@@ -101,7 +100,7 @@ def test_odd_layouts_and_values(spark):
     assert len(bad) == 2
 
 
-def reference_decode(buf, want):
+def independent_decode(buf, want):
     """Independent record-by-record reader used only to check the decoder."""
     nrec, hlen, rlen = struct.unpack("<IHH", buf[4:12])
     if len(buf) < hlen + nrec * rlen:
@@ -143,7 +142,7 @@ def test_landed_sdet_matches_independent_reader(spark, request, which):
     expected = set()
     for r in pq.read_table(f"{root}/pos_files.parquet").to_pylist():
         if "/SDET" in r["path"]:
-            expected |= {(r["path"],) + t for t in reference_decode(r["content"], want)}
+            expected |= {(r["path"],) + t for t in independent_decode(r["content"], want)}
     got = {tuple(r) for r in ingest.dbf_ingest_job(spark, root).select("path", "_recno", *want).collect()}
     assert got == expected and got
 

@@ -13,7 +13,7 @@ from tillroll.plans import publishing as pub
 from tillroll.sources.lookups import read_center_lookup, read_group_lookup
 from tillroll.sources.tables import read_table
 
-from .test_dbf import reference_decode
+from .test_dbf import independent_decode
 
 RUN = "2026-01-11"
 
@@ -31,7 +31,7 @@ def brute_force_isg(root):
         if name == "PAGES":
             recs = _pages(r["content"])
         else:
-            recs = [t[1:] for t in reference_decode(r["content"], want[name])]
+            recs = [t[1:] for t in independent_decode(r["content"], want[name])]
         tables[name].append((key, parts["upload_date"], recs, _complete(r["content"])))
     newest = {}
     for name, items in tables.items():

@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import in_month, sum0, total
+from tillroll.functions.columns import in_month, total
 from tillroll.operators.joins import key_set, scoped_join, shared_join
 from tillroll.operators.latest import cut_aggregate, latest_upload
 from tillroll.plans.reports import LATEST_TABLES_SQL
