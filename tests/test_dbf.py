@@ -73,6 +73,7 @@ def test_odd_layouts_and_values(spark):
     # fictitious item names for the test, one with a Latin-1 byte
     menu = make_dbf([("REF_NO", "N", 8, 0), ("DESCRIPT", "C", 20, 0), ("PAGE_NUM", "N", 4, 0)],
                     [("1001", b"  Jalape\xf1o", "3"), ("1002", "", "")], code_page=0)
+    # made up for the test: a file cut short (5 records declared, 2 present) and a 2-byte non-file
     cut = make_dbf([("BILL_NO", "N", 10, 0)], [("1",), ("2",)], declared=5)
     empty = make_dbf([("BILL_NO", "N", 10, 0)], [])
     base = "file:/landing/Branch={b}/upload_date=2025-12-07/period=2025-11-01/{f}"

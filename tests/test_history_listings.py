@@ -137,3 +137,28 @@ def test_audit_sample_reproducible_and_sized(spark, odd):
     p = 0.01
     for key, cnt in n.items():
         assert abs(k.get(key, 0) - cnt * p) <= 3 * (cnt * p * (1 - p)) ** 0.5 + 1
+
+
+def test_menu_history_table_merge_is_idempotent(spark, sf001, tmp_path):
+    menu = read_table(spark, sf001, "menu_items")
+    store = str(tmp_path / "menu_snapshots")
+    periods = sorted(r[0] for r in menu.select("period").distinct().collect())
+    for p in periods + [periods[1]]:
+        h.store_menu_snapshot(spark, store, menu.where(F.col("period") == p))
+    got = h.menu_history_table(spark, store)
+    want = h.menu_change_history_job(spark, sf001)
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_current_menu_table_merge(spark, sf001, tmp_path):
+    menu = read_latest(spark, sf001).menu_items
+    path = str(tmp_path / "current_menu")
+    periods = sorted(r[0] for r in menu.select("period").distinct().collect())
+    for p in reversed(periods):
+        h.merge_current_menu_table(spark, path, menu.where(F.col("period") == p))
+    h.merge_current_menu_table(spark, path, menu.where(F.col("period") == periods[-1]))
+    got = {(r.Branch, r.REF_NO, r.first_period, r.last_period, r.active)
+           for r in spark.read.parquet(path).collect()}
+    want = {(r.Branch, r.REF_NO, r.first_period, r.last_period, r.active)
+            for r in h.current_menu(menu).collect()}
+    assert got == want

@@ -260,7 +260,7 @@ def late_posted_bills(all_bills: DataFrame) -> DataFrame:
              .agg(F.min("upload_date").alias("first_seen"),
                   F.min_by("_d", "upload_date").alias("DATE"))
              .where(F.col("DATE").isNotNull()))
-    uploads = b.select(*SCOPE, F.col("upload_date").alias("missed_upload")).distinct()
+    uploads = all_bills.select(*SCOPE, F.col("upload_date").alias("missed_upload")).distinct()
     j = first.join(uploads, list(SCOPE))
     return (j.where((F.col("missed_upload") < F.col("first_seen")) & (F.col("missed_upload") > F.col("DATE")))
             .select("Branch", "period", "BILL_NO", "DATE", "missed_upload", "first_seen"))
@@ -506,7 +506,7 @@ WITH pu AS (SELECT Branch, period, BILL_NO, upload_date, min(DATE) AS d FROM bil
             WHERE BILL_NO IS NOT NULL GROUP BY ALL),
 f AS (SELECT Branch, period, BILL_NO, min(upload_date) AS first_seen, arg_min(d, upload_date) AS DATE
       FROM pu GROUP BY ALL),
-u AS (SELECT DISTINCT Branch, period, upload_date AS missed_upload FROM bills WHERE BILL_NO IS NOT NULL)
+u AS (SELECT DISTINCT Branch, period, upload_date AS missed_upload FROM bills)
 SELECT f.Branch, f.period, f.BILL_NO, f.DATE, u.missed_upload, f.first_seen
 FROM f JOIN u ON f.Branch = u.Branch AND f.period = u.period
 WHERE f.DATE IS NOT NULL AND u.missed_upload < f.first_seen AND u.missed_upload > f.DATE
