@@ -19,6 +19,8 @@ committed (Spark's ``cleanSource``), i.e. only once its rows are stored.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -51,10 +53,12 @@ def _store_batch(staged: str):
         files = batch.select("path", "content")
         files.persist()
         try:
-            for table, df in dbf.decode_all(files).items():
-                df.write.mode("overwrite").parquet(f"{staged}/{table}/batch={batch_id}")
-            dbf.undecodable_files(files).write.mode("overwrite").parquet(
-                f"{staged}/undecodable_files/batch={batch_id}")
+            outputs = dict(dbf.decode_all(files))
+            outputs["undecodable_files"] = dbf.undecodable_files(files)
+            # eight independent writes of one micro-batch, submitted together
+            with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+                list(pool.map(lambda t: outputs[t].write.mode("overwrite").parquet(
+                    f"{staged}/{t}/batch={batch_id}"), list(outputs)))
         finally:
             files.unpersist()
     return store
