@@ -15,9 +15,8 @@ group -- possibly a third of all rows for one branch -- into one task. Instead:
    partitions;
 4. joining that offset back gives the final number.
 
-The order must be total up to fully identical rows (pass every column that
-can differ), so that a recomputation after a lost executor numbers the rows
-the same way.
+The sorted, tagged rows are checkpointed to the shared checkpoint folder, so
+the offsets and the rows come from one materialised copy.
 
 ``first_rows`` keeps the first n rows of every group with ``row_number`` and a
 filter, which Spark plans with a partial group limit before the shuffle, so
@@ -31,6 +30,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.session import checkpoint_dir
+
 
 def _asc(c):
     return F.col(c).asc_nulls_first() if isinstance(c, str) else c
@@ -44,9 +45,14 @@ def number_rows(df: DataFrame, group_cols, order_cols, name: str = "row_no") ->
     """
     group_cols = list(group_cols)
     keys = [_asc(c) for c in group_cols] + [_asc(c) for c in order_cols]
+    checkpoint_dir(df.sparkSession)
+    # The partition-tagged rows are read twice (offsets and rows); a reliable
+    # checkpoint makes both reads see the very same partitions and cuts the
+    # lineage before the join.
     s = (df.orderBy(*keys)
          .withColumn("_pid", F.spark_partition_id())
-         .withColumn("_mid", F.monotonically_increasing_id()))
+         .withColumn("_mid", F.monotonically_increasing_id())
+         .checkpoint(eager=True))
     stats = (s.groupBy(*group_cols, "_pid")
              .agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n")))
     w = (Window.partitionBy(*group_cols).orderBy("_pid")
