@@ -43,3 +43,28 @@ def test_forecast_shape(spark, sf001):
     assert len(rows) == 4 * len(branches) and len(branches) > 0
     assert all(r.forecast_net_sales is not None for r in rows)
     assert {r.horizon for r in rows} == {1, 2, 3, 4}
+
+
+def test_forecast_matches_brute_force_fit(spark, odd):
+    import datetime as dt
+
+    import numpy as np
+
+    from .oracle import duck_rows
+    _, weeks = duck_rows(odd, a.WEEKLY_BRANCH_SALES_SQL)
+    _, spans = duck_rows(odd, """
+        WITH l AS (SELECT * FROM bill_lines QUALIFY upload_date = max(upload_date) OVER (PARTITION BY Branch, period))
+        SELECT Branch, min(ORD_DATE), max(ORD_DATE) FROM l GROUP BY Branch""")
+    span = {b: (lo, hi) for b, lo, hi in spans}
+    got = {(r.Branch, r.horizon): r.forecast_net_sales for r in a.weekly_sales_forecast_job(spark, odd).collect()}
+    epoch = dt.date(1970, 1, 5)
+    for b, (lo, hi) in span.items():
+        full = [(w, float(s)) for br, w, _, _, s in weeks
+                if br == b and w >= lo and w + dt.timedelta(days=6) <= hi]
+        full.sort()
+        x = np.array([(w - epoch).days / 7 for w, _ in full])
+        y = np.array([s for _, s in full])
+        slope, intercept = np.polyfit(x, y, 1)
+        for h in range(1, 5):
+            xf = x[-1] + h
+            assert abs(got[(b, h)] - (intercept + slope * xf)) <= 1e-6 * max(1.0, abs(intercept + slope * xf))
