@@ -227,6 +227,16 @@ def flatten_extra(decoded: DataFrame) -> DataFrame:
                           *[F.col("_extra")[k].alias(k) for k in keys])
 
 
+def newest_readable_uploads(listing: DataFrame) -> DataFrame:
+    """(table, Branch, period, upload_date): the newest upload whose file of
+    that table decodes in full -- also when that file holds no records, so an
+    emptied table is not replaced by an older upload's rows."""
+    inv = dbf.landing_file_inventory(listing).where(F.col("complete"))
+    names = F.create_map(*[x for k, v in dbf.POS_FILE_STEMS.items() for x in (F.lit(v), F.lit(k))])
+    return (inv.select(names[F.col("table")].alias("table"), "Branch", "period", "upload_date")
+            .groupBy("table", "Branch", "period").agg(F.max("upload_date").alias("upload_date")))
+
+
 def landing_to_reports(spark: SparkSession, listing: DataFrame, group_map: DataFrame, center_map: DataFrame,
                        roster: DataFrame, out: str, run_date) -> DataFrame:
     """The weekly run from landed dBase files to published reports and master.
@@ -250,7 +260,10 @@ def landing_to_reports(spark: SparkSession, listing: DataFrame, group_map: DataF
     back = {n: spark.read.parquet(f"{staged_root}/{n}") for n in decoded}
     export_tables_raw({n: flatten_extra(df).drop("path") for n, df in back.items()}, root, run_date,
                       order={n: ["_recno"] for n in back})
-    pos = PosTables(**{n: staged_from_decoded(n, df) for n, df in back.items()})
+    readable = newest_readable_uploads(listing)
+    pos = PosTables(**{n: staged_from_decoded(n, df).join(readable.where(F.col("table") == n).drop("table"),
+                                                          ["Branch", "period", "upload_date"], "left_semi")
+                       for n, df in back.items()})
     result = reports_from_tables(spark, pos, group_map, center_map, roster, root, run_date)
     return result["reports"]["ITEM_SALES_GROUP"]
 
