@@ -68,3 +68,10 @@ def test_forecast_matches_brute_force_fit(spark, odd):
         for h in range(1, 5):
             xf = x[-1] + h
             assert abs(got[(b, h)] - (intercept + slope * xf)) <= 1e-6 * max(1.0, abs(intercept + slope * xf))
+
+
+@pytest.mark.parametrize("candidates", [1, 3, 1000])
+def test_pair_affinity_exact_for_any_candidate_count(spark, odd, candidates):
+    from tillroll.sources.tables import read_table
+    lines = read_table(spark, odd, "bill_lines")
+    assert_same(a.item_pair_affinity(lines, candidates=candidates), odd, a.ITEM_PAIR_AFFINITY_SQL)

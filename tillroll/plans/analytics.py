@@ -259,26 +259,50 @@ def unsold_menu_items(lines: DataFrame, menu: DataFrame) -> DataFrame:
     return items.join(sold.select(*SCOPE, "REF_NO"), [*SCOPE, "REF_NO"], "left_anti")
 
 
-def item_pair_affinity(lines: DataFrame, top: int = 20) -> DataFrame:
-    """Item pairs most often on the same bill, per branch, with confidence and lift.
-
-    Pairs are formed inside each bill from its distinct items (a bill holds at
-    most its menu's items, so the pairs per bill are bounded by the menu, not
-    by the data), then counted with partial aggregation.
-    """
-    bills = cut_aggregate(lines, ["BILL_NO"], [F.array_sort(F.collect_set("REF_NO")).alias("items")],
-                          where=F.col("BILL_NO").isNotNull())
-    totals = bills.groupBy("Branch").agg(_count().alias("_bills"))
-    item_bills = (bills.select("Branch", F.explode("items").alias("REF_NO"))
-                  .groupBy("Branch", "REF_NO").agg(_count().alias("_ib")))
+def _pair_counts(bill_items: DataFrame, keep: DataFrame) -> DataFrame:
+    """pair_bills per (Branch, ref_a < ref_b), pairs formed only from each
+    bill's items that appear in ``keep`` (Branch, REF_NO)."""
+    kept = bill_items.join(keep, ["Branch", "REF_NO"], "left_semi")
+    bills = (kept.groupBy(*SCOPE, "BILL_NO").agg(F.array_sort(F.collect_list("REF_NO")).alias("items"))
+             .where(F.size("items") >= 2))
     pairs = F.flatten(F.transform(
         "items", lambda a, i: F.transform(F.slice("items", i + 2, F.size("items") - i - 1),
                                           lambda b: F.struct(a.alias("ref_a"), b.alias("ref_b")))))
-    pc = (bills.select("Branch", F.explode(pairs).alias("p"))
-          .groupBy("Branch", F.col("p.ref_a").alias("ref_a"), F.col("p.ref_b").alias("ref_b"))
-          .agg(_count().alias("pair_bills")))
+    return (bills.select("Branch", F.explode(pairs).alias("p"))
+            .groupBy("Branch", F.col("p.ref_a").alias("ref_a"), F.col("p.ref_b").alias("ref_b"))
+            .agg(_count().alias("pair_bills")))
+
+
+def _best(pc: DataFrame, top: int) -> DataFrame:
     w = Window.partitionBy("Branch").orderBy(F.col("pair_bills").desc(), "ref_a", "ref_b")
-    best = pc.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= top).drop("_rn")
+    return pc.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= top).drop("_rn")
+
+
+def item_pair_affinity(lines: DataFrame, top: int = 20, candidates: int = 32) -> DataFrame:
+    """Item pairs most often on the same bill, per branch, with confidence and lift.
+
+    Exact, without forming every pair of every bill: pairs are first counted
+    among each branch's ``candidates`` items sold on most bills; the ``top``-th
+    best count found there, T, is a lower bound for the true ``top``-th best.
+    A pair on T or more bills needs both its items on T or more bills, so the
+    final count forms pairs only among items sold on at least T bills (for a
+    branch with fewer than ``top`` candidate pairs, T = 1 and every item
+    stays). Each bill's items are its distinct non-null REF_NO.
+    """
+    bill_items = cut_aggregate(lines, ["BILL_NO", "REF_NO"], [_count().alias("_n")],
+                               where=F.col("BILL_NO").isNotNull()).drop("_n")
+    all_bills = cut_aggregate(lines, ["BILL_NO"], [_count().alias("_n")], where=F.col("BILL_NO").isNotNull())
+    totals = all_bills.groupBy("Branch").agg(_count().alias("_bills"))
+    items = bill_items.where(F.col("REF_NO").isNotNull())
+    item_bills = items.groupBy("Branch", "REF_NO").agg(_count().alias("_ib"))
+    wi = Window.partitionBy("Branch").orderBy(F.col("_ib").desc(), "REF_NO")
+    cand = item_bills.withColumn("_r", F.row_number().over(wi)).where(F.col("_r") <= candidates)
+    first = _best(_pair_counts(items, cand.select("Branch", "REF_NO")), top)
+    bound = (first.groupBy("Branch").agg(F.min("pair_bills").alias("_t"), _count().alias("_k"))
+             .select("Branch", F.when(F.col("_k") >= top, F.col("_t")).otherwise(F.lit(1)).alias("_t")))
+    keep = (item_bills.join(bound, "Branch", "left")
+            .where(F.col("_ib") >= F.coalesce(F.col("_t"), F.lit(1))).select("Branch", "REF_NO"))
+    best = _best(_pair_counts(items, keep), top)
     ia = item_bills.select("Branch", F.col("REF_NO").alias("ref_a"), F.col("_ib").alias("_ia"))
     ib = item_bills.select("Branch", F.col("REF_NO").alias("ref_b"), F.col("_ib").alias("_ibb"))
     j = best.join(ia, ["Branch", "ref_a"]).join(ib, ["Branch", "ref_b"]).join(totals, "Branch")
