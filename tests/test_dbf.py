@@ -166,3 +166,14 @@ def test_lookups_bind_by_position(spark, odd):
     ok = spark.createDataFrame([(0, " Dine", "On", *[None] * 6)],
                                "i long, a string, b string, c string, d string, e string, f string, g string, h string")
     assert [tuple(r) for r in center_lookup(ok).collect()] == [(" Dine", "On")]
+
+
+@pytest.mark.parametrize("table", ["bill_lines", "bills", "menu_items", "menu_pages", "page_types",
+                                   "rev_centers", "pay_methods"])
+def test_single_pass_decode_equals_per_table_decode(spark, odd, table):
+    listing = ingest.listing_of(spark, odd)
+    one = dbf.table_rows(dbf.decode_landing(listing), table)
+    per = dbf.decode_table(listing, table)
+    cols = [c for c in per.columns if c != "_extra"]
+    assert one.select(*cols).exceptAll(per.select(*cols)).isEmpty()
+    assert per.select(*cols).exceptAll(one.select(*cols)).isEmpty()

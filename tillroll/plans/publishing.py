@@ -227,11 +227,12 @@ def flatten_extra(decoded: DataFrame) -> DataFrame:
                           *[F.col("_extra")[k].alias(k) for k in keys])
 
 
-def newest_readable_uploads(listing: DataFrame) -> DataFrame:
-    """(table, Branch, period, upload_date): the newest upload whose file of
-    that table decodes in full -- also when that file holds no records, so an
-    emptied table is not replaced by an older upload's rows."""
-    inv = dbf.landing_file_inventory(listing).where(F.col("complete"))
+def newest_readable_uploads(inventory: DataFrame) -> DataFrame:
+    """(table, Branch, period, upload_date) from a landing inventory: the newest
+    upload whose file of that table decodes in full -- also when that file
+    holds no records, so an emptied table is not replaced by an older upload's
+    rows."""
+    inv = inventory.where(F.col("complete"))
     names = F.create_map(*[x for k, v in dbf.POS_FILE_STEMS.items() for x in (F.lit(v), F.lit(k))])
     return (inv.select(names[F.col("table")].alias("table"), "Branch", "period", "upload_date")
             .groupBy("table", "Branch", "period").agg(F.max("upload_date").alias("upload_date")))
@@ -252,15 +253,20 @@ def landing_to_reports(spark: SparkSession, listing: DataFrame, group_map: DataF
     """
     d = run_date_str(run_date)
     root = out.rstrip("/")
-    bad = dbf.undecodable_files(listing)
-    bad.write.mode("overwrite").parquet(f"{root}/checks/undecodable_files/run_date={d}")
+    # the landed bytes are read twice: once for the file inventory, once to
+    # decode all seven tables together
+    inventory_path = f"{root}/checks/landing_inventory/run_date={d}"
+    dbf.landing_file_inventory(listing).write.mode("overwrite").parquet(inventory_path)
+    inventory = spark.read.parquet(inventory_path)
+    inventory.where(~F.col("complete")).write.mode("overwrite").parquet(
+        f"{root}/checks/undecodable_files/run_date={d}")
     staged_root = f"{root}/staged/run_date={d}"
-    decoded = dbf.decode_all(listing)
-    run_concurrently(lambda n: decoded[n].write.mode("overwrite").parquet(f"{staged_root}/{n}"), list(decoded))
-    back = {n: spark.read.parquet(f"{staged_root}/{n}") for n in decoded}
+    dbf.decode_landing(listing).write.mode("overwrite").partitionBy("table").parquet(staged_root)
+    staged = spark.read.schema(dbf.landing_schema()).parquet(staged_root)
+    back = {n: dbf.table_rows(staged, n) for n in dbf.POS_FILE_STEMS}
     export_tables_raw({n: flatten_extra(df).drop("path") for n, df in back.items()}, root, run_date,
                       order={n: ["_recno"] for n in back})
-    readable = newest_readable_uploads(listing)
+    readable = newest_readable_uploads(inventory)
     pos = PosTables(**{n: staged_from_decoded(n, df).join(readable.where(F.col("table") == n).drop("table"),
                                                           ["Branch", "period", "upload_date"], "left_semi")
                        for n, df in back.items()})

@@ -254,10 +254,79 @@ def decode_table(listing: DataFrame, table: str, encoding: str | None = "auto")
 
 
 def decode_all(listing: DataFrame, encoding: str | None = "auto") -> dict[str, DataFrame]:
-    """All seven POS tables decoded from one listing."""
+    """All seven POS tables decoded from one listing, one DataFrame each (each
+    reads the listing; to read the landed bytes once, stage ``decode_landing``)."""
     return {t: decode_table(listing, t, encoding) for t in POS_FILE_STEMS}
 
 
+def _union_fields():
+    seen = {}
+    for table in POS_FILE_STEMS:
+        for name, dtype in DBF_REQUIRED[table]:
+            seen.setdefault(name, dtype)
+    return list(seen.items())
+
+
+def landing_schema() -> T.StructType:
+    fields = [T.StructField("path", T.StringType()), T.StructField("Branch", T.StringType()),
+              T.StructField("period", T.DateType()), T.StructField("upload_date", T.DateType()),
+              T.StructField("table", T.StringType()), T.StructField("_recno", T.LongType())]
+    fields += [T.StructField(n, t) for n, t in _union_fields()]
+    fields.append(T.StructField("_extra", T.MapType(T.StringType(), T.StringType())))
+    return T.StructType(fields)
+
+
+def _landing_decoder(encoding_mode: str | None):
+    schema = landing_schema()
+    union = [(n, _arrow_type(t)) for n, t in _union_fields()]
+    arrow_schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) if f.name != "_extra"
+                              else pa.field("_extra", pa.map_(pa.string(), pa.string()))
+                              for f in schema.fields])
+
+    def run(batches):
+        for batch in batches:
+            meta = [batch.column(c) for c in ("path", "Branch", "period", "upload_date", "table")]
+            contents = batch.column("content")
+            for i in range(batch.num_rows):
+                table = meta[4][i].as_py()
+                buf = contents[i].as_py()
+                if buf is None or table is None:
+                    continue
+                wanted = [(n, _arrow_type(t)) for n, t in DBF_REQUIRED[table]]
+                enc = (LATIN1 if table in LATIN1_TABLES else None) if encoding_mode == "auto" else encoding_mode
+                try:
+                    for recno, cols, extra in decode_records(buf, wanted, enc):
+                        n = len(recno)
+                        arrays = [pa.repeat(m[i], n) if n else pa.array([], m.type) for m in meta]
+                        arrays.append(pa.array(recno, pa.int64()))
+                        arrays += [cols[name] if name in cols else pa.nulls(n, t) for name, t in union]
+                        arrays.append(extra)
+                        yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
+                except DbfLayoutError:
+                    continue
+
+    return run, schema
+
+
+def decode_landing(listing: DataFrame, encoding: str | None = "auto") -> DataFrame:
+    """Every POS file of the listing decoded in one pass over the landed bytes.
+
+    Rows of all seven tables share one schema (the union of their fields) and
+    carry ``table``; stage it with ``partitionBy("table")`` and read each
+    table's folder with ``table_rows``.
+    """
+    files = with_landing_columns(listing.select("path", "content")).where(F.col("table").isNotNull())
+    run, schema = _landing_decoder(encoding)
+    return files.select("path", "Branch", "period", "upload_date", "table", "content").mapInArrow(run, schema)
+
+
+def table_rows(decoded: DataFrame, table: str) -> DataFrame:
+    """One table's rows and columns from ``decode_landing`` output (staged or not)."""
+    return (decoded.where(F.col("table") == table)
+            .select("path", "Branch", "period", "upload_date", "_recno",
+                    *[n for n, _ in DBF_REQUIRED[table]], "_extra"))
+
+
 # ---------------------------------------------------------------- inventory
 
 INVENTORY_SCHEMA = T.StructType([

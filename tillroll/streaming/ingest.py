@@ -4,7 +4,7 @@ The landing folder is a file stream (``binaryFile``): each new file is
 decoded once, in the micro-batch that first lists it; the stream's
 checkpoint records which files were processed, so a stop and restart neither
 skips nor repeats a file. Each micro-batch decodes all seven tables on the
-executors and writes them under ``batch=<id>`` folders of the staged tables,
+executors in one pass and writes them under ``decoded/batch=<id>/table=<name>``,
 replacing that folder if the batch is replayed after a failure -- so rows are
 stored exactly once. Files that cannot be decoded in full are written to an
 ``undecodable_files`` table the same way.
@@ -23,6 +23,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.schemas import POS_FILE_STEMS
@@ -53,12 +54,16 @@ def _store_batch(staged: str):
         files = batch.select("path", "content")
         files.persist()
         try:
-            outputs = dict(dbf.decode_all(files))
-            outputs["undecodable_files"] = dbf.undecodable_files(files)
-            # eight independent writes of one micro-batch, submitted together
+            # all seven tables in one pass over the batch's files, plus the
+            # report of files that cannot be decoded in full
+            outputs = {
+                "decoded": lambda: dbf.decode_landing(files).write.mode("overwrite").partitionBy("table")
+                .parquet(f"{staged}/decoded/batch={batch_id}"),
+                "undecodable_files": lambda: dbf.undecodable_files(files).write.mode("overwrite")
+                .parquet(f"{staged}/undecodable_files/batch={batch_id}"),
+            }
             with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
-                list(pool.map(lambda t: outputs[t].write.mode("overwrite").parquet(
-                    f"{staged}/{t}/batch={batch_id}"), list(outputs)))
+                list(pool.map(lambda k: outputs[k](), list(outputs)))
         finally:
             files.unpersist()
     return store
@@ -76,9 +81,13 @@ def start_landing_ingest(spark: SparkSession, landing: str, staged: str, checkpo
 
 def read_staged(spark: SparkSession, staged: str, table: str) -> DataFrame:
     """A staged table as written by the stream (its batch folders merged)."""
-    if table not in POS_FILE_STEMS and table != "undecodable_files":
+    root = staged.rstrip("/")
+    if table == "undecodable_files":
+        return spark.read.parquet(f"{root}/undecodable_files").drop("batch")
+    if table not in POS_FILE_STEMS:
         raise ValueError(table)
-    return spark.read.parquet(f"{staged.rstrip('/')}/{table}").drop("batch")
+    schema = T.StructType(dbf.landing_schema().fields + [T.StructField("batch", T.LongType())])
+    return dbf.table_rows(spark.read.schema(schema).parquet(f"{root}/decoded"), table)
 
 
 def decoded_columns(df: DataFrame) -> DataFrame:
