@@ -106,6 +106,10 @@ def test_landing_to_reports(spark, request, which, tmp_path):
         assert glob.glob(f"{out}/reports/{name}/run_date={RUN}/report_branch=*/*.csv"), name
     for table in ("bill_lines", "bills", "menu_items", "menu_pages", "page_types", "rev_centers", "pay_methods"):
         assert glob.glob(f"{out}/raw/{table}/run_date={RUN}/*/*/*/*.csv"), table
+    if which == "odd":
+        headers = {open(f, encoding="utf-8").readline().strip()
+                   for f in glob.glob(f"{out}/raw/bill_lines/run_date={RUN}/*/*/*/*.csv")}
+        assert any(h.endswith(",DISC_CODE") for h in headers)
     bad = spark.read.parquet(f"{out}/checks/undecodable_files/run_date={RUN}").collect()
     assert all(not b.complete for b in bad)
     missing = spark.read.parquet(f"{out}/checks/missing_branches/run_date={RUN}").count()

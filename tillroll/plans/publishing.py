@@ -220,13 +220,26 @@ def staged_from_decoded(name: str, decoded: DataFrame) -> DataFrame:
     return decoded.select(*cols)
 
 
-def flatten_extra(decoded: DataFrame) -> DataFrame:
-    """Decoded rows with every extra field as its own text column (raw export)."""
-    keys = sorted(r[0] for r in decoded.select(F.explode(F.map_keys("_extra"))).distinct().collect())
+def flatten_extra(decoded: DataFrame, keys=None) -> DataFrame:
+    """Decoded rows with every extra field as its own text column (raw export).
+
+    ``keys`` are the extra field names (file-layout metadata, a handful per
+    table); they are looked up when not given."""
+    if keys is None:
+        keys = sorted(r[0] for r in decoded.select(F.explode(F.map_keys("_extra"))).distinct().collect())
     return decoded.select(*[c for c in decoded.columns if c != "_extra"],
                           *[F.col("_extra")[k].alias(k) for k in keys])
 
 
+def extra_field_names(staged: DataFrame) -> dict[str, list[str]]:
+    """Extra field names per table of a staged single-pass decode, in one job."""
+    found = staged.select("table", F.explode(F.map_keys("_extra")).alias("k")).distinct().collect()
+    out: dict[str, list[str]] = {}
+    for r in found:
+        out.setdefault(r["table"], []).append(r["k"])
+    return {t: sorted(v) for t, v in out.items()}
+
+
 def newest_readable_uploads(inventory: DataFrame) -> DataFrame:
     """(table, Branch, period, upload_date) from a landing inventory: the newest
     upload whose file of that table decodes in full -- also when that file
@@ -264,8 +277,9 @@ def landing_to_reports(spark: SparkSession, listing: DataFrame, group_map: DataF
     dbf.decode_landing(listing).write.mode("overwrite").partitionBy("table").parquet(staged_root)
     staged = spark.read.schema(dbf.landing_schema()).parquet(staged_root)
     back = {n: dbf.table_rows(staged, n) for n in dbf.POS_FILE_STEMS}
-    export_tables_raw({n: flatten_extra(df).drop("path") for n, df in back.items()}, root, run_date,
-                      order={n: ["_recno"] for n in back})
+    extras = extra_field_names(staged)
+    export_tables_raw({n: flatten_extra(df, extras.get(n, [])).drop("path") for n, df in back.items()}, root,
+                      run_date, order={n: ["_recno"] for n in back})
     readable = newest_readable_uploads(inventory)
     pos = PosTables(**{n: staged_from_decoded(n, df).join(readable.where(F.col("table") == n).drop("table"),
                                                           ["Branch", "period", "upload_date"], "left_semi")
