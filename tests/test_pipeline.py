@@ -114,3 +114,19 @@ def test_landing_to_reports(spark, request, which, tmp_path):
     assert all(not b.complete for b in bad)
     missing = spark.read.parquet(f"{out}/checks/missing_branches/run_date={RUN}").count()
     assert os.path.exists(pub.master_path(out, "ITEM_SALES_GROUP", RUN)) == (missing == 0)
+
+
+def test_landing_folder_equals_listing_table(spark, sf001, tmp_path):
+    from tillroll.sources import dbf
+    landing = tmp_path / "landing"
+    for r in pq.read_table(f"{sf001}/pos_files.parquet").to_pylist():
+        target = landing / r["path"].split("/landing/pos/", 1)[1]
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_bytes(r["content"])
+    args = (read_group_lookup(spark, sf001), read_center_lookup(spark, sf001), read_table(spark, sf001, "branch_roster"))
+    from_files = pub.landing_to_reports(spark, dbf.read_landing(spark, str(landing)), *args,
+                                        str(tmp_path / "a"), RUN)
+    from_table = pub.landing_to_reports(spark, read_table(spark, sf001, "pos_files"), *args,
+                                        str(tmp_path / "b"), RUN)
+    assert from_files.exceptAll(from_table).isEmpty() and from_table.exceptAll(from_files).isEmpty()
+    assert from_files.count() > 0
