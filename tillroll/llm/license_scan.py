@@ -150,9 +150,12 @@ class LicenseScanner:
                     best[name] = found
         if not best:
             return []
-        spans = [m.span() for m in WORD.finditer(lowered)]
-        return [{"license": name, "coverage": share, "start": spans[-first][0], "end": spans[-last][1]}
-                for name, (share, _, first, last) in sorted(best.items())]
+        # Of notices that lie inside one another, such as those of sister licenses, the fuller match counts.
+        spans = {name: (-first, -last, share * size, share) for name, (share, size, first, last) in best.items()}
+        inside = lambda a, b: b[0] <= a[0] and a[1] <= b[1] and a[2:] < b[2:]
+        places = [m.span() for m in WORD.finditer(lowered)]
+        return [{"license": name, "coverage": own[3], "start": places[own[0]][0], "end": places[own[1]][1]}
+                for name, own in sorted(spans.items()) if not any(inside(own, other) for other in spans.values())]
 
 
 def scan_licenses(docs: DataFrame, templates: dict[str, list[str]] | None = None, coverage: float = 0.8,
@@ -162,7 +165,7 @@ def scan_licenses(docs: DataFrame, templates: dict[str, list[str]] | None = None
     Returns one row per input row: ``doc_id`` and ``licenses``, sorted by name, each with
     its ``coverage`` (the aligned share of the template's words, at least the parameter) and
     the characters ``start`` to ``end`` of the best match; of equal matches, the longer
-    template's, then the first. Null and empty texts have none. Repeated rows each get their
+    template's, then the first. A match inside a fuller one of another license is left out. Null and empty texts have none. Repeated rows each get their
     answer, null ids stay null, and other columns are ignored.
     """
     templates = templates or TEMPLATES
