@@ -213,28 +213,25 @@ def fit_language_model(docs: DataFrame, rows: int = 2_000, max_chars: int = 20_0
         [], np.zeros((BUCKETS, 0)), np.zeros((0, 0)), np.empty(0, np.uint64))
 
 
-def languages_of(model: LanguageModel, texts: list[str | None]) -> list[tuple[str, float, dict[str, float]]]:
+def languages_of(model: LanguageModel, texts: list[str]) -> list[tuple[str, float, dict[str, float]]]:
     """For each text its main language, that language's expected share of the words, and all shares."""
+    words = [WORDS.findall(t.lower()) for t in texts]
+    lengths = np.array([len(w) for w in words])
+    if not model.languages or not lengths.any():
+        return [(UNKNOWN, 0.0, {})] * len(words)
+    places: dict[str, int] = {}
+    codes = np.array([places.setdefault(w, len(places)) for own in words for w in own])
+    filled = lengths[lengths > 0]
+    chances, _ = model.marginals(model.scores(list(places))[codes], filled)
+    shares = iter(np.add.reduceat(chances, np.cumsum(filled) - filled, axis=0) / filled[:, None])
     found: list[tuple[str, float, dict[str, float]]] = []
-    texts = [t or "" for t in texts]
-    for start, end in text_slices(texts, 1_000_000):
-        words = [WORDS.findall(t.lower()) for t in texts[start:end]]
-        lengths = np.array([len(w) for w in words])
-        if not model.languages or not lengths.any():
-            found += [(UNKNOWN, 0.0, {})] * len(words)
+    for n in lengths:
+        if not n:
+            found.append((UNKNOWN, 0.0, {}))
             continue
-        places: dict[str, int] = {}
-        codes = np.array([places.setdefault(w, len(places)) for own in words for w in own])
-        filled = lengths[lengths > 0]
-        chances, _ = model.marginals(model.scores(list(places))[codes], filled)
-        shares = iter(np.add.reduceat(chances, np.cumsum(filled) - filled, axis=0) / filled[:, None])
-        for n in lengths:
-            if not n:
-                found.append((UNKNOWN, 0.0, {}))
-                continue
-            own = next(shares)
-            best = int(own.argmax())
-            found.append((model.languages[best], min(1.0, float(own[best])), dict(zip(model.languages, own.tolist()))))
+        own = next(shares)
+        best = int(own.argmax())
+        found.append((model.languages[best], min(1.0, float(own[best])), dict(zip(model.languages, own.tolist()))))
     return found
 
 
@@ -252,8 +249,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
 
     def run(batches):
         for batch in batches:
-            langs, scores, shares = zip(*languages_of(sent.value, batch.column(1).to_pylist())) \
-                if batch.num_rows else ([], [], [])
+            found = [x for _, texts in text_slices(batch.column(1), 500_000) for x in languages_of(sent.value, texts)]
+            langs, scores, shares = zip(*found) if found else ([], [], [])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(langs, pa.string()), pa.array(scores, pa.float64()),
                  pa.array([list(s.items()) for s in shares], pa.map_(pa.string(), pa.float64()))],

@@ -10,7 +10,7 @@ from __future__ import annotations
 import unicodedata
 import zlib
 from bisect import bisect_left, insort
-from functools import reduce
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +25,10 @@ PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 BIN = ("filled long, members array<struct<doc_id:long, piece:int, start:long, length:long, ids_crc32:long,"
        " offset:long>>")
 # Pieces packed at once by a task, and underfull bins it passes on; see pack_pieces.
-BLOCK = 50_000
+BLOCK = 20_000
 PASSED_ON = 2_000
 FAN_IN = 16
-CACHED_WORDS = 400_000
+CACHED_WORDS = 350_000
 
 
 class WordEncoder:
@@ -41,29 +41,50 @@ class WordEncoder:
 
     WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
     # Special tokens, controls, and letters whose lower case depends on or changes what is around them.
-    WHOLE = regex.compile("<\\||[\x1c-\x1f\x85İΣ]")
+    WHOLE = ("<|", "\x1c", "\x1d", "\x1e", "\x1f", "\x85", "İ", "Σ")
 
     def __init__(self, vocabulary: bytes):
         self.tokenizer = Tokenizer.from_str(vocabulary.decode("utf-8"))
+        words = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(words.values()) + 1, dtype=bool)
+        self.ends_word[[i for w, i in words.items() if w.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {}
 
+    def _learn_words(self, new: list[str]) -> None:
+        """Encode new words in one text; every word's last id, and no other, ends a word."""
+        encoded, = self.tokenizer.encode_batch_fast([" ".join(new)], add_special_tokens=False)
+        ids = np.array(encoded.ids, dtype="<u4")
+        ends, joined, start = np.flatnonzero(self.ends_word[ids]) + 1, ids.tobytes(), 0
+        for word, end in zip(new, (4 * ends).tolist(), strict=True):
+            self.known[word] = joined[start:end]
+            start = end
+
+    def _learn(self, new: set[str]) -> None:
+        """Encode what stands between white space: a word, or words and punctuation."""
+        mixed = {x: self.WORDS.findall(x) for x in new if not x.isalpha()}
+        words = new.difference(mixed).union(*mixed.values()).difference(self.known)
+        if words:
+            self._learn_words(list(words))
+        for x, own in mixed.items():
+            self.known[x] = b"".join([self.known[w] for w in own])
+
     def ids(self, text: str) -> np.ndarray:
         """The text's ids as little-endian unsigned 32-bit numbers."""
-        if self.WHOLE.search(text):
+        if any(x in text for x in self.WHOLE):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
-        if not text.isascii():
-            text = unicodedata.normalize("NFC", text)
-        words, known = self.WORDS.findall(text.lower()), self.known
-        try:
-            joined = b"".join([known[w] for w in words])
-        except KeyError:
-            if len(known) > CACHED_WORDS:
-                known.clear()
-            new = list({w for w in words if w not in known})
-            for word, got in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[word] = np.array(got.ids, dtype="<u4").tobytes()
-            joined = b"".join([known[w] for w in words])
-        return np.frombuffer(joined, dtype="<u4")
+        parts = unicodedata.normalize("NFC", text).lower().split()
+        if len(self.known) > CACHED_WORDS:
+            self.known.clear()
+        known = self.known
+        if new := {x for x in parts if x not in known}:
+            self._learn(new)
+        return np.frombuffer(b"".join([known[x] for x in parts]), dtype="<u4")
+
+
+@lru_cache(maxsize=1)
+def word_encoder(vocabulary: bytes) -> WordEncoder:
+    """The encoder that a worker keeps from task to task."""
+    return WordEncoder(vocabulary)
 
 
 def token_pieces(docs: DataFrame, vocabulary_path: str, capacity: int, end_id: int = 1,
@@ -72,12 +93,12 @@ def token_pieces(docs: DataFrame, vocabulary_path: str, capacity: int, end_id: i
     vocabulary = broadcast_file(docs.sparkSession, vocabulary_path)
 
     def run(batches):
-        encoder = WordEncoder(vocabulary.value)
+        encoder = word_encoder(vocabulary.value)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids = np.append(encoder.ids(text.as_py() or ""), np.uint32(end_id)).astype("<u4")
-                rows += [(doc_id, i, at, len(part), zlib.crc32(part.tobytes()))
+                rows += [(doc_id, i, at, len(part), zlib.crc32(part))
                          for i, at in enumerate(range(0, len(ids), capacity)) for part in [ids[at:at + capacity]]]
             columns = zip(*rows) if rows else [[]] * 5
             yield pa.RecordBatch.from_arrays(

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import heapq
 import re
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from tillroll.sources.tables import read_table
 
 UNIT = re.compile(r" +[^ ]*|[^ ]+")
 SPACE = "▁"
-CACHED_UNITS = 400_000
+CACHED_UNITS = 300_000
 
 
 class DropoutEncoder:
@@ -121,6 +122,12 @@ class DropoutEncoder:
         return b"".join(map(self.texts.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(model: bytes, dropout: float, seed: int) -> DropoutEncoder:
+    """The encoder that a worker keeps from task to task."""
+    return DropoutEncoder(model, dropout, seed)
+
+
 def encode_with_dropout(docs: DataFrame, model_path: str, dropout: float = 0.1, seed: int = 0, keys: int = 4,
                         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode every whole text with merge-dropout.
@@ -134,7 +141,7 @@ def encode_with_dropout(docs: DataFrame, model_path: str, dropout: float = 0.1,
     model = broadcast_file(docs.sparkSession, model_path)
 
     def run(batches):
-        encoder = DropoutEncoder(model.value, dropout, seed)
+        encoder = worker_encoder(model.value, dropout, seed)
         for batch in batches:
             found, same = [], []
             for text, key in zip(batch.column(1), batch.column(2).to_pylist()):
@@ -159,7 +166,7 @@ def decode_pieces(encoded: DataFrame, model_path: str, id_col: str = "doc_id", i
     model = broadcast_file(encoded.sparkSession, model_path)
 
     def run(batches):
-        encoder = DropoutEncoder(model.value, 0, 0)
+        encoder = worker_encoder(model.value, 0.0, 0)
         for batch in batches:
             texts = [encoder.decode(np.array(ids.as_py() or [], dtype="<i4")) for ids in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["doc_id", "text"])

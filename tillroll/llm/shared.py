@@ -86,13 +86,18 @@ def broadcast_file(spark: SparkSession, path: str):
         return spark.sparkContext.broadcast(f.read())
 
 
-def text_slices(texts: list, limit: int):
-    """Cut a batch of texts into runs (start, end) of about ``limit`` characters, one text at least."""
-    start = size = 0
-    for i, text in enumerate(texts):
-        if size and size + len(text) > limit:
-            yield start, i
-            start, size = i, 0
+def text_slices(column, limit: int):
+    """Cut an Arrow column of texts into lists of about ``limit`` characters, one text at least.
+
+    Yields each list with the place of its first text. Nulls become empty texts.
+    """
+    start, texts, size = 0, [], 0
+    for i, value in enumerate(column):
+        text = value.as_py() or ""
+        if texts and size + len(text) > limit:
+            yield start, texts
+            start, texts, size = i, [], 0
+        texts.append(text)
         size += len(text)
-    if start < len(texts):
-        yield start, len(texts)
+    if texts:
+        yield start, texts

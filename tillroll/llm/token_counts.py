@@ -11,6 +11,7 @@ long texts are mapped in parallel, and their maps are composed in order.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import zip_longest
 
 import pyarrow as pa
@@ -173,6 +174,12 @@ class CountingTransducer:
         return found + sum(self.count(part) for part in parts)
 
 
+@lru_cache(maxsize=1)
+def worker_transducer(vocabulary: bytes) -> CountingTransducer:
+    """The transducer that a worker keeps from task to task, with all that it has compiled."""
+    return CountingTransducer(vocabulary.decode("utf-8"))
+
+
 @dataclass
 class StateMap:
     """What a chunk does to any state before it.
@@ -231,14 +238,14 @@ def count_tokens(docs: DataFrame, vocabulary_path: str, limit: int = 1024, chunk
         cut = cut & ~F.contains("body", F.lit(string))
 
     def whole(batches):
-        transducer = CountingTransducer(vocabulary.value.decode("utf-8"))
+        transducer = worker_transducer(vocabulary.value)
         for batch in batches:
             found = [transducer.count_with_special(t.as_py()) for t in batch.column(2)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(found, pa.int64())], ["doc_id", "n_bytes", "n_tokens"])
 
     def mapped(batches):
-        transducer = CountingTransducer(vocabulary.value.decode("utf-8"))
+        transducer = worker_transducer(vocabulary.value)
         for batch in batches:
             maps = [chunk_map(transducer, t.as_py()) for t in batch.column(4)]
             yield pa.RecordBatch.from_arrays(
@@ -247,7 +254,7 @@ def count_tokens(docs: DataFrame, vocabulary_path: str, limit: int = 1024, chunk
                 ["row", "doc_id", "n_bytes", "place", "head", "inner", "tail"])
 
     def joined(batches):
-        transducer = CountingTransducer(vocabulary.value.decode("utf-8"))
+        transducer = worker_transducer(vocabulary.value)
         for batch in batches:
             found = [scan_maps(transducer, [StateMap(m["head"], m["inner"], m["tail"]) for m in maps.as_py()])
                      for maps in batch.column(2)]
