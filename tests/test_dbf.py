@@ -177,3 +177,16 @@ def test_single_pass_decode_equals_per_table_decode(spark, odd, table):
     cols = [c for c in per.columns if c != "_extra"]
     assert one.select(*cols).exceptAll(per.select(*cols)).isEmpty()
     assert per.select(*cols).exceptAll(one.select(*cols)).isEmpty()
+
+
+def test_overflow_marks_and_late_bad_values(spark):
+    """Asterisks read as null; a value that can't be read after the first chunk keeps the whole file out (made up)."""
+    fields = [("BILL_NO", "N", 6, 0), ("REF_NO", "N", 6, 0), ("RAW_PRICE", "N", 8, 2)]
+    good = make_dbf(fields, [("1", "2", "3.50"), ("2", "******", "********")])
+    bad = make_dbf(fields, [("1", "2", "3.50")] * 66_000 + [("1", "2", "3.x0")])
+    folder = "file:/landing/pos/Branch=B{}/upload_date=2026-01-04/period=2025-12-01/SDET1225.DBF"
+    listing = _listing(spark, [(folder.format(1), good), (folder.format(2), bad)])
+    rows = dbf.decode_table(listing, "bill_lines").select("Branch", "BILL_NO", "REF_NO", "RAW_PRICE").collect()
+    assert sorted(map(tuple, rows)) == [("B1", 1, 2, Decimal("3.50")), ("B1", 2, None, None)]
+    assert [r.path for r in dbf.undecodable_files(listing).collect()] == [folder.format(2)]
+    assert dbf.table_rows(dbf.decode_landing(listing), "bill_lines").count() == 2

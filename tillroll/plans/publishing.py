@@ -20,6 +20,7 @@ import datetime as dt
 import logging
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,7 +67,8 @@ def publish_masters(reports: dict[str, DataFrame], gate: DataFrame, out: str, ru
                     names=None) -> bool:
     """Write all-branch masters, but only when no expected branch-month is missing.
 
-    The missing list is written to ``checks/missing_branches`` either way.
+    The missing list is written to ``checks/missing_branches`` either way. A master that
+    an earlier run of the same date published is then replaced by one without rows.
     """
     missing_path = snapshot_path(f"{out.rstrip('/')}/checks/missing_branches", run_date)
     gate.write.mode("overwrite").parquet(missing_path)
@@ -75,18 +77,34 @@ def publish_masters(reports: dict[str, DataFrame], gate: DataFrame, out: str, ru
         sample = [tuple(r) for r in missing.limit(10).collect()]
         log.warning("masters not published: %d expected branch-months missing, e.g. %s",
                     missing.count(), sample)
+        for name in names or reports:
+            if text_files_exist(gate.sparkSession, master_path(out, name, run_date)):
+                _write_master(reports[name].limit(0), out, name, run_date)
         return False
     for name in names or reports:
         keys = REPORT_KEYS[name]
         df = reports[name]
         if keys:
             df = df.repartitionByRange("Branch", *keys).sortWithinPartitions("Branch", *keys)
-        df.write.mode("overwrite").options(header="true", escape='"', quote='"',
-                                           ignoreLeadingWhiteSpace="false",
-                                           ignoreTrailingWhiteSpace="false").csv(master_path(out, name, run_date))
+        _write_master(df, out, name, run_date)
     return True
 
 
+def _write_master(df: DataFrame, out: str, name: str, run_date) -> None:
+    df.write.mode("overwrite").options(header="true", escape='"', quote='"', ignoreLeadingWhiteSpace="false",
+                                       ignoreTrailingWhiteSpace="false").csv(master_path(out, name, run_date))
+
+
+def text_files_exist(spark: SparkSession, path: str) -> bool:
+    """Whether a run has written text files to the folder."""
+    try:
+        return not spark.read.text(path).isEmpty()
+    except AnalysisException as missing:
+        if missing.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+
+
 def reports_from_tables(spark: SparkSession, pos: PosTables, group_map: DataFrame, center_map: DataFrame,
                         roster: DataFrame, out: str, run_date, masters=("ITEM_SALES_GROUP",)) -> dict:
     """The six reports from POS tables (all uploads), published under ``out``."""

@@ -278,24 +278,20 @@ def completeness_gate(roster: DataFrame, pos: PosTables) -> DataFrame:
 
     Periods are those found in the POS tables; a roster branch is expected in
     a period it was open during. The roster is expanded into its open months
-    (bounded by the closing month or the current month) and matched to the
+    (bounded by the closing month or the newest month in the data) and matched to the
     data periods by equality, so no pairwise comparison is needed.
     """
     present = present_branch_periods(pos)
     periods = present.select("period").distinct()
     start = F.trunc("opened_on", "month")
-    end = F.trunc(F.coalesce(F.col("closed_on"), F.current_date()), "month")
+    newest = F.lit(periods.agg(F.max("period")).first()[0]).cast("date")
+    end = F.trunc(F.coalesce(F.col("closed_on"), newest), "month")
     months = F.when(start <= end, F.sequence(start, end, F.expr("INTERVAL 1 MONTH")))
     expected = (roster.select("Branch", F.explode(months).alias("period"))
                 .join(periods, "period", "left_semi"))
     return expected.join(present, ["Branch", "period"], "left_anti").select("Branch", "period")
 
 
-def gate_is_open(gate: DataFrame) -> bool:
-    """True when no expected branch-period is missing."""
-    return gate.isEmpty()
-
-
 # ---------------------------------------------------------------- jobs over staged tables
 
 def _lat(spark, root):

@@ -99,13 +99,14 @@ def read_csv_with_line_numbers(spark: SparkSession, path: str, schema: T.StructT
     header = lines.where(F.col("line") == 0).select("file", F.col("text").alias("_h"))
     data = lines.where(F.col("line") > 0).join(header, "file")
     names = [f.name for f in schema.fields]
+    width = header.agg(F.max(F.size(F.split("_h", ",")))).first()[0] or 1
     # parse each line as strings in the file's own column order, then bind by name
-    raw = data.withColumn("_v", F.from_csv("text", ", ".join(f"`_c{i}` STRING" for i in range(64)),
+    raw = data.withColumn("_v", F.from_csv("text", ", ".join(f"`_c{i}` STRING" for i in range(width)),
                                            {**READ_OPTIONS, "mode": "PERMISSIVE"}))
-    raw = raw.withColumn("_hv", F.from_csv("_h", ", ".join(f"`_c{i}` STRING" for i in range(64)),
+    raw = raw.withColumn("_hv", F.from_csv("_h", ", ".join(f"`_c{i}` STRING" for i in range(width)),
                                            {**READ_OPTIONS, "mode": "PERMISSIVE"}))
-    vals = F.array(*[F.col(f"_v._c{i}") for i in range(64)])
-    hdr = F.array(*[F.col(f"_hv._c{i}") for i in range(64)])
+    vals = F.array(*[F.col(f"_v._c{i}") for i in range(width)])
+    hdr = F.array(*[F.col(f"_hv._c{i}") for i in range(width)])
     out = raw.select("line", vals.alias("_vals"), hdr.alias("_hdr"))
     return out.select(F.col("line").cast("bigint").alias("line"),
                       *[_bind(n, t).alias(n) for n, t in zip(names, [f.dataType for f in schema.fields])])

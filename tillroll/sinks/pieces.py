@@ -1,0 +1,31 @@
+"""Tables that grow by one folder per micro-batch and are cut to the newest upload when read.
+
+An upload may reach a stream in several files and so in several micro-batches. Each
+micro-batch writes what it has to a folder of its own, which a replay replaces whole, and
+nothing that another one wrote is touched. Which upload of a branch's month counts is
+decided on reading, when all of its pieces are there to be added up.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, types as T
+
+from tillroll.operators.latest import latest_upload
+from tillroll.sinks.slices import table_exists
+
+BATCH = "batch"
+
+
+def write_piece(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Store one micro-batch's rows; storing the same batch again replaces them."""
+    rows.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH}={batch_id}")
+
+
+def read_pieces(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """All pieces of the newest upload of every (Branch, period); empty if nothing is stored yet."""
+    if not table_exists(spark, path):
+        if schema is None:
+            raise FileNotFoundError(path)
+        return spark.createDataFrame([], schema)
+    rows = latest_upload(spark.read.parquet(path).drop(BATCH))
+    return rows if schema is None else rows.select(*schema.fieldNames())

@@ -108,6 +108,8 @@ def _convert(raw: np.ndarray, ftype: str, width: int, dec: int, target: pa.DataT
     s = pc.utf8_trim_whitespace(_strings(raw, width, None))
     s = _blank_null(s)
     if ftype in "NF":
+        # a number too wide for its field is stored as asterisks
+        s = pc.if_else(pc.match_substring_regex(s, r"^\*+$"), pa.scalar(None, pa.string()), s)
         if pa.types.is_string(target):
             return s
         if pa.types.is_decimal(target):
@@ -176,6 +178,14 @@ def decode_records(buf: bytes, wanted: list[tuple[str, pa.DataType]], encoding_o
         yield recno, cols, extra
 
 
+def decode_whole(buf: bytes, wanted: list[tuple[str, pa.DataType]], encoding_override: str | None = None) -> list:
+    """All chunks of a file, or ``DbfLayoutError`` if any value of it cannot be read, so that no part of it is used."""
+    try:
+        return list(decode_records(buf, wanted, encoding_override))
+    except (pa.ArrowException, ValueError) as bad:
+        raise DbfLayoutError(f"a value cannot be read: {bad}") from bad
+
+
 def _arrow_type(t: T.DataType) -> pa.DataType:
     if isinstance(t, T.LongType):
         return pa.int64()
@@ -213,7 +223,7 @@ def _decoder(table: str, encoding_override: str | None):
                 if buf is None:
                     continue
                 try:
-                    for recno, cols, extra in decode_records(buf, wanted, encoding_override):
+                    for recno, cols, extra in decode_whole(buf, wanted, encoding_override):
                         n = len(recno)
                         arrays = [pa.repeat(m[i], n) if n else pa.array([], m.type) for m in meta]
                         arrays.append(pa.array(recno, pa.int64()))
@@ -295,7 +305,7 @@ def _landing_decoder(encoding_mode: str | None):
                 wanted = [(n, _arrow_type(t)) for n, t in DBF_REQUIRED[table]]
                 enc = (LATIN1 if table in LATIN1_TABLES else None) if encoding_mode == "auto" else encoding_mode
                 try:
-                    for recno, cols, extra in decode_records(buf, wanted, enc):
+                    for recno, cols, extra in decode_whole(buf, wanted, enc):
                         n = len(recno)
                         arrays = [pa.repeat(m[i], n) if n else pa.array([], m.type) for m in meta]
                         arrays.append(pa.array(recno, pa.int64()))
@@ -382,9 +392,23 @@ def landing_file_inventory(listing: DataFrame) -> DataFrame:
                     "fields", "declared_records", "deleted_records", "complete", "code_page"))
 
 
+def _unreadable(batches):
+    """Landed files that the decoder leaves out."""
+    for batch in batches:
+        left_out = []
+        for path, table, content in zip(*(batch.column(i) for i in range(3))):
+            wanted = [(n, _arrow_type(t)) for n, t in DBF_REQUIRED.get(table.as_py(), [])]
+            try:
+                decode_whole(content.as_py() or b"", wanted)
+            except DbfLayoutError:
+                left_out.append(path.as_py())
+        yield pa.RecordBatch.from_arrays([pa.array(left_out, pa.string())], ["path"])
+
+
 def undecodable_files(listing: DataFrame) -> DataFrame:
-    """Files that cannot be decoded in full (cut short, empty or not dBase)."""
-    return landing_file_inventory(listing).where(~F.col("complete"))
+    """Files that cannot be decoded in full: cut short, empty, not dBase, or with a value that cannot be read."""
+    files = with_landing_columns(listing.select("path", "content")).select("path", "table", "content")
+    return landing_file_inventory(listing).join(files.mapInArrow(_unreadable, "path string"), "path", "left_semi")
 
 
 def read_landing(spark, landing: str) -> DataFrame:

@@ -3,10 +3,10 @@
 Uploads arrive as files (one per upload of a branch's month, in any order).
 A newer upload of a (Branch, period) supersedes everything an older one
 contributed, and an older upload arriving late contributes nothing. Each job
-keeps a small contributions table -- partial sums per (Branch, period) slice,
-tagged with the upload they came from -- and replaces whole slices with
-``sinks.slices.replace_slices``. A replayed micro-batch re-applies the same
-slices, so a restart neither loses nor doubles an upload.
+keeps a small contributions table -- partial sums per (Branch, period), tagged
+with the upload they came from -- to which every micro-batch adds a folder of its
+own (``sinks.pieces``). So an upload may arrive in any number of files, and a
+replayed micro-batch neither loses nor doubles any of it.
 
 ``upload_summary`` instead counts every upload (none supersedes another); it
 is a stateful streaming aggregation whose state lives in the checkpoint.
@@ -23,7 +23,7 @@ from tillroll.operators.latest import latest_upload
 from tillroll.plans.reports import item_sales_group_from_items
 from tillroll.schemas import SCOPE, STAGED_SCHEMAS
 from tillroll.session import checkpoint_dir
-from tillroll.sinks.slices import read_slices, replace_slices
+from tillroll.sinks.pieces import read_pieces, write_piece
 
 
 def upload_stream(spark: SparkSession, folder: str, table: str, max_files: int = 1) -> DataFrame:
@@ -41,11 +41,13 @@ def _run(stream: DataFrame, fn, checkpoint: str, available_now: bool) -> Streami
 # ---------------------------------------------------------------- daily receipts
 
 def daily_contributions(bills: DataFrame) -> DataFrame:
-    """Partial sums of one batch of bills per (Branch, period, upload, DATE)."""
-    b = latest_upload(bills)
-    return (b.where(F.col("DATE").isNotNull()).groupBy(*SCOPE, "upload_date", "DATE")
-            .agg(F.count(F.lit(1)).alias("bills"), F.sum("RECEIVED").alias("received"),
-                 F.sum("TAXES").alias("taxes")))
+    """Partial sums of one batch of bills per (Branch, period, upload, DATE).
+
+    Bills without a date are kept apart: they show that an upload was there even
+    if it has no dated bill, so that it still supersedes older ones.
+    """
+    return bills.groupBy(*SCOPE, "upload_date", "DATE").agg(
+        F.count(F.lit(1)).alias("bills"), F.sum("RECEIVED").alias("received"), F.sum("TAXES").alias("taxes"))
 
 
 def start_daily_sales(spark: SparkSession, uploads: str, state: str, checkpoint: str,
@@ -53,21 +55,14 @@ def start_daily_sales(spark: SparkSession, uploads: str, state: str, checkpoint:
     checkpoint_dir(spark)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        # bills of a slice with no dated bill still replace the slice's days
-        slices = latest_upload(batch).select(*SCOPE, "upload_date").distinct()
-        contrib = daily_contributions(batch)
-        marker = (slices.join(contrib.select(*SCOPE).distinct(), list(SCOPE), "left_anti")
-                  .select(*SCOPE, "upload_date", F.lit(None).cast("date").alias("DATE"),
-                          F.lit(0).cast("bigint").alias("bills"), F.lit(None).cast("decimal(28,2)").alias("received"),
-                          F.lit(None).cast("decimal(28,2)").alias("taxes")))
-        replace_slices(spark, state, contrib.unionByName(marker), newer_only=True)
+        write_piece(daily_contributions(batch), state, batch_id)
 
     return _run(upload_stream(spark, uploads, "bills", max_files), apply, checkpoint, available_now)
 
 
 def daily_sales_result(spark: SparkSession, state: str) -> DataFrame:
     """Daily receipts per branch from the kept contributions."""
-    c = spark.read.parquet(state).where(F.col("DATE").isNotNull())
+    c = read_pieces(spark, state).where(F.col("DATE").isNotNull())
     return (c.groupBy("Branch", "DATE")
             .agg(F.sum("bills").alias("bills"), sum0("received").alias("received"), sum0("taxes").alias("taxes")))
 
@@ -75,8 +70,7 @@ def daily_sales_result(spark: SparkSession, state: str) -> DataFrame:
 # ---------------------------------------------------------------- ISG master
 
 def item_contributions(lines: DataFrame) -> DataFrame:
-    b = latest_upload(lines)
-    return b.groupBy(*SCOPE, "upload_date", "REF_NO").agg(
+    return lines.groupBy(*SCOPE, "upload_date", "REF_NO").agg(
         F.sum("RAW_PRICE").alias("_raw"), F.sum("VAT_ADJ").alias("_vat"),
         F.sum(F.col("RAW_PRICE") - F.col("VAT_ADJ")).alias("_net"))
 
@@ -86,14 +80,15 @@ def start_isg_master(spark: SparkSession, uploads: str, state: str, checkpoint:
     checkpoint_dir(spark)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        replace_slices(spark, state, item_contributions(batch), newer_only=True)
+        write_piece(item_contributions(batch), state, batch_id)
 
     return _run(upload_stream(spark, uploads, "bill_lines", max_files), apply, checkpoint, available_now)
 
 
 def isg_master_result(spark: SparkSession, state: str, menu: DataFrame, pages: DataFrame) -> DataFrame:
     """The all-branch ITEM_SALES_GROUP from kept item sums and the newest menus."""
-    per_item = read_slices(spark, state).drop("upload_date")
+    per_item = read_pieces(spark, state).groupBy(*SCOPE, "REF_NO").agg(
+        *[F.sum(c).alias(c) for c in ("_raw", "_vat", "_net")])
     return item_sales_group_from_items(per_item, latest_upload(menu), latest_upload(pages))
 
 
@@ -134,10 +129,10 @@ def start_fact_upsert(spark: SparkSession, uploads: str, table: str, fact: str,
     checkpoint_dir(spark)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        replace_slices(spark, fact, batch, newer_only=True)
+        write_piece(batch, fact, batch_id)
 
     return _run(upload_stream(spark, uploads, table, max_files), apply, checkpoint, available_now)
 
 
 def read_fact(spark: SparkSession, fact: str, table: str) -> DataFrame:
-    return read_slices(spark, fact, STAGED_SCHEMAS[table])
+    return read_pieces(spark, fact, STAGED_SCHEMAS[table])
