@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from tillroll.llm.shared import broadcast_file, staged, tokenizer_file
@@ -32,28 +33,29 @@ CACHED_WORDS = 350_000
 
 
 class WordEncoder:
-    """Ids of whole texts, asking the tokenizer only once for each distinct word.
+    """Ids of whole texts, merging only once for each distinct word.
 
     The vocabulary lower-cases text, drops white space and never merges across the words
-    that its split pattern finds, so a text's ids are its words' ids in a row. Texts with
-    characters for which this could differ are encoded whole.
+    that its split pattern finds, so a text's ids are its words' ids in a row. New words are
+    merged together by the vocabulary's ranks, a zero byte standing for the end of a word.
+    Texts with characters for which this could differ are encoded whole by the tokenizer.
     """
 
     WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
     # Special tokens, controls, and letters whose lower case depends on or changes what is around them.
-    WHOLE = ("<|", "\x1c", "\x1d", "\x1e", "\x1f", "\x85", "İ", "Σ")
+    WHOLE = ("<|", "\x00", "\x1c", "\x1d", "\x1e", "\x1f", "\x85", "İ", "Σ")
 
     def __init__(self, vocabulary: bytes):
         self.tokenizer = Tokenizer.from_str(vocabulary.decode("utf-8"))
-        words = self.tokenizer.get_vocab()
-        self.ends_word = np.zeros(max(words.values()) + 1, dtype=bool)
-        self.ends_word[[i for w, i in words.items() if w.endswith("</w>")]] = True
+        ranks = word_ranks(self.tokenizer.get_vocab())
+        self.merges = Encoding("words", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
+        self.ends_word = np.zeros(max(ranks.values()) + 1, dtype=bool)
+        self.ends_word[[i for word, i in ranks.items() if len(word) > 1 and word.endswith(b"\0")]] = True
         self.known: dict[str, bytes] = {}
 
     def _learn_words(self, new: list[str]) -> None:
         """Encode new words in one text; every word's last id, and no other, ends a word."""
-        encoded, = self.tokenizer.encode_batch_fast([" ".join(new)], add_special_tokens=False)
-        ids = np.array(encoded.ids, dtype="<u4")
+        ids = self.merges.encode_to_numpy("\0".join([*new, ""])).astype("<u4")
         ends, joined, start = np.flatnonzero(self.ends_word[ids]) + 1, ids.tobytes(), 0
         for word, end in zip(new, (4 * ends).tolist(), strict=True):
             self.known[word] = joined[start:end]
@@ -81,6 +83,23 @@ class WordEncoder:
         return np.frombuffer(b"".join([known[x] for x in parts]), dtype="<u4")
 
 
+def word_ranks(vocabulary: dict[str, int]) -> dict[bytes, int]:
+    """Ids, which rise in the order of merges, by the bytes of each token; a zero byte ends a word.
+
+    The vocabulary writes bytes as visible characters: printable Latin-1 ones stand for
+    themselves, the others for the characters from 256 on.
+    """
+    shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b != 173]
+    hidden = [b for b in range(256) if b not in shown]
+    byte_of = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    ranks = {}
+    for token, i in vocabulary.items():
+        if not token.startswith("<|"):
+            body = token.removesuffix("</w>")
+            ranks[bytes(map(byte_of.__getitem__, body)) + b"\0" * (body != token)] = i
+    return ranks
+
+
 @lru_cache(maxsize=1)
 def word_encoder(vocabulary: bytes) -> WordEncoder:
     """The encoder that a worker keeps from task to task."""
@@ -140,35 +159,42 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
 def _pack_batches(capacity: int):
     """Pack a task's bins, a block at a time, and tell which results are done."""
 
-    def pack(items: list[dict]) -> list[dict]:
-        found = []
-        for chosen in best_fit([x["filled"] for x in items], capacity):
-            filled, members = 0, []
-            for item in (items[i] for i in chosen):
-                members += [m | {"offset": m["offset"] + filled} for m in item["members"]]
-                filled += item["filled"]
-            found.append({"filled": filled, "members": members})
-        found.sort(key=lambda x: x["filled"])
-        for i, x in enumerate(found):
-            x["done"] = i >= PASSED_ON or x["filled"] == capacity
-        return found
-
-    kind = pa.schema([("filled", pa.int64()), ("members", pa.list_(pa.struct(
-        [("doc_id", pa.int64()), ("piece", pa.int32())]
-        + [(n, pa.int64()) for n in ("start", "length", "ids_crc32", "offset")]))), ("done", pa.bool_())])
-
-    def out(rows: list[dict]):
-        for at in range(0, len(rows), 5_000):
-            yield pa.RecordBatch.from_pylist(rows[at:at + 5_000], schema=kind)
+    def pack(batches: list[pa.RecordBatch]):
+        items = pa.Table.from_batches(batches)
+        bins = best_fit(items["filled"].to_pylist(), capacity)
+        items = items.take(pa.array(np.concatenate(bins))).combine_chunks()
+        filled = items["filled"].to_numpy()
+        ends = np.cumsum([len(chosen) for chosen in bins])
+        firsts = np.concatenate(([0], ends[:-1]))
+        # What stands before each item in its bin moves the item's members on.
+        before = np.cumsum(filled) - filled
+        before -= np.repeat(before[firsts], ends - firsts)
+        lists = items["members"].combine_chunks()
+        member_ends = np.concatenate(([0], np.cumsum(lists.value_lengths().to_numpy())))
+        members = lists.flatten()
+        columns = {f.name: members.field(f.name) for f in members.type}
+        columns["offset"] = pa.array(columns["offset"].to_numpy() + np.repeat(before, np.diff(member_ends)))
+        members = pa.StructArray.from_arrays(list(columns.values()), list(columns))
+        totals = np.add.reduceat(filled, firsts)
+        done = totals == capacity
+        done[np.argsort(totals, kind="stable")[PASSED_ON:]] = True
+        packed = pa.RecordBatch.from_arrays(
+            [pa.array(totals), pa.ListArray.from_arrays(pa.array(member_ends[np.append(0, ends)], pa.int32()), members),
+             pa.array(done)], ["filled", "members", "done"])
+        for at in range(0, len(bins), 5_000):
+            yield packed.slice(at, 5_000)
 
     def run(batches):
-        items: list[dict] = []
+        block, rows = [], 0
         for batch in batches:
-            items += batch.to_pylist()
-            if len(items) >= BLOCK:
-                yield from out(pack(items))
-                items = []
-        yield from out(pack(items))
+            if batch.num_rows:
+                block.append(batch)
+                rows += batch.num_rows
+            if rows >= BLOCK:
+                yield from pack(block)
+                block, rows = [], 0
+        if block:
+            yield from pack(block)
 
     return run
 
