@@ -68,6 +68,17 @@ def test_word_encoder_gives_the_tokenizers_ids():
         assert encoder.ids(text).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids, text
 
 
+def test_merging_by_rank_gives_the_tokenizers_ids():
+    with open(WORD_BPE, "rb") as f:
+        encoder = packing.WordEncoder(f.read())
+    draw = random.Random(6)
+    words = [w.removesuffix("</w>") for w in encoder.tokenizer.get_vocab() if w.isascii() and "<|" not in w]
+    words += ["".join(draw.choices(words, k=3)) for _ in range(30_000)]
+    words += ["".join(draw.choices("abcdeinorstéñüß", k=draw.randint(1, 14))) for _ in range(30_000)]
+    text = " ".join(words)
+    assert encoder.ids(text).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("passed_on,block", [(2_000, 50_000), (3, 40)])
 def test_packed_sequences(spark, sf001, monkeypatch, passed_on, block):
     monkeypatch.setattr(packing, "PASSED_ON", passed_on)
@@ -118,6 +129,16 @@ def test_no_dropout_equals_the_library_and_dropout_decodes():
     assert changed > 500
 
 
+def test_short_and_long_units_merge_alike():
+    with open(PIECES, "rb") as f:
+        encoder = piece_dropout.DropoutEncoder(f.read(), 0.2, 3)
+    draw = random.Random(7)
+    for key in range(200):
+        unit = " " + "".join(draw.choices("aaaeinorst", k=draw.randint(0, 60)))
+        costs = piece_dropout.MergeCosts(encoder.scores, 0.2, 3, key)
+        assert piece_dropout.merge_short(list(unit), costs) == piece_dropout.merge_long(list(unit), costs)
+
+
 def test_dropout_is_seeded_and_round_trips(spark, sf001):
     docs = read_table(spark, sf001, "documents")
     encode = lambda seed: piece_dropout.encode_with_dropout(docs, PIECES, 0.2, seed)

@@ -22,6 +22,68 @@ from tillroll.sources.tables import read_table
 UNIT = re.compile(r" +[^ ]*|[^ ]+")
 SPACE = "▁"
 CACHED_UNITS = 300_000
+SHORT_UNIT = 64
+NEVER = float("inf")
+
+
+class MergeCosts(dict):
+    """Cost of merging two neighbouring pieces under one key: none without a score, or if the key skips it."""
+
+    def __init__(self, scores: dict[str, float], dropout: float, seed: int, key: int):
+        super().__init__()
+        self.scores, self.bound, self.seed, self.key = scores, dropout * 2**64, seed, key
+
+    def __missing__(self, pair: tuple[str, str]) -> float:
+        if len(self) > CACHED_UNITS:
+            self.clear()
+        score = self.scores.get(pair[0] + pair[1])
+        if score is None or self.bound and self._drawn(pair) < self.bound:
+            self[pair] = NEVER
+        else:
+            self[pair] = -score
+        return self[pair]
+
+    def _drawn(self, pair: tuple[str, str]) -> int:
+        return xxhash.xxh64_intdigest(f"{self.key}\0{pair[0]}\0{pair[1]}".encode(), self.seed)
+
+
+def merge_short(parts: list[str], costs: MergeCosts) -> list[str]:
+    """Merge with the agenda as a plain list in text order: fastest for a word, quadratic in its length."""
+    agenda = [costs[pair] for pair in zip(parts, parts[1:])]
+    while agenda and (best := min(agenda)) != NEVER:
+        at = agenda.index(best)
+        parts[at] += parts.pop(at + 1)
+        del agenda[at]
+        if at:
+            agenda[at - 1] = costs[parts[at - 1], parts[at]]
+        if at < len(agenda):
+            agenda[at] = costs[parts[at], parts[at + 1]]
+    return parts
+
+
+def merge_long(parts: list[str | None], costs: MergeCosts) -> list[str]:
+    """Merge with the agenda as a heap, for units of any length."""
+    after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
+    agenda: list[tuple[float, int, str, str]] = []
+
+    def consider(left: int) -> None:
+        right = after[left]
+        if left >= 0 and right < len(parts) and (cost := costs[parts[left], parts[right]]) != NEVER:
+            heapq.heappush(agenda, (cost, left, parts[left], parts[right]))
+
+    for i in range(len(parts) - 1):
+        consider(i)
+    while agenda:
+        _, left, one, other = heapq.heappop(agenda)
+        if parts[left] != one or (right := after[left]) >= len(parts) or parts[right] != other:
+            continue
+        parts[left], parts[right] = one + other, None
+        after[left] = after[right]
+        if after[left] < len(parts):
+            before[after[left]] = left
+        consider(left)
+        consider(before[left])
+    return [p for p in parts if p is not None]
 
 
 class DropoutEncoder:
@@ -47,50 +109,14 @@ class DropoutEncoder:
                 self.ids[text], self.scores[text] = i, pieces.get_score(i)
                 self.texts.append(text.encode())
         self.known: dict[tuple[int, str], bytes] = {}
-        self.skipped: dict[tuple[int, str, str], bool] = {}
-
-    def _skips(self, key: int, left: str, right: str) -> bool:
-        """Whether this key leaves out merges of these two pieces."""
-        if not self.dropout:
-            return False
-        merge = (key, left, right)
-        if merge not in self.skipped:
-            if len(self.skipped) > CACHED_UNITS:
-                self.skipped.clear()
-            drawn = xxhash.xxh64_intdigest(f"{key}\0{left}\0{right}".encode(), self.seed)
-            self.skipped[merge] = drawn < self.dropout * 2**64
-        return self.skipped[merge]
+        self.costs: dict[int, MergeCosts] = {}
 
     def segment(self, unit: str, key: int) -> list[str]:
         """Merge a unit's characters by score, then from the left, as far as the key allows."""
-        parts: list[str | None] = list(unit)
-        after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
-        agenda: list[tuple[float, int, str, str]] = []
-        scores = self.scores
-
-        def consider(left: int) -> None:
-            right = after[left]
-            if left >= 0 and right < len(parts):
-                score = scores.get(parts[left] + parts[right])
-                if score is not None:
-                    heapq.heappush(agenda, (-score, left, parts[left], parts[right]))
-
-        for i in range(len(parts) - 1):
-            consider(i)
-        while agenda:
-            _, left, one, other = heapq.heappop(agenda)
-            if parts[left] != one or (right := after[left]) >= len(parts) or parts[right] != other:
-                continue
-            if self._skips(key, one, other):
-                continue
-            parts[left], parts[right] = one + other, None
-            after[left] = after[right]
-            if after[left] < len(parts):
-                before[after[left]] = left
-            consider(left)
-            if before[left] >= 0:
-                consider(before[left])
-        return [p for p in parts if p is not None]
+        if key not in self.costs:
+            self.costs[key] = MergeCosts(self.scores, self.dropout, self.seed, key)
+        merge = merge_short if len(unit) <= SHORT_UNIT else merge_long
+        return merge(list(unit), self.costs[key])
 
     def _ids_of(self, unit: str, key: int) -> bytes:
         ids: list[int] = []
