@@ -139,6 +139,18 @@ def test_audit_sample_reproducible_and_sized(spark, odd):
         assert abs(k.get(key, 0) - cnt * p) <= 3 * (cnt * p * (1 - p)) ** 0.5 + 1
 
 
+@pytest.mark.parametrize("fraction,seed", [(0.01, 1), (0.01, 3), (0.3, 4), (0, 1), (1, 1)])
+def test_audit_sample_takes_the_fraction_of_every_month(spark, sf001, fraction, seed):
+    lines = read_table(spark, sf001, "bill_lines")
+    got = sk.audit_line_sample(lines, fraction, seed)
+    newest = read_latest(spark, sf001).bill_lines
+    assert got.exceptAll(newest.select(*got.columns)).isEmpty()
+    sizes = {tuple(r[:2]): r[2] for r in newest.groupBy("Branch", "period").count().collect()}
+    drawn = {tuple(r[:2]): r[2] for r in got.groupBy("Branch", "period").count().collect()}
+    for key, n in sizes.items():
+        assert abs(drawn.get(key, 0) - fraction * n) <= 0.5 + 1e-6
+
+
 def test_menu_history_table_merge_is_idempotent(spark, sf001, tmp_path):
     menu = read_table(spark, sf001, "menu_items")
     store = str(tmp_path / "menu_snapshots")

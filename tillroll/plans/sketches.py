@@ -7,18 +7,18 @@ ones carry a relative error near 1.04 / sqrt(2^lg_k). Quantiles use
 ``percentile_approx``, which returns values present in the data with a rank
 error of at most n / accuracy.
 
-The audit sample is a hash-based Bernoulli draw: a line is kept when a hash
-of its values and the seed falls below the fraction. It needs no shuffle, and
-the same seed and input give the same sample on any cluster layout.
+The audit sample takes the lines with the smallest hashes of their values and
+the seed, so the same seed and input give the same sample on any cluster layout.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.latest import cut_aggregate, latest_upload
 from tillroll.plans.quality import LINE_COLUMNS
+from tillroll.schemas import SCOPE
 from tillroll.sources.tables import read_table
 
 LG_K = 14
@@ -50,14 +50,27 @@ def approx_bill_value_quantiles(bills: DataFrame, accuracy: int = QUANTILE_ACCUR
 
 
 def audit_line_sample(lines: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """A reproducible Bernoulli sample of about ``fraction`` of the newest
-    upload's lines (the sample is drawn first, then cut)."""
+    """A reproducible sample of ``fraction`` of the newest upload's lines in every branch and month.
+
+    The lines with the smallest hashes are taken, rounded to whole lines. Those clearly below
+    the fraction are taken as they are; only the few around it are ranked, so no task
+    sorts a branch.
+    """
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must lie in [0, 1]")
     scale = 1 << 52
-    h = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in LINE_COLUMNS]), F.lit(scale))
-    drawn = lines.where(h < F.lit(int(fraction * scale)))
-    return latest_upload(drawn, reference=lines).select(*LINE_COLUMNS)
+    hashed = lines.withColumn("_h", F.pmod(F.xxhash64(F.lit(seed), *LINE_COLUMNS), F.lit(scale)) / F.lit(scale))
+    newest = latest_upload(hashed)
+    sizes = newest.groupBy(*SCOPE).agg(F.count(F.lit(1)).alias("_n"))
+    margin = 6 * F.sqrt(F.lit(fraction * (1 - fraction)) / F.col("_n")) + 6 / F.col("_n")
+    near = (newest.join(sizes, list(SCOPE)).where(F.col("_h") < fraction + margin)
+            .withColumn("_sure", F.col("_h") < fraction - margin))
+    sure = near.where("_sure").groupBy(*SCOPE).agg(F.count(F.lit(1)).alias("_taken"))
+    order = Window.partitionBy(*SCOPE).orderBy("_h", *LINE_COLUMNS)
+    ranked = (near.where("not _sure").withColumn("_rank", F.row_number().over(order))
+              .join(sure, list(SCOPE), "left")
+              .where(F.col("_rank") + F.coalesce("_taken", F.lit(0)) <= F.round(F.col("_n") * fraction)))
+    return near.where("_sure").select(*LINE_COLUMNS).unionByName(ranked.select(*LINE_COLUMNS))
 
 
 def approx_bills_per_item_job(spark, root):
