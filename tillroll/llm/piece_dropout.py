@@ -9,6 +9,7 @@ from __future__ import annotations
 import heapq
 import re
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -119,13 +120,13 @@ class DropoutEncoder:
         return merge(list(unit), self.costs[key])
 
     def _ids_of(self, unit: str, key: int) -> bytes:
-        ids: list[int] = []
-        for part in self.segment(unit, key):
-            if part in self.ids:
-                ids.append(self.ids[part])
-            else:
-                ids += [self.byte_ids[b] for b in part.encode()]
-        return np.array(ids, dtype="<i4").tobytes()
+        parts, known = self.segment(unit, key), self.ids
+        try:
+            ids = [known[part] for part in parts]
+        except KeyError:  # a character that the vocabulary lacks is written as its bytes
+            ids = [i for part in parts
+                   for i in ([known[part]] if part in known else map(self.byte_ids.__getitem__, part.encode()))]
+        return pack(f"<{len(ids)}i", *ids)
 
     def encode(self, text: str, key: int = 0) -> np.ndarray:
         """Ids of a text. Spaces only ever begin a piece, so each word with the spaces before it is a unit."""
