@@ -151,3 +151,14 @@ def test_dropout_is_seeded_and_round_trips(spark, sf001):
 
 def test_tokenizer_folder_is_a_parameter():
     assert tokenizer_file("x.json", "/a") == os.path.join("/a", "x.json")
+
+
+def test_smaller_units_do_not_change_the_segmentation():
+    with open(tokenizer_file("piece_bpe_32k.model"), "rb") as f:
+        model = f.read()
+    by_letters, by_words = (piece_dropout.DropoutEncoder(model, 0.1, 3) for _ in range(2))
+    assert by_letters.units is piece_dropout.LETTERS_OR_SIGNS
+    by_words.units = piece_dropout.SPACED_WORD
+    for text in ["Well, that's it: 3.5 km²...\n\nNext  (line)", "  a²b_1 é́x  ..\n ", "   ", "日本語abc, 12", "_a_ __b"]:
+        for key in range(4):
+            assert by_letters.encode(text, key).tolist() == by_words.encode(text, key).tolist()

@@ -20,7 +20,10 @@ from sentencepiece import SentencePieceProcessor
 from tillroll.llm.shared import broadcast_file, tokenizer_file
 from tillroll.sources.tables import read_table
 
-UNIT = re.compile(r" +[^ ]*|[^ ]+")
+# Stretches that no merge crosses: words with the spaces before them, and in most vocabularies
+# also the letters and the signs of a word (raised digits count as signs).
+SPACED_WORD = re.compile(r" +[^ ]*|[^ ]+")
+LETTERS_OR_SIGNS = re.compile(r" *[^\W\d_¹²³]+| *(?:[^\w ]|[\d_¹²³])+| +")
 SPACE = "▁"
 CACHED_UNITS = 300_000
 SHORT_UNIT = 64
@@ -109,6 +112,8 @@ class DropoutEncoder:
                 text = piece.replace(SPACE, " ")
                 self.ids[text], self.scores[text] = i, pieces.get_score(i)
                 self.texts.append(text.encode())
+        mixed = any(len(LETTERS_OR_SIGNS.findall(text)) > 1 for text in self.ids)
+        self.units = SPACED_WORD if mixed else LETTERS_OR_SIGNS
         self.known: dict[tuple[int, str], bytes] = {}
         self.costs: dict[int, MergeCosts] = {}
 
@@ -129,11 +134,11 @@ class DropoutEncoder:
         return pack(f"<{len(ids)}i", *ids)
 
     def encode(self, text: str, key: int = 0) -> np.ndarray:
-        """Ids of a text. Spaces only ever begin a piece, so each word with the spaces before it is a unit."""
+        """Ids of a text, unit by unit: no piece of the vocabulary reaches from one unit into the next."""
         if not text:
             return np.empty(0, dtype="<i4")
         found, known = [], self.known
-        for unit in UNIT.findall(" " + text):
+        for unit in self.units.findall(" " + text):
             ids = known.get((key, unit))
             if ids is None:
                 if len(known) > CACHED_UNITS:
