@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.columns import or_zero, ratio
 from tillroll.plans.reports import LATEST_TABLES_SQL
 from tillroll.schemas import SCOPE, STAGED_SCHEMAS
-from tillroll.session import checkpoint_dir
+from tillroll.session import checkpoint_dir, work_dir
 from tillroll.sinks.slices import read_slices, replace_slices, table_exists
 from tillroll.sources.tables import read_latest, read_table
 
@@ -44,13 +44,21 @@ def menu_change_history(menu: DataFrame) -> DataFrame:
 
 
 def current_menu(menu: DataFrame) -> DataFrame:
-    """One row per (Branch, REF_NO): span of periods and the latest attributes."""
+    """One row per (Branch, REF_NO): span of periods and the latest attributes.
+
+    The newest upload of the last period decides, then the greatest values, so the
+    result does not depend on the order of rows or merges. ``last_upload`` keeps its date.
+    """
     m = menu.where(F.col("REF_NO").isNotNull())
-    per = m.groupBy("Branch", "REF_NO").agg(
-        F.min("period").alias("first_period"), F.max("period").alias("last_period"),
-        F.max_by(F.struct("DESCRIPT", "PAGE_NUM", "PRICE"), "period").alias("_a"))
+    return _newest_items(m.select("*", F.col("period").alias("first_period"), F.col("period").alias("last_period"),
+                                  F.col("upload_date").alias("last_upload")))
+
+
+def _newest_items(rows: DataFrame) -> DataFrame:
+    newest = F.max(F.struct("last_period", "last_upload", "DESCRIPT", "PAGE_NUM", "PRICE"))
+    per = rows.groupBy("Branch", "REF_NO").agg(F.min("first_period").alias("first_period"), newest.alias("_a"))
     return _with_active(per.select("Branch", "REF_NO", "_a.DESCRIPT", "_a.PAGE_NUM", "_a.PRICE",
-                                   "first_period", "last_period"))
+                                   "first_period", "_a.last_period", "_a.last_upload"))
 
 
 def _with_active(items: DataFrame) -> DataFrame:
@@ -61,12 +69,7 @@ def _with_active(items: DataFrame) -> DataFrame:
 def merge_current_menu(current: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Merge one or more menu snapshots into a current-menu table."""
     incoming = current_menu(snapshot).drop("active")
-    both = current.drop("active").unionByName(incoming)
-    merged = both.groupBy("Branch", "REF_NO").agg(
-        F.min("first_period").alias("first_period"), F.max("last_period").alias("last_period"),
-        F.max_by(F.struct("DESCRIPT", "PAGE_NUM", "PRICE"), "last_period").alias("_a"))
-    return _with_active(merged.select("Branch", "REF_NO", "_a.DESCRIPT", "_a.PAGE_NUM", "_a.PRICE",
-                                      "first_period", "last_period"))
+    return _newest_items(current.drop("active").unionByName(incoming))
 
 
 def merge_current_menu_table(spark: SparkSession, path: str, snapshot: DataFrame) -> DataFrame:
@@ -134,12 +137,23 @@ def read_fact(spark: SparkSession, fact_path: str, table: str) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs over staged tables
 
-def menu_change_history_job(spark, root):
-    return menu_change_history(read_latest(spark, root).menu_items)
-
-
-def current_menu_upsert_job(spark, root):
-    return current_menu(read_latest(spark, root).menu_items)
+def menu_change_history_job(spark, root, out=None):
+    """Merge the menu snapshots into the stored ones and rewrite the history table from them."""
+    out = out or work_dir(spark, "menu_change_history")
+    store_menu_snapshot(spark, f"{out}/snapshots", read_table(spark, root, "menu_items"))
+    history = menu_change_history(read_slices(spark, f"{out}/snapshots", STAGED_SCHEMAS["menu_items"]))
+    history.write.mode("overwrite").parquet(f"{out}/history")
+    return spark.read.schema(history.schema).parquet(f"{out}/history")
+
+
+def current_menu_upsert_job(spark, root, out=None):
+    """Merge each month's menu snapshot in turn into the stored current menu."""
+    path = f"{out or work_dir(spark, 'current_menu_upsert')}/current_menu"
+    menu = read_latest(spark, root).menu_items
+    stored = current_menu(menu.limit(0))
+    for (period,) in sorted(menu.select("period").where("period is not null").distinct().collect()):
+        stored = merge_current_menu_table(spark, path, menu.where(F.col("period") == period))
+    return stored.drop("last_upload")
 
 
 def item_price_changes_job(spark, root):

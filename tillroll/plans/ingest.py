@@ -8,10 +8,10 @@ row; files that cannot be decoded in full are reported, not guessed at.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.schemas import DBF_REQUIRED
+from tillroll.session import work_dir
 from tillroll.sources import dbf
 from tillroll.sources.lookups import read_center_lookup, read_group_lookup
 from tillroll.sources.tables import read_table
@@ -27,14 +27,17 @@ def dbf_ingest(listing: DataFrame) -> dict[str, DataFrame]:
     return dbf.decode_all(listing)
 
 
-def stage_decoded(tables: dict[str, DataFrame], target: str, mode: str = "overwrite") -> dict[str, str]:
-    """Write decoded tables as Parquet, partitioned by period."""
-    out = {}
-    for name, df in tables.items():
-        path = f"{target.rstrip('/')}/{name}"
-        df.write.mode(mode).partitionBy("period").parquet(path)
-        out[name] = path
-    return out
+def store_landing(spark: SparkSession, listing: DataFrame, target: str) -> DataFrame:
+    """Decode all seven tables in one pass into ``<target>/decoded/table=<name>``.
+
+    Files that cannot be decoded in full are left out and listed in
+    ``<target>/undecodable_files``. Fields beyond the required ones are kept in
+    ``_extra``. Read a table from the result with ``dbf.table_rows``.
+    """
+    decoded = f"{target.rstrip('/')}/decoded"
+    dbf.decode_landing(listing).write.mode("overwrite").partitionBy("table").parquet(decoded)
+    dbf.undecodable_files(listing).write.mode("overwrite").parquet(f"{target.rstrip('/')}/undecodable_files")
+    return spark.read.schema(dbf.landing_schema()).parquet(decoded)
 
 
 def listing_of(spark, root: str) -> DataFrame:
@@ -42,15 +45,16 @@ def listing_of(spark, root: str) -> DataFrame:
     return read_table(spark, root, "pos_files")
 
 
-def dbf_ingest_job(spark, root: str) -> DataFrame:
-    """Item-line (SDET) records of every complete landed file."""
-    return dbf.decode_table(listing_of(spark, root), "bill_lines").select(*decoded_columns("bill_lines"))
+def dbf_ingest_job(spark, root: str, out: str | None = None) -> DataFrame:
+    """Store every landed table; returns the item-line (SDET) records."""
+    stored = store_landing(spark, listing_of(spark, root), out or work_dir(spark, "dbf_ingest"))
+    return dbf.table_rows(stored, "bill_lines").select(*decoded_columns("bill_lines"))
 
 
-def dbf_ingest_latin1_job(spark, root: str) -> DataFrame:
-    """Menu item records with text read as ISO-8859-1."""
-    d = dbf.decode_table(listing_of(spark, root), "menu_items", encoding=dbf.LATIN1)
-    return d.select(*decoded_columns("menu_items"))
+def dbf_ingest_latin1_job(spark, root: str, out: str | None = None) -> DataFrame:
+    """Store every landed table, menus and pages read as ISO-8859-1; returns the menu item records."""
+    stored = store_landing(spark, listing_of(spark, root), out or work_dir(spark, "dbf_ingest_latin1"))
+    return dbf.table_rows(stored, "menu_items").select(*decoded_columns("menu_items"))
 
 
 def landing_file_inventory_job(spark, root: str) -> DataFrame:
@@ -63,15 +67,5 @@ def lookup_ingest_job(spark, root: str) -> DataFrame:
     return read_group_lookup(spark, root)
 
 
-def decoded_counts(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows decoded per table and file, for run reports."""
-    parts = [df.groupBy("path").agg(F.count(F.lit(1)).alias("records")).withColumn("table", F.lit(t))
-             for t, df in tables.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 LOOKUP_INGEST_SQL = "SELECT PAGE_NAME, simple_group AS Simple_group FROM group_lookup"
 

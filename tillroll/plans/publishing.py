@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.plans.quality import LINE_COLUMNS, completeness_gate
+from tillroll.plans import reports as plans
 from tillroll.plans.reports import ITEM_SALES_RC_SQL, all_reports
 from tillroll.schemas import REPORT_KEYS, REPORT_SCHEMAS, STAGED_SCHEMAS
 from tillroll.session import work_dir
@@ -134,6 +135,40 @@ def reports_from_staged_tables_job(spark, root, out=None, run_date=None):
     return reports_from_staged_tables(spark, root, out, run_date or default_run_date())
 
 
+def publish_report(spark: SparkSession, name: str, report: DataFrame, out: str | None, run_date) -> DataFrame:
+    """Write one report per branch under the run date; returns the rows written, computed once."""
+    out, run_date = out or work_dir(spark, name.lower()), run_date or default_run_date()
+    path = snapshot_path(f"{out.rstrip('/')}/staged_reports/{name}", run_date)
+    report.write.mode("overwrite").parquet(path)
+    stored = spark.read.schema(report.schema).parquet(path)
+    publish_reports({name: stored}, out, run_date)
+    return stored
+
+
+def group_sales_job(spark, root, out=None, run_date=None):
+    return publish_report(spark, "GROUP_SALES", plans.group_sales_job(spark, root), out, run_date)
+
+
+def rc_sales_job(spark, root, out=None, run_date=None):
+    return publish_report(spark, "RC_SALES", plans.rc_sales_job(spark, root), out, run_date)
+
+
+def item_sales_group_job(spark, root, out=None, run_date=None):
+    return publish_report(spark, "ITEM_SALES_GROUP", plans.item_sales_group_job(spark, root), out, run_date)
+
+
+def item_sales_rc_job(spark, root, out=None, run_date=None):
+    return publish_report(spark, "ITEM_SALES_RC", plans.item_sales_rc_job(spark, root), out, run_date)
+
+
+def sumif_rc_job(spark, root, out=None, run_date=None):
+    return publish_report(spark, "SUMIF_RC", plans.sumif_rc_job(spark, root), out, run_date)
+
+
+def sumif_grp_job(spark, root, out=None, run_date=None):
+    return publish_report(spark, "SUMIF_GRP", plans.sumif_grp_job(spark, root), out, run_date)
+
+
 def isg_master(spark: SparkSession, root: str, out: str, run_date) -> DataFrame:
     """All-branch ITEM_SALES_GROUP; written as ISG_Master only when every
     expected branch reported. Returns the master's rows either way."""
@@ -177,12 +212,11 @@ def report_masters_job(spark, root, out=None, run_date=None):
 # ---------------------------------------------------------------- CSV outputs read back
 
 def report_csv_sink(spark: SparkSession, root: str, out: str, run_date) -> DataFrame:
-    """Write the summaries per branch as CSV and read ITEM_SALES_RC back with
+    """Write the six reports per branch as CSV and read ITEM_SALES_RC back with
     each row's 1-based line number in its file."""
     pos = PosTables.read(spark, root)
     reports = all_reports(pos, read_group_lookup(spark, root), read_center_lookup(spark, root))
-    summaries = {k: v for k, v in reports.items() if REPORT_KEYS[k] is not None}
-    paths = publish_reports(summaries, out, run_date)
+    paths = publish_reports(reports, out, run_date)
     return read_csv_with_line_numbers(spark, paths["ITEM_SALES_RC"], REPORT_SCHEMAS["ITEM_SALES_RC"])
 
 

@@ -12,6 +12,7 @@ none collects rows to the driver.
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -22,15 +23,20 @@ from tillroll.operators.joins import key_set, scoped_join, shared_join
 from tillroll.operators.latest import cut_aggregate, latest_upload
 from tillroll.plans.reports import LATEST_TABLES_SQL
 from tillroll.schemas import DIMENSION_KEYS, POS_TABLES, SCOPE
+from tillroll.session import work_dir
 from tillroll.sources.lookups import read_center_lookup, read_group_lookup
 from tillroll.sources.tables import PosTables, read_latest, read_table
 
+log = logging.getLogger(__name__)
+
 LINE_COLUMNS = ["Branch", "period", "upload_date", "BILL_NO", "REF_NO", "QUANTY", "PRICE_PAID",
                 "ORD_DATE", "ORD_TIME", "RAW_PRICE", "VAT_ADJ"]
 
 # Item-line rules, in reporting order.
 LINE_RULES = ["null_ref_no", "null_raw_price", "null_vat_adj", "null_ord_date",
               "date_outside_period", "unknown_item", "unknown_bill", "tax_exceeds_price"]
+# Largest share of a branch's monthly lines that may break a rule before the run is flagged.
+RULE_LIMITS = {rule: 0.05 for rule in LINE_RULES}
 
 
 # ---------------------------------------------------------------- line rules
@@ -298,14 +304,28 @@ def _lat(spark, root):
     return read_latest(spark, root)
 
 
-def validate_bill_lines_job(spark, root):
+def validate_bill_lines_job(spark, root, limits=None, fail=False, out=None):
+    """Count violations and store them with those over their limit, which flag the run or, with ``fail``, end it."""
     p = _lat(spark, root)
-    return validate_bill_lines(p.bill_lines, p.menu_items, p.bills)
-
-
-def bill_line_quarantine_job(spark, root):
+    out = out or work_dir(spark, "validate_bill_lines")
+    counts = validate_bill_lines(p.bill_lines, p.menu_items, p.bills)
+    counts.write.mode("overwrite").parquet(f"{out}/violations")
+    counts = spark.read.schema(counts.schema).parquet(f"{out}/violations")
+    breaches = enforce_rule_limits(counts, RULE_LIMITS if limits is None else limits, fail)
+    breaches.write.mode("overwrite").parquet(f"{out}/breaches")
+    flagged = spark.read.schema(breaches.schema).parquet(f"{out}/breaches").count()
+    if flagged:
+        log.warning("%d data rules over their limit, see %s/breaches", flagged, out)
+    return counts
+
+
+def bill_line_quarantine_job(spark, root, out=None):
+    """Store clean and quarantined lines apart; returns the quarantined ones."""
     p = _lat(spark, root)
-    return quarantined_lines(p.bill_lines, p.menu_items, p.bills)
+    out = out or work_dir(spark, "bill_line_quarantine")
+    write_quarantine_split(p.bill_lines, p.menu_items, p.bills, out)
+    schema = quarantined_lines(p.bill_lines, p.menu_items, p.bills).schema.add("status", "string")
+    return spark.read.schema(schema).parquet(out).where("status = 'quarantined'").drop("status")
 
 
 def bill_reconciliation_job(spark, root):
@@ -362,8 +382,13 @@ def completeness_gate_job(spark, root):
     return completeness_gate(read_table(spark, root, "branch_roster"), PosTables.read(spark, root))
 
 
-def latest_upload_per_period_job(spark, root):
-    return latest_upload(read_table(spark, root, "bill_lines")).select(*LINE_COLUMNS)
+def latest_upload_per_period_job(spark, root, out=None):
+    """Store all seven tables cut to their newest uploads; returns the item lines."""
+    out = out or work_dir(spark, "latest_upload_per_period")
+    tables = dict(_lat(spark, root).items())
+    for name, table in tables.items():
+        table.write.mode("overwrite").parquet(f"{out}/{name}.parquet")
+    return spark.read.schema(tables["bill_lines"].schema).parquet(f"{out}/bill_lines.parquet").select(*LINE_COLUMNS)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
