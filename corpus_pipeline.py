@@ -15,8 +15,13 @@ from tillroll.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without any text in a language: null, or not one letter."""
+    """Drop documents without any text in a language: null, or not one letter.
+
+    Where no labelled document is there to learn a language from, texts with a letter stay all the same.
+    """
     model = language_id.fit_language_model(docs.where(~language_id.held_out()))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     rejected = language_id.identify_languages(docs, model).where(F.col("lang_pred") == language_id.UNKNOWN)
     return _without(docs, rejected)
 

@@ -12,3 +12,22 @@ def test_pipeline_keeps_one_of_each(spark, odd):
     assert len(set(texts)) == len(texts)
     assert all(any(c.isalpha() for c in t) for t in texts)
     assert len(kept) > 0.8 * len({(t or "").lower() for t in docs.values()})
+
+
+# Documents made up for these tests.
+STORY = "the old harbour was quiet when the boats came home with {} and everybody in town went down to see them"
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
+
+
+def kept_texts(spark, folder, rows):
+    spark.createDataFrame([(i, t, lang, "a", len(t or "")) for i, t, lang in rows], SCHEMA) \
+        .write.parquet(str(folder / "documents.parquet"))
+    docs = read_table(spark, str(folder), "documents")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = corpus_pipeline.staged(stage(spark, docs, str(folder)), name)
+    return sorted((r.doc_id or 0, r.text) for r in docs.collect())
+
+
+def test_texts_stay_without_language_labels(spark, tmp_path):
+    rows = [(1, "Ein kurzer Satz.", None), (2, "Quite another sentence here", None), (3, None, None), (4, "12 !", None)]
+    assert kept_texts(spark, tmp_path, rows) == [(1, "Ein kurzer Satz."), (2, "Quite another sentence here")]
