@@ -2,7 +2,8 @@
 
 ``run(spark, root)`` applies the stages to the ``documents`` table. Each stage takes the
 documents that the one before it kept, written as Parquet in between, so a lost executor
-costs at most one stage.
+costs at most one stage. The first stage numbers the rows (``row_key``), and all stages drop rows
+by that number: ids may be null, repeated, or shared by different texts.
 """
 
 from __future__ import annotations
@@ -19,21 +20,22 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
     Where no labelled document is there to learn a language from, texts with a letter stay all the same.
     """
+    docs = staged(docs.withColumn("row_key", F.monotonically_increasing_id()), "numbered")
     model = language_id.fit_language_model(docs.where(~language_id.held_out()))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    rejected = language_id.identify_languages(docs, model).where(F.col("lang_pred") == language_id.UNKNOWN)
-    return _without(docs, rejected)
+    found = language_id.identify_languages(docs, model, id_col="row_key")
+    return _without(docs, found.where(F.col("lang_pred") == language_id.UNKNOWN).select(F.col("doc_id").alias("row_key")))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    return _without(docs, exact_dedup.exact_duplicates(docs).where("not kept"))
+    return _without(docs, exact_dedup.exact_duplicates(docs, row_col="row_key").where("not kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group that SimHash links connect."""
-    return _without(docs, simhash.simhash_groups(docs).where("doc_id != component_id"))
+    return _without(docs, simhash.simhash_groups(docs, row_col="row_key").where("not kept"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -42,7 +44,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(dropped.select("row_key"), "row_key", "left_anti").select(*docs.columns)
 
 
 STAGES = [

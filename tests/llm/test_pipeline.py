@@ -31,3 +31,14 @@ def kept_texts(spark, folder, rows):
 def test_texts_stay_without_language_labels(spark, tmp_path):
     rows = [(1, "Ein kurzer Satz.", None), (2, "Quite another sentence here", None), (3, None, None), (4, "12 !", None)]
     assert kept_texts(spark, tmp_path, rows) == [(1, "Ein kurzer Satz."), (2, "Quite another sentence here")]
+
+
+def test_one_row_stays_of_repeated_missing_and_shared_ids(spark, tmp_path):
+    loaded_twice, no_id, clean = "This row was loaded twice.", "Nobody gave this row an id.", "A clean text under a shared id."
+    copy, near = "The same words under two ids.", [STORY.format(x) for x in ("herring", "herring\n")]
+    rows = [(1, loaded_twice, "en")] * 2 + [(None, no_id, "en")] * 3 + [(2, clean, "en"), (2, "123", "en")]
+    rows += [(3, copy, "en"), (4, copy, "en"), (3, "Something else that also has number three.", "en")]
+    rows += [(None, near[0], "en"), (7, near[1], "en"), (7, near[1], "en")]
+    assert kept_texts(spark, tmp_path, rows) == sorted([
+        (1, loaded_twice), (0, no_id), (2, clean), (4, copy), (3, "Something else that also has number three."),
+        (7, near[1])])

@@ -22,7 +22,7 @@ def _shared_keys(rows: DataFrame, keys: list[str], name: str) -> DataFrame | Non
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                     prefix_chars: int = 64, digest_all: bool = False) -> DataFrame:
+                     prefix_chars: int = 64, digest_all: bool = False, row_col: str | None = None) -> DataFrame:
     """Group rows of equal text (A-Z in either case) and mark the one that stays.
 
     Returns one row per input row: ``doc_id``, ``keep_id`` (largest id of the group),
@@ -38,8 +38,13 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     Null text counts as empty. Rows that repeat an id are one document: each is kept if
     the id is. A null id is smaller than any other; where a whole group has null ids,
     ``keep_id`` is null and all its rows are kept. Other columns are ignored.
+
+    ``row_col`` names a column with a unique number for every row. It is returned as
+    ``row_key``, and exactly one row of each group is kept: of those with the largest id,
+    the one with the largest number.
     """
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("body"))
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(row_col or id_col).alias("row_key"),
+                       F.coalesce(F.col(text_col), F.lit("")).alias("body"))
     rows = rows.withColumn("n_bytes", F.octet_length("body"))
     survives = F.lit(True)
     lengths = _shared_keys(rows, ["n_bytes"], "shared-lengths")
@@ -52,15 +57,18 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     if prefixes is not None:
         rows = rows.join(F.broadcast(prefixes.withColumn("prefix_shared", F.lit(True))), ["n_bytes", "prefix"], "left")
         survives = F.col("prefix_shared").isNotNull()
+    own = ["row_key"] if row_col else []
+    keep = F.max(F.struct("doc_id", "row_key")) if row_col else F.struct(F.max("doc_id").alias("doc_id"))
     digest = F.sha2(lower_ascii(F.col("body")), 256)
-    hashed = staged(rows.select("doc_id", survives.alias("survives"),
+    hashed = staged(rows.select("doc_id", *own, survives.alias("survives"),
                                 (digest if digest_all else F.when(survives, digest)).alias("text_sha256")), "hashed")
     groups = staged(hashed.where("survives").groupBy("text_sha256")
-                    .agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")), "groups")
+                    .agg(keep.alias("keep"), F.count(F.lit(1)).alias("group_size")), "groups")
     grouped = join_groups(hashed.where("survives"), groups, ["text_sha256"], "group_size")
-    unique = hashed.where("not survives").withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long")})
+    unique = hashed.where("not survives").withColumns({"keep": F.struct("doc_id", *own), "group_size": F.lit(1).cast("long")})
     return grouped.unionByName(unique).select(
-        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
+        "doc_id", *own, F.col("keep.doc_id").alias("keep_id"), "group_size",
+        F.struct("doc_id", *own).eqNullSafe(F.col("keep")).alias("kept"), "text_sha256")
 
 
 def exact_duplicates_job(spark: SparkSession, root: str) -> DataFrame:

@@ -47,17 +47,22 @@ def fingerprint(text: str | None, shingle_words: int = 3, seed: int = 42) -> int
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 shingle_words: int = 3, seed: int = 42) -> DataFrame:
-    """``doc_id`` and ``fp`` (the 64 bits as a signed long) of every row; null text counts as empty."""
+                 shingle_words: int = 3, seed: int = 42, row_col: str | None = None) -> DataFrame:
+    """``doc_id``, ``row_key`` and ``fp`` (the 64 bits as a signed long) of every row; null text counts as empty.
+
+    ``row_key`` is the column ``row_col``, or else the id again.
+    """
 
     def run(batches):
         for batch in batches:
-            found = [fingerprint(t.as_py(), shingle_words, seed) for t in batch.column(1)]
+            found = [fingerprint(t.as_py(), shingle_words, seed) for t in batch.column(2)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.array(found, dtype=np.uint64).view(np.int64))], ["doc_id", "fp"])
+                [batch.column(0), batch.column(1), pa.array(np.array(found, dtype=np.uint64).view(np.int64))],
+                ["doc_id", "row_key", "fp"])
 
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("body")) \
-        .mapInArrow(run, "doc_id long, fp long")
+    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(row_col or id_col).cast("long").alias("row_key"),
+                       F.col(text_col).cast("string").alias("body")) \
+        .mapInArrow(run, "doc_id long, row_key long, fp long")
 
 
 def chain_holds(differing: np.ndarray, segment: np.ndarray) -> np.ndarray:
@@ -153,7 +158,7 @@ def near_links(classes: DataFrame) -> DataFrame:
 
 
 def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   shingle_words: int = 3, seed: int = 42) -> DataFrame:
+                   shingle_words: int = 3, seed: int = 42, row_col: str | None = None) -> DataFrame:
     """Fingerprint every document and group those that links of at most 3 differing bits connect.
 
     Returns one row per input row: ``doc_id``, ``fingerprint`` (16 hex digits) and
@@ -162,14 +167,28 @@ def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     blank texts have fingerprint zero and link like any other. Rows that repeat an id stay
     and share its component if their texts do; a row with null id belongs to the component
     of its class, null if no row of the class has an id. Other columns are ignored.
+
+    ``row_col`` names a column with a unique number for every row. Then rows are grouped by
+    their texts alone, whatever ids they share or lack, and ``row_key`` and ``kept`` are
+    returned too: exactly one row of each group is kept, of those with the smallest id the
+    one with the smallest number.
     """
-    rows = staged(fingerprints(docs, id_col, text_col, shingle_words, seed), "fingerprints")
-    classes = staged(rows.groupBy("fp").agg(F.min("doc_id").alias("node"), F.count(F.lit(1)).alias("n")), "classes")
+    rows = staged(fingerprints(docs, id_col, text_col, shingle_words, seed, row_col), "fingerprints")
+    first = [F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")).alias("first")] if row_col else []
+    classes = staged(rows.groupBy("fp").agg(F.min("row_key").alias("node"), F.count(F.lit(1)).alias("n"), *first), "classes")
     roots = connected_components(near_links(classes.where("node is not null")))
     classes = staged(classes.join(roots, "node", "left").select(
-        "fp", "n", F.coalesce("root", "node").alias("component_id")), "components")
+        "fp", "n", F.coalesce("root", "node").alias("component_id"), *(["first"] if row_col else [])), "components")
+    fingerprint_hex = F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint")
+    if not row_col:
+        return join_groups(rows, classes, ["fp"], "n").select("doc_id", fingerprint_hex, "component_id")
+    firsts = staged(classes.groupBy("component_id").agg(F.min("first").alias("first"), F.count(F.lit(1)).alias("classes")),
+                    "component-firsts")
+    classes = staged(join_groups(classes.drop("first"), firsts, ["component_id"], "classes")
+                     .select("fp", "n", "first"), "class-firsts")
     return join_groups(rows, classes, ["fp"], "n").select(
-        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+        "doc_id", "row_key", fingerprint_hex, F.col("first.doc_id").alias("component_id"),
+        (F.col("row_key") == F.col("first.row_key")).alias("kept"))
 
 
 def simhash_groups_job(spark: SparkSession, root: str) -> DataFrame:
