@@ -66,6 +66,16 @@ def test_article_text(spark):
     assert row.n_chars == len(row.text)
 
 
+def test_wrappers_named_like_surroundings_keep_the_article():
+    """Wrappers made up after common page builders."""
+    story = "<p>" + "A long story. " * 20 + "</p>"
+    page = "<body><div class='{}'>{}<div class='sidebar'><p>Other stories</p></div></div><p>The end</p></body>"
+    for name in ("content has-sidebar", "post comments-open", "elementor-widget-container"):
+        for inner in (story, f"<article>{story}</article>", "<article><p>Short.</p></article>"):
+            found = html_text.text_at(*html_text.blocks_of(page.format(name, inner)), None)
+            assert ("A long story." in found or "Short." in found) and "Other" not in found, (name, inner)
+
+
 def test_host_consensus_corrects_a_page(spark):
     """On one page a list of links outweighs the story; the host's other pages know better. Made up."""
     page = "<body><div class='story'><p>{}</p></div><div class='links{}'><p>{}</p></div></body>"

@@ -40,6 +40,8 @@ AROUND_WORDS = {"ad", "ads", "adv", "advert", "adverts", "advertisement", "adver
                 "replies", "related", "recommended", "share", "sharing", "social", "widget", "toolbar", "pagination",
                 "pager", "skip"}
 ARTICLE_WORDS = {"article", "content", "post", "entry", "story", "text", "body", "main"}
+# An element with such a word stays if it holds more than this share of the page's text.
+MOST = 0.5
 # A container is left for one inside it only if that one holds this share of its text.
 HOLDS = 0.8
 
@@ -49,31 +51,52 @@ def _attributes(source: str) -> dict[str, str]:
 
 
 def _surrounds(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
-    """Whether an element is a menu, notice, advert, comment section or the like."""
+    """Whether an element is hidden, or by its tag or role a menu, form, advert or the like."""
     if tag in AROUND or tag == "header" and not in_article:
         return True
     if not attributes:
         return False
     if "hidden" in attributes or attributes.get("aria-hidden") == "true" or attributes.get("role", "").lower() in AROUND_ROLES:
         return True
-    if "display:none" in attributes.get("style", "").replace(" ", "").lower():
-        return True
-    if tag in ("article", "main", "body", "html"):
+    return "display:none" in attributes.get("style", "").replace(" ", "").lower()
+
+
+def _sounds_around(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
+    """Whether a class or id names a menu, notice, comment section or the like; wrappers of articles have such names too."""
+    if not attributes or tag in ("article", "main", "body", "html"):
         return False
     words = set(TOKEN.findall(f"{attributes.get('class', '')} {attributes.get('id', '')}".lower()))
     return bool(words & AROUND_WORDS) or "header" in words and not in_article and not words & ARTICLE_WORDS
 
 
+def _without_surroundings(blocks: list[tuple[str, int]], containers: list[tuple[int, str]],
+                          doubtful: set[int]) -> list[tuple[str, int]]:
+    """Leave out doubtful containers that hold neither an article or main element nor most of the text."""
+    held, article = [0] * len(containers), [False] * len(containers)
+    for text, at in blocks:
+        held[at] += len(text)
+    for i in range(len(containers) - 1, 0, -1):
+        parent, path = containers[i]
+        held[parent] += held[i]
+        article[parent] |= article[i] or path.rpartition("/")[2].partition(".")[0] in ("article", "main")
+    out = [False] * len(containers)
+    for i in range(1, len(containers)):
+        out[i] = out[containers[i][0]] or i in doubtful and not article[i] and held[i] <= MOST * held[0]
+    return [block for block in blocks if not out[block[1]]]
+
+
 def blocks_of(page: str) -> tuple[list[tuple[str, int]], list[tuple[int, str]]]:
     """Text blocks of a page in order, each with its innermost container; and the containers.
 
     A container has its parent's number and its path: tags with their classes, digits left
     out, from the outermost element on. Blocks inside menus, notices, scripts and the like
-    are left out. White space in a block is one space, and character references are decoded.
+    are left out; one that only its class or id tells stays if it holds an article or main
+    element or most of the page's text. White space in a block is one space, and character references are decoded.
     """
     containers: list[tuple[int, str]] = [(-1, "")]
     blocks: list[tuple[str, int]] = []
     open_tags: list[tuple[str, int, bool]] = []  # tag, container, left out
+    doubtful: set[int] = set()
     parts: list[str] = []
     now, skipping, in_article, at = 0, False, 0, 0
 
@@ -106,14 +129,15 @@ def blocks_of(page: str) -> tuple[list[tuple[str, int]], list[tuple[int, str]]]:
         if tag == "br":
             parts.append(" ")
         attributes = _attributes(found[3]) if found[3] and not skipping else {}
-        around = not skipping and _surrounds(tag, attributes, in_article > 0)
+        named = not skipping and _sounds_around(tag, attributes, in_article > 0)
+        around = not skipping and (_surrounds(tag, attributes, in_article > 0) or named and tag in INLINE)
         if tag not in INLINE and tag != "br" and not skipping:
             end_block()
         if tag in RAW:
             close = re.compile(rf"</{tag}\s*>", re.I).search(page, at)
             at = close.end() if close else len(page)
         elif tag not in VOID and not found[3].rstrip().endswith("/") and (
-                around or tag in CONTAINERS or any(t[0] == tag for t in open_tags[-1:]) and skipping):
+                around or named or tag in CONTAINERS or any(t[0] == tag for t in open_tags[-1:])):
             open_tags.append((tag, now, skipping))
             in_article += tag in ("article", "main")
             if around:
@@ -122,8 +146,10 @@ def blocks_of(page: str) -> tuple[list[tuple[str, int]], list[tuple[int, str]]]:
                 classes = sorted(re.sub(r"\d+", "", attributes.get("class", "")).lower().split())
                 containers.append((now, "/".join(filter(None, [containers[now][1], ".".join([tag, *classes])]))))
                 now = len(containers) - 1
+                if named:
+                    doubtful.add(now)
     end_block()
-    return blocks, containers
+    return _without_surroundings(blocks, containers, doubtful) if doubtful else blocks, containers
 
 
 def best_path(blocks: list[tuple[str, int]], containers: list[tuple[int, str]]) -> tuple[str, int]:
