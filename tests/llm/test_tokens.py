@@ -79,9 +79,8 @@ def test_merging_by_rank_gives_the_tokenizers_ids():
     assert encoder.ids(text).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
-@pytest.mark.parametrize("passed_on,block", [(2_000, 50_000), (3, 40)])
-def test_packed_sequences(spark, sf001, monkeypatch, passed_on, block):
-    monkeypatch.setattr(packing, "PASSED_ON", passed_on)
+@pytest.mark.parametrize("block", [50_000, 40])
+def test_packed_sequences(spark, sf001, monkeypatch, block):
     monkeypatch.setattr(packing, "BLOCK", block)
     docs = read_table(spark, sf001, "documents")
     rows = packing.pack_documents(docs, WORD_BPE, capacity=512).collect()
@@ -104,7 +103,16 @@ def test_packed_sequences(spark, sf001, monkeypatch, passed_on, block):
             end += length
         assert end <= 512
     fewest = -(-sum(r.length for r in rows) // 512)
-    assert len(sequences) <= fewest * (1.02 if passed_on > 3 else 1.2) + 1
+    assert len(sequences) <= fewest * (1.02 if block > 40 else 1.05) + 1
+
+
+def test_short_pieces_fill_sequences_of_other_partitions(spark, monkeypatch):
+    """One partition holds only pieces of 61 % of a sequence, the other only short ones."""
+    monkeypatch.setattr(packing, "BLOCK", 500)
+    pieces = spark.range(0, 4_000, 1, 2).selectExpr(
+        "id as doc_id", "0 as piece", "0L as start", "if(id < 2000, 61L, 39L) as length", "id as ids_crc32")
+    rows = packing.pack_pieces(pieces, 100).collect()
+    assert len(rows) == 4_000 and len({r.sequence_id for r in rows}) < 2_000 * 1.05
 
 
 def test_best_fit_fills_exact_gaps():

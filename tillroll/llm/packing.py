@@ -1,8 +1,9 @@
 """Best-fit packing of tokenised documents into training sequences, by hierarchical residual packing.
 
-Every partition packs its own pieces best-fit and emits the bins that are nearly full.
-What is left is merged, several partitions into one, and packed again with the underfull
-bins as items, until one partition holds the rest.
+Pieces are dealt out evenly, so that every partition sees the corpus's mix of lengths. Each
+packs its own best-fit and emits the bins that are nearly full. What is left is dealt out
+again and packed with the underfull bins as items, until one partition holds the rest or
+hardly any bins fit together.
 """
 
 from __future__ import annotations
@@ -25,10 +26,11 @@ from tillroll.sources.tables import read_table
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 BIN = ("filled long, members array<struct<doc_id:long, piece:int, start:long, length:long, ids_crc32:long,"
        " offset:long>>")
-# Pieces packed at once by a task, and underfull bins it passes on; see pack_pieces.
+# Pieces or bins packed at once by a task.
 BLOCK = 20_000
-PASSED_ON = 2_000
-FAN_IN = 16
+# Share of a sequence from which a bin counts as full, and share of the bins from which a round has settled.
+FULL = 0.99
+SETTLED = 0.95
 CACHED_WORDS = 350_000
 
 
@@ -176,8 +178,7 @@ def _pack_batches(capacity: int):
         columns["offset"] = pa.array(columns["offset"].to_numpy() + np.repeat(before, np.diff(member_ends)))
         members = pa.StructArray.from_arrays(list(columns.values()), list(columns))
         totals = np.add.reduceat(filled, firsts)
-        done = totals == capacity
-        done[np.argsort(totals, kind="stable")[PASSED_ON:]] = True
+        done = totals >= FULL * capacity
         packed = pa.RecordBatch.from_arrays(
             [pa.array(totals), pa.ListArray.from_arrays(pa.array(member_ends[np.append(0, ends)], pa.int32()), members),
              pa.array(done)], ["filled", "members", "done"])
@@ -202,21 +203,23 @@ def _pack_batches(capacity: int):
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Pack pieces (``doc_id, piece, start, length, ids_crc32``) into sequences of at most ``capacity``.
 
-    Adds ``sequence_id`` and ``offset``. Each task passes its underfull bins to the next
-    round, the ``PASSED_ON`` emptiest ones at most; fuller bins beyond that become sequences
-    as they are. So every round has about a sixteenth of the bins before it, no task grows
-    with the data, and no piece is lost.
+    Adds ``sequence_id`` and ``offset``. Bins that are not full go on to the next round,
+    however many they are. A round in which hardly any of them fitted together is the last,
+    and its bins become sequences as they are. No task grows with the data, and no piece is lost.
     """
-    run, finished, parts = _pack_batches(capacity), [], 0
-    bins = pieces.select(F.col("length").alias("filled"), F.array(F.struct(
+    run, finished = _pack_batches(capacity), []
+    bins = staged(pieces, "pieces").select(F.col("length").alias("filled"), F.array(F.struct(
         *pieces.columns, F.lit(0).cast("long").alias("offset"))).alias("members"))
-    while parts != 1:
-        packed = staged(bins.mapInArrow(run, f"{BIN}, done boolean"), "packed-bins")
-        finished.append(packed.where("done"))
+    left = bins.count()
+    while True:
+        parts = max(1, -(-left // BLOCK))
+        packed = staged(bins.repartition(parts).mapInArrow(run, f"{BIN}, done boolean"), "packed-bins")
         bins = packed.where("not done").select("filled", "members")
-        parts = max(1, -(-bins.count() // (PASSED_ON * FAN_IN)))
-        bins = bins.repartition(parts)
-    finished.append(staged(bins.mapInArrow(run, f"{BIN}, done boolean"), "packed-bins"))
+        before, left = left, bins.count()
+        if parts == 1 or left > SETTLED * before:
+            finished.append(packed)
+            break
+        finished.append(packed.where("done"))
     return (reduce(DataFrame.unionByName, finished)
             .withColumn("sequence_id", F.monotonically_increasing_id())
             .select("sequence_id", F.explode("members").alias("m"))
