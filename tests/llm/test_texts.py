@@ -115,3 +115,18 @@ def test_licenses_are_found_whole_or_worn(spark):
                      6: ["Apache-2.0", "MIT"], 7: []}
     assert texts[0][found[0][0].start:found[0][0].end] == "Released under the MIT License"
     assert found[1][0].coverage == 1.0 and 0.8 <= found[3][0].coverage < 1.0
+
+
+def test_sister_licenses_are_told_apart(spark):
+    """Texts made up around public license notices, and whole public licenses."""
+    whole, texts = license_scan.long_texts(), license_scan.TEXTS
+    cases = [("Released under the BSD License", []),
+             ("This work is licensed under the GNU General Public License, version 2.", ["GPL-2.0"]),
+             ("This work is licensed under the GNU Lesser General Public License, version 3.", ["LGPL-3.0"]),
+             ("Licensed under CC BY-SA 4.0", ["CC-BY-SA-4.0"]),
+             ("Licensed under CC BY-NC 4.0. " + "Words between. " * 30 + "Licensed under CC BY 4.0.", ["CC-BY-4.0", "CC-BY-NC-4.0"]),
+             (texts["BSD-2-Clause"], ["BSD-2-Clause"]), (texts["BSD-3-Clause"], ["BSD-3-Clause"])]
+    cases += [("Some words before. " * 50 + text + " and after" * 50, [name]) for name, text in whole.items()]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    found = {r.doc_id: [x.license for x in r.licenses] for r in license_scan.scan_licenses(docs).collect()}
+    assert found == {i: names for i, (_, names) in enumerate(cases)}
