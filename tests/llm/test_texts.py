@@ -130,3 +130,11 @@ def test_sister_licenses_are_told_apart(spark):
     docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
     found = {r.doc_id: [x.license for x in r.licenses] for r in license_scan.scan_licenses(docs).collect()}
     assert found == {i: names for i, (_, names) in enumerate(cases)}
+
+
+def test_a_license_after_its_sister_is_found():
+    """The two-clause text also lies inside the three-clause one, where it does not count."""
+    three, two = license_scan.TEXTS["BSD-3-Clause"], license_scan.TEXTS["BSD-2-Clause"]
+    text = three + " Other files: " * 100 + two
+    found = {x["license"]: x["start"] for x in license_scan.LicenseScanner(license_scan.TEMPLATES, 0.8).scan(text)}
+    assert found == {"BSD-3-Clause": 0, "BSD-2-Clause": text.rindex("Redistribution and use")}

@@ -242,11 +242,10 @@ class LicenseScanner:
         """Each license found: its name, best coverage, and the first and last character of that match."""
         lowered = (text or "").lower()
         best: dict[str, Match] = {}
-        for own in self.matches(WORD.findall(lowered)):
+        for own in outermost(self.matches(WORD.findall(lowered))):
             rank = lambda m: (m.share, m.aligned, -m.first, -m.last)
             if own.name not in best or rank(own) > rank(best[own.name]):
                 best[own.name] = own
-        best = {own.name: own for own in outermost(set(best.values()))}
         if not best:
             return []
         places = [m.span() for m in WORD.finditer(lowered)]
