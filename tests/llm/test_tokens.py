@@ -170,3 +170,25 @@ def test_smaller_units_do_not_change_the_segmentation():
     for text in ["Well, that's it: 3.5 km²...\n\nNext  (line)", "  a²b_1 é́x  ..\n ", "   ", "日本語abc, 12", "_a_ __b"]:
         for key in range(4):
             assert by_letters.encode(text, key).tolist() == by_words.encode(text, key).tolist()
+
+
+def test_segmentations_grow_with_the_documents(spark):
+    """One word in 2,000 documents; a merge is skipped in about its share of them."""
+    docs = spark.range(2_000).selectExpr("id as doc_id", "'internationalisation' as text")
+    found = piece_dropout.encode_with_dropout(docs, PIECES, 0.2)
+    assert found.where("not lossless").isEmpty() and found.select("ids").distinct().count() > 20
+    single = piece_dropout.encode_with_dropout(docs.selectExpr("doc_id", "'a' as text"), PIECES, 0.2)
+    assert abs(single.where("n_pieces = 1").count() / 2_000 - 0.8) < 0.03
+
+
+def test_known_ways_equal_merging_afresh():
+    with open(PIECES, "rb") as f:
+        model = f.read()
+    encoder = piece_dropout.DropoutEncoder(model, 0.3, 5)
+    for key in range(0, 2**63, 2**63 // 300):
+        text = " ".join(scraps(key % 7, 5)) + " strengthening"
+        encoder.encode(text, key)
+        ids = encoder.encode(text, key).tolist()
+        encoder.ways, kept = {}, encoder.ways
+        assert encoder.encode(text, key).tolist() == ids
+        encoder.ways = kept

@@ -2,6 +2,8 @@
 
 Merges run by an agenda, best score first. A keyed hash of the merge decides whether it is
 skipped, so each key gives another segmentation of the same text, the same one every time.
+Every document has a key of its own. What a word becomes depends only on which of its merges
+are skipped, so words are kept as trees of these decisions, which all documents share.
 """
 
 from __future__ import annotations
@@ -26,29 +28,41 @@ SPACED_WORD = re.compile(r" +[^ ]*|[^ ]+")
 LETTERS_OR_SIGNS = re.compile(r" *[^\W\d_¹²³]+| *(?:[^\w ]|[\d_¹²³])+| +")
 SPACE = "▁"
 CACHED_UNITS = 300_000
+CACHED_WAYS = 400_000
+MASK = 2**64 - 1
+SPREAD = 0x9E3779B97F4A7C15
 SHORT_UNIT = 64
 NEVER = float("inf")
 
 
 class MergeCosts(dict):
-    """Cost of merging two neighbouring pieces under one key: none without a score, or if the key skips it."""
+    """Cost of merging two neighbouring pieces, none without a score; and whether a key skips the merge."""
 
     def __init__(self, scores: dict[str, float], dropout: float, seed: int, key: int):
         super().__init__()
-        self.scores, self.bound, self.seed, self.key = scores, dropout * 2**64, seed, key
+        self.scores, self.bound, self.seed, self.key = scores, int(dropout * 2**64), seed, key
+        self.drawn: dict[tuple[str, str], int] = {}
+        self.decisions: list[tuple[int, bool]] = []
 
     def __missing__(self, pair: tuple[str, str]) -> float:
         if len(self) > CACHED_UNITS:
             self.clear()
         score = self.scores.get(pair[0] + pair[1])
-        if score is None or self.bound and self._drawn(pair) < self.bound:
-            self[pair] = NEVER
-        else:
-            self[pair] = -score
+        self[pair] = NEVER if score is None else -score
         return self[pair]
 
-    def _drawn(self, pair: tuple[str, str]) -> int:
-        return xxhash.xxh64_intdigest(f"{self.key}\0{pair[0]}\0{pair[1]}".encode(), self.seed)
+    def skips(self, pair: tuple[str, str]) -> bool:
+        """Decide on a merge that is next, and note the decision."""
+        if not self.bound:
+            return False
+        drawn = self.drawn.get(pair)
+        if drawn is None:
+            if len(self.drawn) > CACHED_UNITS:
+                self.drawn.clear()
+            drawn = self.drawn[pair] = xxhash.xxh64_intdigest(f"{pair[0]}\0{pair[1]}".encode(), self.seed)
+        skipped = ((drawn ^ self.key) * SPREAD & MASK) < self.bound
+        self.decisions.append((drawn, skipped))
+        return skipped
 
 
 def merge_short(parts: list[str], costs: MergeCosts) -> list[str]:
@@ -56,6 +70,9 @@ def merge_short(parts: list[str], costs: MergeCosts) -> list[str]:
     agenda = [costs[pair] for pair in zip(parts, parts[1:])]
     while agenda and (best := min(agenda)) != NEVER:
         at = agenda.index(best)
+        if costs.skips((parts[at], parts[at + 1])):
+            agenda[at] = NEVER
+            continue
         parts[at] += parts.pop(at + 1)
         del agenda[at]
         if at:
@@ -81,6 +98,8 @@ def merge_long(parts: list[str | None], costs: MergeCosts) -> list[str]:
         _, left, one, other = heapq.heappop(agenda)
         if parts[left] != one or (right := after[left]) >= len(parts) or parts[right] != other:
             continue
+        if costs.skips((one, other)):
+            continue
         parts[left], parts[right] = one + other, None
         after[left] = after[right]
         if after[left] < len(parts):
@@ -95,7 +114,6 @@ class DropoutEncoder:
 
     def __init__(self, model: bytes, dropout: float, seed: int):
         pieces = SentencePieceProcessor(model_proto=model)
-        self.dropout, self.seed = dropout, seed
         self.scores: dict[str, float] = {}
         self.ids: dict[str, int] = {}
         self.texts: list[bytes] = []
@@ -114,18 +132,44 @@ class DropoutEncoder:
                 self.texts.append(text.encode())
         mixed = any(len(LETTERS_OR_SIGNS.findall(text)) > 1 for text in self.ids)
         self.units = SPACED_WORD if mixed else LETTERS_OR_SIGNS
-        self.known: dict[tuple[int, str], bytes] = {}
-        self.costs: dict[int, MergeCosts] = {}
+        self.costs = MergeCosts(self.scores, dropout, seed, 0)
+        # A way is a unit's ids, or a merge's number and the ways on if it is done and if it is skipped.
+        self.ways: dict[str, list | bytes | None] = {}
+        self.learned = 0
 
-    def segment(self, unit: str, key: int) -> list[str]:
+    def segment(self, unit: str) -> list[str]:
         """Merge a unit's characters by score, then from the left, as far as the key allows."""
-        if key not in self.costs:
-            self.costs[key] = MergeCosts(self.scores, self.dropout, self.seed, key)
+        self.costs.decisions.clear()
         merge = merge_short if len(unit) <= SHORT_UNIT else merge_long
-        return merge(list(unit), self.costs[key])
-
-    def _ids_of(self, unit: str, key: int) -> bytes:
-        parts, known = self.segment(unit, key), self.ids
+        return merge(list(unit), self.costs)
+
+    def _ids_of(self, unit: str) -> bytes:
+        """Ids of a unit under the present key, by a way that is known or else learned."""
+        way, key, bound = self.ways.get(unit), self.costs.key, self.costs.bound
+        while type(way) is list:
+            way = way[1 + (((way[0] ^ key) * SPREAD & MASK) < bound)]
+        if way is None:
+            way = self._merged(unit)
+            if len(unit) < SHORT_UNIT:
+                self._learn(unit, way)
+        return way
+
+    def _learn(self, unit: str, ids: bytes) -> None:
+        """Add the decisions just made to the unit's tree."""
+        if self.learned > CACHED_WAYS:
+            self.ways.clear()
+            self.learned = 0
+        self.ways.setdefault(unit, None)
+        at, place = self.ways, unit
+        for drawn, skipped in self.costs.decisions:
+            if at[place] is None:
+                at[place] = [drawn, None, None]
+                self.learned += 1
+            at, place = at[place], 1 + skipped
+        at[place] = ids
+
+    def _merged(self, unit: str) -> bytes:
+        parts, known = self.segment(unit), self.ids
         try:
             ids = [known[part] for part in parts]
         except KeyError:  # a character that the vocabulary lacks is written as its bytes
@@ -137,17 +181,10 @@ class DropoutEncoder:
         """Ids of a text, unit by unit: no piece of the vocabulary reaches from one unit into the next."""
         if not text:
             return np.empty(0, dtype="<i4")
-        found, known = [], self.known
-        for unit in self.units.findall(" " + text):
-            ids = known.get((key, unit))
-            if ids is None:
-                if len(known) > CACHED_UNITS:
-                    known.clear()
-                ids = self._ids_of(unit, key)
-                if len(unit) < 64:
-                    known[key, unit] = ids
-            found.append(ids)
-        return np.frombuffer(b"".join(found), dtype="<i4")
+        self.costs.key = key & MASK
+        units = self.units.findall(" " + text)
+        known = {unit: self._ids_of(unit) for unit in set(units)}
+        return np.frombuffer(b"".join(map(known.__getitem__, units)), dtype="<i4")
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that ids stand for, whatever merges were skipped."""
@@ -160,15 +197,15 @@ def worker_encoder(model: bytes, dropout: float, seed: int) -> DropoutEncoder:
     return DropoutEncoder(model, dropout, seed)
 
 
-def encode_with_dropout(docs: DataFrame, model_path: str, dropout: float = 0.1, seed: int = 0, keys: int = 4,
+def encode_with_dropout(docs: DataFrame, model_path: str, dropout: float = 0.1, seed: int = 0,
                         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode every whole text with merge-dropout.
 
-    Each document draws one of ``keys`` hash keys by its id, so that words are segmented in
-    as many ways over the corpus; another ``seed`` (of another epoch, say) changes them all.
+    Each document has a hash key of its own by its id, so the ways in which words are
+    segmented grow with the corpus; another ``seed`` (of another epoch, say) changes them all.
     Returns one row per input row: ``doc_id``, ``ids``, ``n_pieces`` and ``lossless`` (the ids
     decode to the text). Null and empty texts have no ids and are lossless. Repeated rows
-    get equal ids, null ids draw a key of their own, and other columns are ignored.
+    get equal ids, null ids share a key, and other columns are ignored.
     """
     model = broadcast_file(docs.sparkSession, model_path)
 
@@ -188,7 +225,7 @@ def encode_with_dropout(docs: DataFrame, model_path: str, dropout: float = 0.1,
                                              ["doc_id", "ids", "n_pieces", "lossless"])
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("body"),
-                       F.pmod(F.xxhash64(F.col(id_col)), F.lit(keys)).cast("int").alias("key"))
+                       F.xxhash64(F.col(id_col)).alias("key"))
     id_kind = rows.schema["doc_id"].dataType.simpleString()
     return rows.mapInArrow(run, f"doc_id {id_kind}, ids array<int>, n_pieces int, lossless boolean")
 
