@@ -36,7 +36,7 @@ def test_marginals_equal_the_sum_over_all_paths(monkeypatch):
         np.testing.assert_allclose(found[start:start + n], expected / expected.sum(axis=1, keepdims=True), atol=1e-9)
 
 
-def test_code_switched_text_shares():
+def test_code_switched_text_shares(spark):
     """A text that changes language midway gives both languages their part."""
     english = "the weather was fine and they walked to the old harbour with their friends before the evening".split()
     german = "das wetter war sehr schön und wir gingen mit unseren freunden zum alten hafen bevor der abend kam".split()
@@ -45,6 +45,11 @@ def test_code_switched_text_shares():
     model = language_id.train(texts, ["en"] * 30 + ["de"] * 30)
     (_, _, shares), = language_id.languages_of(model, [" ".join(english + german)])
     assert 0.35 < shares["en"] < 0.65
+    text = "İ " + " ".join(english) + ". " + " ".join(german) + "!"
+    docs = spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string")
+    rows = {r.doc_id: r.spans for r in language_id.identify_languages(docs, model, with_spans=True).collect()}
+    assert rows[2] == [] and [x.language for x in rows[1]][-2:] == ["en", "de"]
+    assert text[rows[1][-1].start:rows[1][-1].end].endswith("der abend kam")
 
 
 # Web page made up for this test.

@@ -213,16 +213,42 @@ def fit_language_model(docs: DataFrame, rows: int = 2_000, max_chars: int = 20_0
         [], np.zeros((BUCKETS, 0)), np.zeros((0, 0)), np.empty(0, np.uint64))
 
 
+def _word_chances(model: LanguageModel, words: list[str], lengths: np.ndarray) -> np.ndarray:
+    """Each word's chance of every language, for texts of the given numbers of words in a row."""
+    places: dict[str, int] = {}
+    codes = np.array([places.setdefault(w, len(places)) for w in words])
+    return model.marginals(model.scores(list(places))[codes], lengths)[0]
+
+
+def spans_of(model: LanguageModel, texts: list[str]) -> list[list[tuple[int, int, str]]]:
+    """For each text its stretches in one language: first character, end, and the language of their words."""
+    found: list[list[tuple[int, int, str]]] = [[] for _ in texts]
+    words = [(i, m) for i, text in enumerate(texts) for m in WORDS.finditer(text.lower())]
+    if not model.languages or not words:
+        return found
+    lengths = np.bincount([i for i, _ in words])
+    best = _word_chances(model, [m[0] for _, m in words], lengths[lengths > 0]).argmax(axis=1)
+    # Some letters become two in lower case.
+    origin = {i: [at for at, c in enumerate(text) for _ in c.lower()]
+              for i, text in enumerate(texts) if len(text.lower()) != len(text)}
+    for (i, m), language in zip(words, best.tolist()):
+        start, end, name = m.start(), m.end(), model.languages[language]
+        if i in origin:
+            start, end = origin[i][start], origin[i][end - 1] + 1
+        if found[i] and found[i][-1][2] == name:
+            start = found[i].pop()[0]
+        found[i].append((start, end, name))
+    return found
+
+
 def languages_of(model: LanguageModel, texts: list[str]) -> list[tuple[str, float, dict[str, float]]]:
     """For each text its main language, that language's expected share of the words, and all shares."""
     words = [WORDS.findall(t.lower()) for t in texts]
     lengths = np.array([len(w) for w in words])
     if not model.languages or not lengths.any():
         return [(UNKNOWN, 0.0, {})] * len(words)
-    places: dict[str, int] = {}
-    codes = np.array([places.setdefault(w, len(places)) for own in words for w in own])
     filled = lengths[lengths > 0]
-    chances, _ = model.marginals(model.scores(list(places))[codes], filled)
+    chances = _word_chances(model, [w for own in words for w in own], filled)
     shares = iter(np.add.reduceat(chances, np.cumsum(filled) - filled, axis=0) / filled[:, None])
     found: list[tuple[str, float, dict[str, float]]] = []
     for n in lengths:
@@ -236,7 +262,7 @@ def languages_of(model: LanguageModel, texts: list[str]) -> list[tuple[str, floa
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id",
-                       text_col: str = "text") -> DataFrame:
+                       text_col: str = "text", with_spans: bool = False) -> DataFrame:
     """Predict the language of every whole text from its words alone.
 
     Returns one row per input row: ``doc_id``, ``lang_pred``, ``score`` (expected share of
@@ -244,21 +270,32 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
     code-switched texts can be told). Null texts and texts without a letter get ``und``
     and score 0, as does everything if the model has learned no language. Repeated rows
     get equal answers; other columns are ignored.
+
+    ``with_spans`` adds ``spans``: the stretches of the text (``start``, ``end``, ``language``)
+    whose words are most likely in one language.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
+    span = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("language", pa.string())])
+
     def run(batches):
         for batch in batches:
             found = [x for _, texts in text_slices(batch.column(1), 500_000) for x in languages_of(sent.value, texts)]
             langs, scores, shares = zip(*found) if found else ([], [], [])
-            yield pa.RecordBatch.from_arrays(
+            answer = pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(langs, pa.string()), pa.array(scores, pa.float64()),
                  pa.array([list(s.items()) for s in shares], pa.map_(pa.string(), pa.float64()))],
                 ["doc_id", "lang_pred", "score", "lang_shares"])
+            if with_spans:
+                spans = [[dict(zip(("start", "end", "language"), x)) for x in own]
+                         for _, texts in text_slices(batch.column(1), 500_000) for own in spans_of(sent.value, texts)]
+                answer = answer.append_column("spans", pa.array(spans, pa.list_(span)))
+            yield answer
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("body"))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"doc_id {kind}, lang_pred string, score double, lang_shares map<string,double>")
+    more = ", spans array<struct<start:long, end:long, language:string>>" if with_spans else ""
+    return rows.mapInArrow(run, f"doc_id {kind}, lang_pred string, score double, lang_shares map<string,double>{more}")
 
 
 def held_out(id_col: str = "doc_id") -> Column:
