@@ -2,8 +2,11 @@
 
 ``run(spark, root)`` applies the stages to the ``documents`` table. Each stage takes the
 documents that the one before it kept, written as Parquet in between, so a lost executor
-costs at most one stage. The first stage numbers the rows (``row_key``), and all stages drop rows
-by that number: ids may be null, repeated, or shared by different texts.
+costs at most one stage.
+
+Ids may be null, repeated, or shared by different texts. A stage that drops documents therefore
+numbers the rows first, in a column whose name the table doesn't have, and drops rows by that number.
+Null texts count as empty ones. All columns of the table come back as they were.
 """
 
 from __future__ import annotations
@@ -20,22 +23,24 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
     Where no labelled document is there to learn a language from, texts with a letter stay all the same.
     """
-    docs = staged(docs.withColumn("row_key", F.monotonically_increasing_id()), "numbered")
     model = language_id.fit_language_model(docs.where(~language_id.held_out()))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language_id.identify_languages(docs, model, id_col="row_key")
-    return _without(docs, found.where(F.col("lang_pred") == language_id.UNKNOWN).select(F.col("doc_id").alias("row_key")))
+    docs, key = _numbered(docs)
+    found = language_id.identify_languages(docs, model, id_col=key)
+    return _without(docs, key, found.where(F.col("lang_pred") == language_id.UNKNOWN).select("doc_id"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
-    return _without(docs, exact_dedup.exact_duplicates(docs, row_col="row_key").where("not kept"))
+    """Keep one document of each group of equal texts: the one with the largest id, one of them if it repeats."""
+    docs, key = _numbered(docs)
+    return _without(docs, key, exact_dedup.exact_duplicates(docs, row_col=key).where("not kept").select("row_key"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group that SimHash links connect."""
-    return _without(docs, simhash.simhash_groups(docs, row_col="row_key").where("not kept"))
+    """Keep one document of each group that SimHash links connect; texts without a word are one group."""
+    docs, key = _numbered(docs)
+    return _without(docs, key, simhash.simhash_groups(docs, row_col=key).where("not kept").select("row_key"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -43,8 +48,17 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
     return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(dropped.select("row_key"), "row_key", "left_anti").select(*docs.columns)
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a stored number for every row, and the name of its column."""
+    key = "row_key"
+    while key in {c.lower() for c in docs.columns}:
+        key += "_"
+    return staged(docs.withColumn(key, F.monotonically_increasing_id()), "numbered"), key
+
+
+def _without(docs: DataFrame, key: str, dropped: DataFrame) -> DataFrame:
+    """The documents whose number is not among the dropped ones, as they came."""
+    return docs.join(dropped.toDF(key), key, "left_anti").drop(key)
 
 
 STAGES = [
