@@ -9,10 +9,11 @@ row; files that cannot be decoded in full are reported, not guessed at.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.schemas import DBF_REQUIRED
 from tillroll.session import work_dir
-from tillroll.sources import dbf
+from tillroll.sources import dbf, dbf_files
 from tillroll.sources.lookups import read_center_lookup, read_group_lookup
 from tillroll.sources.tables import read_table
 
@@ -40,6 +41,22 @@ def store_landing(spark: SparkSession, listing: DataFrame, target: str) -> DataF
     return spark.read.schema(dbf.landing_schema()).parquet(decoded)
 
 
+def store_landing_files(spark: SparkSession, landing: str, target: str,
+                        split_bytes: int = dbf_files.SPLIT_BYTES) -> DataFrame:
+    """Like ``store_landing``, straight from the landing folder and for files of any size.
+
+    Large files are decoded by several tasks. One that turns out unreadable in any of its
+    ranges is left out whole and listed in ``<target>/undecodable_files`` with the reason.
+    """
+    decoded, bad = f"{target.rstrip('/')}/decoded", f"{target.rstrip('/')}/undecodable_files"
+    found = dbf_files.read_dbf_files(spark, landing, splitBytes=str(split_bytes))
+    found.write.mode("overwrite").partitionBy("table").parquet(decoded)
+    stored = spark.read.schema(found.schema).parquet(decoded)
+    (stored.where(F.col(dbf_files.PROBLEM).isNotNull()).groupBy("path", "table")
+     .agg(F.min(dbf_files.PROBLEM).alias("problem")).write.mode("overwrite").parquet(bad))
+    return dbf_files.complete_files(stored)
+
+
 def listing_of(spark, root: str) -> DataFrame:
     """The staged landing listing under ``root`` (``pos_files``)."""
     return read_table(spark, root, "pos_files")

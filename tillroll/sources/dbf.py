@@ -134,48 +134,45 @@ def _blank_null(s: pa.Array) -> pa.Array:
     return pc.if_else(pc.equal(s, ""), pa.scalar(None, pa.string()), s)
 
 
+def decode_block(block: np.ndarray, start: int, fields: list, wanted: list[tuple[str, pa.DataType]], encoding: str,
+                 keep_extra: bool = True):
+    """(recno, {field: array}, extra) of the non-deleted ones among records ``start`` and following."""
+    by_name = {f[0]: f for f in fields}
+    wanted_names = {n for n, _ in wanted}
+    live = block[:, 0] != ord("*")
+    rows = block[live]
+    recno = np.arange(start, start + block.shape[0], dtype=np.int64)[live]
+    n = rows.shape[0]
+    cols = {}
+    for name, target in wanted:
+        f = by_name.get(name)
+        if f is None:
+            cols[name] = pa.nulls(n, target)
+            continue
+        _, ftype, off, width, dec = f
+        cols[name] = _convert(rows[:, off:off + width], ftype, width, dec, target, encoding)
+    if not keep_extra:
+        return recno, cols, None
+    extras = [f for f in fields if f[0] not in wanted_names]
+    k = len(extras)
+    keys = pa.array([f[0] for f in extras] * n, pa.string())
+    vals = [pc.utf8_rtrim(_strings(rows[:, f[2]:f[2] + f[3]], f[3], encoding), characters=" ") for f in extras]
+    inter = pa.array(np.stack([v.to_numpy(zero_copy_only=False) for v in vals], axis=1).ravel() if k else [], pa.string())
+    return recno, cols, pa.MapArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * k), keys, inter)
+
+
 def decode_records(buf: bytes, wanted: list[tuple[str, pa.DataType]], encoding_override: str | None = None,
                    keep_extra: bool = True):
     """Yield (recno, {field: array}, extra) per chunk of non-deleted records."""
     nrec, hlen, rlen, cp, fields = parse_header(buf)
     if hlen < 33 or len(buf) < hlen + nrec * rlen:
         raise DbfLayoutError("file holds fewer records than its header declares")
-    encoding = encoding_override or CODE_PAGES.get(cp, LATIN1)
-    by_name = {f[0]: f for f in fields}
-    wanted_names = {n for n, _ in wanted}
-    extras = [f for f in fields if f[0] not in wanted_names] if keep_extra else []
     if nrec == 0 or rlen == 0:
         return
     recs = np.frombuffer(buf, dtype=np.uint8, count=nrec * rlen, offset=hlen).reshape(nrec, rlen)
     for start in range(0, nrec, CHUNK):
-        block = recs[start:start + CHUNK]
-        live = block[:, 0] != ord("*")
-        rows = block[live]
-        recno = np.arange(start, start + block.shape[0], dtype=np.int64)[live]
-        n = rows.shape[0]
-        cols = {}
-        for name, target in wanted:
-            f = by_name.get(name)
-            if f is None:
-                cols[name] = pa.nulls(n, target)
-                continue
-            _, ftype, off, width, dec = f
-            cols[name] = _convert(rows[:, off:off + width], ftype, width, dec, target, encoding)
-        extra = None
-        if keep_extra:
-            k = len(extras)
-            keys = pa.array([f[0] for f in extras] * n, pa.string())
-            vals = [pc.utf8_rtrim(_strings(rows[:, f[2]:f[2] + f[3]], f[3], encoding), characters=" ")
-                    for f in extras]
-            if k:
-                inter = pa.array(np.stack([v.to_numpy(zero_copy_only=False) for v in vals], axis=1).ravel(),
-                                 pa.string())
-            else:
-                inter = pa.array([], pa.string())
-            offsets = pa.array(np.arange(0, n * k + 1, k if k else 1, dtype=np.int32)[: n + 1]
-                               if k else np.zeros(n + 1, dtype=np.int32))
-            extra = pa.MapArray.from_arrays(offsets, keys, inter)
-        yield recno, cols, extra
+        yield decode_block(recs[start:start + CHUNK], start, fields, wanted,
+                           encoding_override or CODE_PAGES.get(cp, LATIN1), keep_extra)
 
 
 def decode_whole(buf: bytes, wanted: list[tuple[str, pa.DataType]], encoding_override: str | None = None) -> list:
