@@ -40,6 +40,13 @@ SPLIT_BYTES = 128 * 1024 * 1024
 PROBLEM = "_problem"
 
 
+def file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder, and the folder's path in it."""
+    if "://" in uri:
+        return fs.FileSystem.from_uri(uri)
+    return fs.LocalFileSystem(), uri.removeprefix("file:")
+
+
 @dataclass(frozen=True)
 class Range:
     """Records ``first`` to ``end`` of a file; ``end`` is None for all that its header declares."""
@@ -76,15 +83,9 @@ class PosDbfReader(DataSourceReader):
         self.table, self.branch, self.month = (options.get(k) for k in ("table", "branch", "month"))
         self.split = int(options.get("splitbytes", SPLIT_BYTES))
 
-    def _open(self) -> tuple[fs.FileSystem, str]:
-        """The file system, and the landing folder's path in it."""
-        if "://" in self.root:
-            return fs.FileSystem.from_uri(self.root)
-        return fs.LocalFileSystem(), self.root.removeprefix("file:")
-
     def files(self) -> list[Range]:
         """The landed files that the options ask for; only their names and sizes are looked at."""
-        system, root = self._open()
+        system, root = file_system(self.root)
         folder = root if self.branch is None else f"{root}/Branch={self.branch}"
         found = system.get_file_info(fs.FileSelector(folder, allow_not_found=True, recursive=True))
         kept = []
@@ -100,7 +101,7 @@ class PosDbfReader(DataSourceReader):
         return sorted(kept, key=lambda f: f.path)
 
     def partitions(self) -> list[Ranges]:
-        system, _ = self._open()
+        system, _ = file_system(self.root)
         parts, small, held = [], [], 0
         for file in self.files():
             if file.size > self.split:
@@ -126,7 +127,7 @@ class PosDbfReader(DataSourceReader):
         return [Range(file.path, file.size, at, min(at + step, records)) for at in range(0, records, step)]
 
     def read(self, partition: Ranges):
-        system, root = self._open()
+        system, root = file_system(self.root)
         prefix = self.root[:-len(root)]
         for part in partition.ranges:
             landed = {name: re.search(pattern, part.path) for name, pattern in dbf.PATH_PARTS.items()}

@@ -13,12 +13,17 @@ Landing paths carry the upload date (``Branch=../upload_date=../period=..``)
 because the file source never re-reads a path it has seen: a corrected export
 must land under a new upload folder, which is how uploads arrive anyway.
 
-``retire`` optionally archives or deletes each source file after its batch is
-committed (Spark's ``cleanSource``), i.e. only once its rows are stored.
+``retire`` optionally archives or deletes source files once their rows are stored. It is
+Spark's own file cleanup (``cleanSource``) that touches them: a micro-batch's files are retired
+when the next one begins, by the stream's record of what it has committed. So a stop between
+storing and retiring loses nothing, and the next run retires what was left.
+``run_landing_ingest`` closes its run with one more micro-batch, over an empty file that it
+makes and removes, so that no processed file stays behind.
 """
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +33,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.schemas import POS_FILE_STEMS
 from tillroll.sources import dbf
+from tillroll.sources.dbf_files import file_system
 
+# The file that closes a run; not a POS file.
+CLOSING = "end-of-run-"
+# The file source forgets, and never reads, files this much older than the newest one it has seen.
+MAX_FILE_AGE = "36500d"
+CLEANER_THREADS = "spark.sql.streaming.fileSource.cleaner.numThreads"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -39,7 +50,7 @@ def landing_stream(spark: SparkSession, landing: str, max_files: int = 1000, ret
         raise ValueError("retire must be off, archive or delete")
     r = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
          .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.[dD][bB][fF]")
-         .option("maxFilesPerTrigger", str(max_files)))
+         .option("maxFilesPerTrigger", str(max_files)).option("maxFileAge", MAX_FILE_AGE))
     if retire != "off":
         r = r.option("cleanSource", retire)
         if retire == "archive":
@@ -51,7 +62,7 @@ def landing_stream(spark: SparkSession, landing: str, max_files: int = 1000, ret
 
 def _store_batch(staged: str):
     def store(batch: DataFrame, batch_id: int) -> None:
-        files = batch.select("path", "content")
+        files = batch.where(~F.col("path").contains(f"/{CLOSING}")).select("path", "content")
         files.persist()
         try:
             # all seven tables in one pass over the batch's files, plus the
@@ -76,7 +87,31 @@ def start_landing_ingest(spark: SparkSession, landing: str, staged: str, checkpo
     stream = landing_stream(spark, landing, max_files, retire, archive_dir)
     w = stream.writeStream.foreachBatch(_store_batch(staged.rstrip("/"))).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    return w.start()
+    threads = spark.conf.get(CLEANER_THREADS)
+    spark.conf.set(CLEANER_THREADS, "0")  # The query itself retires files, and doesn't end before it has.
+    try:
+        return w.start()
+    finally:
+        spark.conf.set(CLEANER_THREADS, threads)
+
+
+def run_landing_ingest(spark: SparkSession, landing: str, staged: str, checkpoint: str, retire: str = "off",
+                       archive_dir: str | None = None, max_files: int = 1000) -> None:
+    """Decode all files that have landed since the last run, and retire them if asked to.
+
+    Archived files keep their path, below ``archive_dir``.
+    """
+    run = lambda: start_landing_ingest(spark, landing, staged, checkpoint, retire, archive_dir, max_files).awaitTermination()
+    run()
+    if retire == "off":
+        return
+    files, root = file_system(landing.rstrip("/"))
+    closing = f"{root}/{CLOSING}{uuid.uuid4().hex}.dbf"
+    files.open_output_stream(closing).close()
+    try:
+        run()
+    finally:
+        files.delete_file(closing)
 
 
 def read_staged(spark: SparkSession, staged: str, table: str) -> DataFrame:
