@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -168,9 +170,18 @@ def test_current_menu_table_merge(spark, sf001, tmp_path):
     periods = sorted(r[0] for r in menu.select("period").distinct().collect())
     for p in reversed(periods):
         h.merge_current_menu_table(spark, path, menu.where(F.col("period") == p))
-    h.merge_current_menu_table(spark, path, menu.where(F.col("period") == periods[-1]))
-    got = {(r.Branch, r.REF_NO, r.first_period, r.last_period, r.active)
-           for r in spark.read.parquet(path).collect()}
+    stored = h.merge_current_menu_table(spark, path, menu.where(F.col("period") == periods[-1]))
+    got = {(r.Branch, r.REF_NO, r.first_period, r.last_period, r.active) for r in stored.collect()}
     want = {(r.Branch, r.REF_NO, r.first_period, r.last_period, r.active)
             for r in h.current_menu(menu).collect()}
     assert got == want
+
+
+def test_month_without_item_numbers_is_a_menu_month(spark, tmp_path):
+    """A made-up branch whose latest menu has no numbers: none of its items is active, merged or not."""
+    row = lambda month, ref: ("A", dt.date(2025, month, 1), dt.date(2025, 12, 7), ref, "Soup", 1, None)
+    menu = spark.createDataFrame([row(10, 5), row(11, 5), row(12, None)], h.STAGED_SCHEMAS["menu_items"])
+    assert [(r.REF_NO, r.active) for r in h.current_menu(menu).collect()] == [(5, False)]
+    for month in (12, 10, 11):
+        stored = h.merge_current_menu_table(spark, str(tmp_path / "menu"), menu.where(F.month("period") == month))
+    assert [(r.REF_NO, r.active) for r in stored.collect()] == [(5, False)]

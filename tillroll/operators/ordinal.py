@@ -18,6 +18,8 @@ group -- possibly a third of all rows for one branch -- into one task. Instead:
 The sorted, tagged rows are checkpointed to the shared checkpoint folder, so
 the offsets and the rows come from one materialised copy.
 
+``carry_forward`` looks back to an earlier row of the group in the same way.
+
 ``first_rows`` keeps the first n rows of every group with ``row_number`` and a
 filter, which Spark plans with a partial group limit before the shuffle, so
 no task ever holds more than n rows per group from each input partition.
@@ -37,6 +39,19 @@ def _asc(c):
     return F.col(c).asc_nulls_first() if isinstance(c, str) else c
 
 
+def _sorted_parts(df: DataFrame, keys) -> DataFrame:
+    """Sort all rows and tag each with its partition and its place in it.
+
+    The tagged rows are read twice (per partition and row by row); a reliable checkpoint
+    makes both reads see the very same partitions and cuts the lineage before the join.
+    """
+    checkpoint_dir(df.sparkSession)
+    return (df.orderBy(*keys)
+            .withColumn("_pid", F.spark_partition_id())
+            .withColumn("_mid", F.monotonically_increasing_id())
+            .checkpoint(eager=True))
+
+
 def number_rows(df: DataFrame, group_cols, order_cols, name: str = "row_no") -> DataFrame:
     """Add ``name``: 0-based position of each row within ``group_cols``.
 
@@ -45,14 +60,7 @@ def number_rows(df: DataFrame, group_cols, order_cols, name: str = "row_no") ->
     """
     group_cols = list(group_cols)
     keys = [_asc(c) for c in group_cols] + [_asc(c) for c in order_cols]
-    checkpoint_dir(df.sparkSession)
-    # The partition-tagged rows are read twice (offsets and rows); a reliable
-    # checkpoint makes both reads see the very same partitions and cuts the
-    # lineage before the join.
-    s = (df.orderBy(*keys)
-         .withColumn("_pid", F.spark_partition_id())
-         .withColumn("_mid", F.monotonically_increasing_id())
-         .checkpoint(eager=True))
+    s = _sorted_parts(df, keys)
     stats = (s.groupBy(*group_cols, "_pid")
              .agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n")))
     w = (Window.partitionBy(*group_cols).orderBy("_pid")
@@ -66,6 +74,27 @@ def number_rows(df: DataFrame, group_cols, order_cols, name: str = "row_no") ->
     return out.select(name, *df.columns)
 
 
+def carry_forward(df: DataFrame, group_cols, order_cols, value, name: str) -> DataFrame:
+    """Add ``name``: the last non-null ``value`` among the earlier rows of the row's group.
+
+    Groups are split over range partitions as in ``number_rows``. A window looks back inside
+    each partition's part of a group; what came before it is carried over from a table with
+    one row per group and partition.
+    """
+    group_cols = list(group_cols)
+    s = _sorted_parts(df.withColumn("_own", value), [_asc(c) for c in [*group_cols, *order_cols]])
+    parts = s.groupBy(*group_cols, "_pid").agg(
+        F.max_by("_own", F.when(F.col("_own").isNotNull(), F.col("_mid"))).alias("_last"))
+    earlier = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    before = parts.select(*[F.col(c).alias("_g_" + c) for c in group_cols], F.col("_pid").alias("_g_pid"),
+                          F.last("_last", ignorenulls=True).over(earlier).alias("_before"))
+    inside = Window.partitionBy(*group_cols, "_pid").orderBy("_mid").rowsBetween(Window.unboundedPreceding, -1)
+    s = s.withColumn("_inside", F.last("_own", ignorenulls=True).over(inside))
+    same = [F.col(c).eqNullSafe(F.col("_g_" + c)) for c in group_cols] + [F.col("_pid") == F.col("_g_pid")]
+    return s.join(before, reduce(lambda a, b: a & b, same)).select(
+        *df.columns, F.coalesce("_inside", "_before").alias(name))
+
+
 def first_rows(df: DataFrame, group_cols, order_cols, n: int) -> DataFrame:
     """The first ``n`` rows of every group in the given order (ties counted apart)."""
     w = Window.partitionBy(*group_cols).orderBy(*[_asc(c) for c in order_cols])

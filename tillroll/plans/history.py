@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from tillroll.functions.columns import or_zero, ratio
 from tillroll.plans.reports import LATEST_TABLES_SQL
 from tillroll.schemas import SCOPE, STAGED_SCHEMAS
-from tillroll.session import checkpoint_dir, work_dir
-from tillroll.sinks.slices import read_slices, replace_slices, table_exists
+from tillroll.session import work_dir
+from tillroll.sinks.slices import read_slices, replace_slices
+from tillroll.sinks.versions import VersionedTable
 from tillroll.sources.tables import read_latest, read_table
 
 ENTRY = ["Branch", "REF_NO", "DESCRIPT", "PAGE_NUM", "PRICE"]
@@ -49,14 +50,18 @@ def current_menu(menu: DataFrame) -> DataFrame:
     The newest upload of the last period decides, then the greatest values, so the
     result does not depend on the order of rows or merges. ``last_upload`` keeps its date.
     """
-    m = menu.where(F.col("REF_NO").isNotNull())
-    return _newest_items(m.select("*", F.col("period").alias("first_period"), F.col("period").alias("last_period"),
+    return _seen_items(menu).where(F.col("REF_NO").isNotNull())
+
+
+def _seen_items(menu: DataFrame) -> DataFrame:
+    """``current_menu`` with a row per branch for entries without a number: they have no item, but a period."""
+    return _newest_items(menu.select("*", F.col("period").alias("first_period"), F.col("period").alias("last_period"),
                                   F.col("upload_date").alias("last_upload")))
 
 
 def _newest_items(rows: DataFrame) -> DataFrame:
     newest = F.max(F.struct("last_period", "last_upload", "DESCRIPT", "PAGE_NUM", "PRICE"))
-    per = rows.groupBy("Branch", "REF_NO").agg(F.min("first_period").alias("first_period"), newest.alias("_a"))
+    per = rows.drop("active").groupBy("Branch", "REF_NO").agg(F.min("first_period").alias("first_period"), newest.alias("_a"))
     return _with_active(per.select("Branch", "REF_NO", "_a.DESCRIPT", "_a.PAGE_NUM", "_a.PRICE",
                                    "first_period", "_a.last_period", "_a.last_upload"))
 
@@ -73,15 +78,11 @@ def merge_current_menu(current: DataFrame, snapshot: DataFrame) -> DataFrame:
 
 
 def merge_current_menu_table(spark: SparkSession, path: str, snapshot: DataFrame) -> DataFrame:
-    """Merge a snapshot into the current-menu table stored at ``path``."""
-    checkpoint_dir(spark)
-    if table_exists(spark, path):
-        merged = merge_current_menu(spark.read.parquet(path), snapshot)
-    else:
-        merged = current_menu(snapshot)
-    merged = merged.checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """Merge a snapshot into the current-menu table stored at ``path``; only its branches' buckets are rewritten."""
+    incoming = _seen_items(snapshot)
+    stored = VersionedTable(spark, path, incoming.schema)
+    stored.change(snapshot, lambda present: _newest_items(present.unionByName(incoming)))
+    return stored.read().where(F.col("REF_NO").isNotNull())
 
 
 def store_menu_snapshot(spark: SparkSession, snapshots_path: str, snapshot: DataFrame) -> None:

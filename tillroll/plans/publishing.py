@@ -303,6 +303,18 @@ def newest_readable_uploads(inventory: DataFrame) -> DataFrame:
             .groupBy("table", "Branch", "period").agg(F.max("upload_date").alias("upload_date")))
 
 
+def decoded_inventory(inventory: DataFrame, decoded: DataFrame) -> DataFrame:
+    """The inventory with ``complete`` false also for files that hold all their records but gave none.
+
+    The decoder leaves out a file with a value it can't read. Such a file must neither hide an
+    older upload that can be read nor go unreported.
+    """
+    paths = decoded.select("path").distinct().withColumn("_decoded", F.lit(True))
+    no_records = F.col("declared_records") == F.col("deleted_records")
+    return (inventory.join(paths, "path", "left")
+            .withColumn("complete", F.col("complete") & (no_records | F.col("_decoded").isNotNull())).drop("_decoded"))
+
+
 def landing_to_reports(spark: SparkSession, listing: DataFrame, group_map: DataFrame, center_map: DataFrame,
                        roster: DataFrame, out: str, run_date) -> DataFrame:
     """The weekly run from landed dBase files to published reports and master.
@@ -322,12 +334,12 @@ def landing_to_reports(spark: SparkSession, listing: DataFrame, group_map: DataF
     # decode all seven tables together
     inventory_path = f"{root}/checks/landing_inventory/run_date={d}"
     dbf.landing_file_inventory(listing).write.mode("overwrite").parquet(inventory_path)
-    inventory = spark.read.parquet(inventory_path)
-    inventory.where(~F.col("complete")).write.mode("overwrite").parquet(
-        f"{root}/checks/undecodable_files/run_date={d}")
     staged_root = f"{root}/staged/run_date={d}"
     dbf.decode_landing(listing).write.mode("overwrite").partitionBy("table").parquet(staged_root)
     staged = spark.read.schema(dbf.landing_schema()).parquet(staged_root)
+    inventory = decoded_inventory(spark.read.parquet(inventory_path), staged)
+    inventory.where(~F.col("complete")).write.mode("overwrite").parquet(
+        f"{root}/checks/undecodable_files/run_date={d}")
     back = {n: dbf.table_rows(staged, n) for n in dbf.POS_FILE_STEMS}
     extras = extra_field_names(staged)
     export_tables_raw({n: flatten_extra(df, extras.get(n, [])).drop("path") for n, df in back.items()}, root,

@@ -106,14 +106,16 @@ def item_sales_group(lines: DataFrame, menu: DataFrame, pages: DataFrame) -> Dat
     return item_sales_group_from_items(lines_per_item(lines), menu, pages)
 
 
-def item_sales_group_from_items(per_item: DataFrame, menu: DataFrame, pages: DataFrame) -> DataFrame:
+def item_sales_group_from_items(per_item: DataFrame, menu: DataFrame, pages: DataFrame, scope=SCOPE) -> DataFrame:
     """ITEM_SALES_GROUP from per-(Branch, period, REF_NO) partial sums
-    (``_raw``, ``_vat``, ``_net``), e.g. kept incrementally by a stream."""
-    j = scoped_join(per_item, menu, "REF_NO", take=["PAGE_NUM"], how="inner")
+    (``_raw``, ``_vat``, ``_net``), e.g. kept incrementally by a stream.
+
+    A wider ``scope`` keeps several reports of a month apart."""
+    j = scoped_join(per_item, menu, "REF_NO", take=["PAGE_NUM"], scope=scope, how="inner")
     j = scoped_join(j.where(F.col("PAGE_NUM").isNotNull()), pages, "PAGE_NUM", take=["PAGE_NAME"],
-                    how="inner", null_safe=False)
+                    scope=scope, how="inner", null_safe=False)
     return (j.where(F.col("PAGE_NAME").isNotNull())
-            .groupBy("Branch", "period", F.col("PAGE_NUM").alias("Group_Number"),
+            .groupBy(*scope, F.col("PAGE_NUM").alias("Group_Number"),
                      F.col("PAGE_NAME").alias("Group"))
             .agg(sum0("_raw").alias("Sales"), sum0("_vat").alias("Taxes"), sum0("_net").alias("Total")))
 

@@ -81,15 +81,18 @@ def write_csv(df: DataFrame, path: str, by_branch: bool = True, sort_keys=None,
     w.csv(path)
 
 
+# A CSV record: up to the next line break outside quotes.
+RECORD = r'(?:[^"\n]+|"[^"]*")++'
+
+
 def _text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """(file, line, text): every line of every CSV file below ``path``, numbered
-    from 0 within its file (each summary file is read as one value)."""
+    """(file, line, text): every record of every CSV file below ``path``, numbered
+    from 0 within its file (each summary file is read as one value). A quoted value
+    may hold line breaks."""
     files = (spark.read.option("recursiveFileLookup", "true")
              .option("pathGlobFilter", "*.csv").text(path, wholetext=True)
              .select(F.input_file_name().alias("file"), "value"))
-    lines = files.select("file", F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n"))
-                         .alias("line", "text"))
-    return lines
+    return files.select("file", F.posexplode(F.regexp_extract_all("value", F.lit(RECORD), F.lit(0))).alias("line", "text"))
 
 
 def read_csv_with_line_numbers(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
