@@ -4,18 +4,27 @@ A state holds what the tokens of the text so far depend on; each transition read
 character and is annotated with the change in the number of tokens, so a text's count is
 the sum along its path. States are compiled when a text first reaches them.
 
+Before white space the transducer always returns to its start state. So the path of a short
+word, with the white space before it, is one long transition from start to start, annotated
+with the word's number of tokens. These are compiled from the tokenizer's merges, many words
+at once. Only longer stretches without white space are read character by character.
+
 A chunk of a text maps the state before it to the state after it and a count. Chunks of
 long texts are mapped in parallel, and their maps are composed in order.
 """
 
 from __future__ import annotations
 
+import json
+import re
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import zip_longest
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from tiktoken import Encoding
 from tokenizers import Tokenizer, pre_tokenizers
 
 from tillroll.llm.shared import broadcast_file, tokenizer_file
@@ -23,6 +32,16 @@ from tillroll.sources.tables import read_table
 
 # Transitions kept compiled by a worker (some 200 MB with their states); beyond that it starts afresh.
 COMPILED = 400_000
+# Words that have a transition of their own, about so many, and their greatest length.
+WORDS = 500_000
+WORD_CHARS = 64
+# What white space separates, and the separator characters that Python takes for white space but tokenizers don't.
+UNIT = re.compile(r"\s*\S+|\s+")
+SEPARATORS = re.compile("[\x1c-\x1f]")
+# The split pattern of byte-level tokenizers, and characters on whose kind all Unicode versions agree.
+SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+LATIN = re.compile("[\x00-\u017f\u2010-\u2027]*")
+END = "<end>"
 CONTRACTIONS = ("s", "t", "m", "d", "re", "ve", "ll")
 
 
@@ -44,6 +63,8 @@ class CountingTransducer:
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.bytes_of: dict[str, str] = {}
         self.kinds: dict[str, str] = {}
+        self.units: dict[str, int] = {}
+        self.merges = self._merges(json.loads(vocabulary)["model"])
         self._reset()
 
     def _reset(self) -> None:
@@ -153,8 +174,53 @@ class CountingTransducer:
         node[char] = self._node(after), more
         return node[char]
 
+    def _merges(self, model: dict) -> Encoding | None:
+        """The tokenizer's merges by rank, if its ids rise in the order of merges; else none."""
+        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
+        ids = [model["vocab"][a + b] for a, b in pairs]
+        if ids != sorted(ids):
+            return None
+        # Printable Latin-1 bytes stand for themselves in the vocabulary, the others for the characters from 256 on.
+        hidden = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b != 173)]
+        byte_of = {chr(b): b for b in range(256) if b not in hidden} | {chr(256 + i): b for i, b in enumerate(hidden)}
+        words = self.tokenizer.get_vocab(with_added_tokens=False)
+        ranks = {bytes(map(byte_of.__getitem__, word)): i for word, i in words.items()}
+        self.end = max(ranks.values()) + 1
+        return Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END: self.end})
+
+    def _compile_words(self, new: set[str]) -> None:
+        """Annotate new words with their number of tokens."""
+        short = [unit for unit in new if len(unit) <= WORD_CHARS]
+        if self.merges:
+            plain = [unit for unit in short if LATIN.fullmatch(unit) and END not in unit]
+            ids = self.merges.encode_to_numpy(END.join([*plain, ""]), allowed_special={END})
+            self.units.update(zip(plain, (np.diff(np.flatnonzero(ids == self.end), prepend=-1) - 1).tolist()))
+            short = [unit for unit in short if unit not in self.units]
+        found = self.tokenizer.encode_batch_fast(short, add_special_tokens=False)
+        self.units.update(zip(short, map(len, found)))
+        self.units.update((unit, self.walk(unit)) for unit in new if len(unit) > WORD_CHARS)
+
     def count(self, text: str) -> int:
         """Tokens of a text that holds no special token's string."""
+        if SEPARATORS.search(text):
+            return self.walk(text)
+        units, total = UNIT.findall(text), 0
+        # A slice at a time, so that a long text can't fill the table beyond its limit by more than a slice.
+        for at in range(0, len(units), WORDS):
+            own = units[at:at + WORDS] if len(units) > WORDS else units
+            if new := set(own).difference(self.units):
+                if len(self.units) > WORDS:
+                    self.units.clear()
+                    new = set(own)
+                self._compile_words(new)
+            total += sum(map(self.units.__getitem__, own))
+            for unit in new:
+                if len(unit) > WORD_CHARS:
+                    del self.units[unit]
+        return total
+
+    def walk(self, text: str) -> int:
+        """Tokens of a text that holds no special token's string, read character by character."""
         node, total = self.start, 0
         for char in text:
             try:
