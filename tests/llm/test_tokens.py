@@ -181,14 +181,25 @@ def test_segmentations_grow_with_the_documents(spark):
     assert abs(single.where("n_pieces = 1").count() / 2_000 - 0.8) < 0.03
 
 
-def test_known_ways_equal_merging_afresh():
+def test_words_merged_together_equal_words_merged_alone():
     with open(PIECES, "rb") as f:
         model = f.read()
-    encoder = piece_dropout.DropoutEncoder(model, 0.3, 5)
-    for key in range(0, 2**63, 2**63 // 300):
-        text = " ".join(scraps(key % 7, 5)) + " strengthening"
-        encoder.encode(text, key)
-        ids = encoder.encode(text, key).tolist()
-        encoder.ways, kept = {}, encoder.ways
-        assert encoder.encode(text, key).tolist() == ids
-        encoder.ways = kept
+    for dropout in (0.0, 0.3, 1.0):
+        encoder = piece_dropout.DropoutEncoder(model, dropout, 5)
+        keys = list(range(0, 2**63, 2**63 // 300))
+        texts = [" ".join(scraps(key % 7, 5)) + " strengthening 日本語" + "long" * (key % 13) for key in keys]
+        for key, text, ids in zip(keys, texts, encoder.encode_all(texts, keys), strict=True):
+            alone = [i for unit in encoder.units.findall(" " + text) for i in encoder._merged(unit, key)]
+            assert ids.tolist() == alone and encoder.encode(text, key).tolist() == alone
+
+
+def test_every_pair_of_pieces_finds_its_merge():
+    with open(PIECES, "rb") as f:
+        encoder = piece_dropout.DropoutEncoder(f.read(), 0.1, 0)
+    texts = {i: text for text, i in encoder.ids.items()}
+    draw = np.random.default_rng(2)
+    one, other = (draw.choice(list(texts), 300_000) for _ in range(2))
+    table, found = encoder.table, encoder.table.into[encoder.table.find(one, other)]
+    assert found.tolist() == [encoder.ids.get(texts[a] + texts[b], -1) for a, b in zip(one.tolist(), other.tolist())]
+    one, other = table.keys[:-1] >> 32, table.keys[:-1] & 0xFFFFFFFF
+    assert table.find(one, other).tolist() == list(range(len(one)))

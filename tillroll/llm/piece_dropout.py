@@ -2,8 +2,8 @@
 
 Merges run by an agenda, best score first. A keyed hash of the merge decides whether it is
 skipped, so each key gives another segmentation of the same text, the same one every time.
-Every document has a key of its own. What a word becomes depends only on which of its merges
-are skipped, so words are kept as trees of these decisions, which all documents share.
+Every document has a key of its own. The words of many documents are merged together: each
+round takes the next merge from the agenda of every word at once.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from __future__ import annotations
 import heapq
 import re
 from functools import lru_cache
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tillroll.llm.shared import broadcast_file, tokenizer_file
+from tillroll.llm.shared import broadcast_file, text_slices, tokenizer_file
 from tillroll.sources.tables import read_table
 
 # Stretches that no merge crosses: words with the spaces before them, and in most vocabularies
@@ -28,13 +27,102 @@ SPACED_WORD = re.compile(r" +[^ ]*|[^ ]+")
 LETTERS_OR_SIGNS = re.compile(r" *[^\W\d_¹²³]+| *(?:[^\w ]|[\d_¹²³])+| +")
 SPACE = "▁"
 CACHED_UNITS = 300_000
-CACHED_WAYS = 400_000
 MASK = 2**64 - 1
 SPREAD = 0x9E3779B97F4A7C15
 SHORT_UNIT = 64
+# Widths of the tables in which words are merged together; longer words are merged one by one.
+WIDTHS = (4, 7, 10, 14, 20, 32)
+NO_MERGE = 2**31 - 1
+# Characters whose words are merged together.
+SLICE_CHARS = 400_000
 NEVER = float("inf")
 
 
+def draw(one: str, other: str, seed: int) -> int:
+    """A merge's number, which a key turns into a decision."""
+    return xxhash.xxh64_intdigest(f"{one}\0{other}".encode(), seed)
+
+
+class MergeTable:
+    """All merges of a vocabulary, found by the ids of their two pieces."""
+
+    def __init__(self, ids: dict[str, int], scores: dict[str, float], dropout: float, seed: int):
+        merges = sorted((ids[text[:at]] << 32 | ids[text[at:]], i, -scores[text], draw(text[:at], text[at:], seed))
+                        for text, i in ids.items() for at in range(1, len(text)) if text[:at] in ids and text[at:] in ids)
+        keys, into, costs, drawn = zip(*merges) if merges else [[]] * 4
+        # A last entry that no pair has stands for pairs that don't merge.
+        self.keys = np.array([*keys, 2**63 - 1], dtype=np.int64)
+        self.into = np.array([*into, -1], dtype=np.int64)
+        self.drawn = np.array([*drawn, 0], dtype=np.uint64)
+        self.ranks = np.append(np.unique(np.array(costs, dtype=float), return_inverse=True)[1], NO_MERGE).astype(np.int64)
+        self.bound = int(dropout * 2**64)
+        # Merges by a hash of their pair: the first free one of a few neighbouring slots.
+        self.shift = np.uint64(64 - max(8, (4 * len(self.keys)).bit_length()))
+        slots = np.full((1 << (64 - int(self.shift))) + 64, len(self.keys) - 1)
+        self.reach = 1
+        for i, at in enumerate(self._slot(self.keys[:-1]).tolist()):
+            place = at
+            while slots[place] != len(self.keys) - 1:
+                place += 1
+            slots[place] = i
+            self.reach = max(self.reach, place - at + 1)
+        self.slots = slots
+
+    def _slot(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys.astype(np.uint64) * np.uint64(SPREAD)) >> self.shift).astype(np.int64)
+
+    def find(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """Numbers of the merges of two pieces each; the last number where they don't merge."""
+        keys = one << 32 | other
+        at = self._slot(keys)
+        found = self.slots[at]
+        open_ = np.flatnonzero((self.keys[found] != keys) & (found != len(self.keys) - 1))
+        for step in range(1, self.reach):
+            if not len(open_):
+                break
+            found[open_] = self.slots[at[open_] + step]
+            own = found[open_]
+            open_ = open_[(self.keys[own] != keys[open_]) & (own != len(self.keys) - 1)]
+        found[open_] = len(self.keys) - 1
+        return found
+
+    def merge(self, parts: np.ndarray, keys: np.ndarray) -> None:
+        """Merge words in place: a row of piece ids each, filled up with -1, and the key that decides on skips.
+
+        In every round each word does or skips its best merge, the leftmost of equals.
+        """
+        rows, words, none = np.arange(len(parts)), parts.copy(), len(self.keys) - 1
+        places = np.arange(parts.shape[1])
+        merges = np.full(parts.shape, none)
+        both = words[:, 1:] >= 0
+        merges[:, :-1][both] = self.find(words[:, :-1][both], words[:, 1:][both])
+        while len(rows):
+            ranks = self.ranks[merges]
+            at = ranks.argmin(axis=1)
+            mine = np.arange(len(rows))
+            going = ranks[mine, at] != NO_MERGE
+            if not going.all():
+                parts[rows[~going]] = words[~going]
+                rows, words, merges, keys, at = rows[going], words[going], merges[going], keys[going], at[going]
+                mine = mine[:len(rows)]
+            merge = merges[mine, at]
+            skipped = (self.drawn[merge] ^ keys) * np.uint64(SPREAD) < self.bound if self.bound else np.zeros(len(rows), bool)
+            merges[mine[skipped], at[skipped]] = none
+            done = np.flatnonzero(~skipped)
+            at, column = at[done], at[done][:, None]
+            own, next_ = words[done], merges[done]
+            own[np.arange(len(done)), at] = self.into[merge[done]]
+            # Close the gap that the second piece leaves.
+            own[:, :-1] = np.where(places[:-1] > column, own[:, 1:], own[:, :-1])
+            next_[:, :-1] = np.where(places[:-1] >= column, next_[:, 1:], next_[:, :-1])
+            own[:, -1], next_[:, -1] = -1, none
+            for left in (at - 1, at):
+                ok = np.flatnonzero((left >= 0) & (left + 1 < own.shape[1]))
+                ok = ok[own[ok, left[ok] + 1] >= 0]
+                next_[ok, left[ok]] = self.find(own[ok, left[ok]], own[ok, left[ok] + 1])
+            words[done], merges[done] = own, next_
+
+
 class MergeCosts(dict):
     """Cost of merging two neighbouring pieces, none without a score; and whether a key skips the merge."""
 
@@ -42,7 +130,6 @@ class MergeCosts(dict):
         super().__init__()
         self.scores, self.bound, self.seed, self.key = scores, int(dropout * 2**64), seed, key
         self.drawn: dict[tuple[str, str], int] = {}
-        self.decisions: list[tuple[int, bool]] = []
 
     def __missing__(self, pair: tuple[str, str]) -> float:
         if len(self) > CACHED_UNITS:
@@ -52,17 +139,15 @@ class MergeCosts(dict):
         return self[pair]
 
     def skips(self, pair: tuple[str, str]) -> bool:
-        """Decide on a merge that is next, and note the decision."""
+        """Decide on a merge that is next."""
         if not self.bound:
             return False
         drawn = self.drawn.get(pair)
         if drawn is None:
             if len(self.drawn) > CACHED_UNITS:
                 self.drawn.clear()
-            drawn = self.drawn[pair] = xxhash.xxh64_intdigest(f"{pair[0]}\0{pair[1]}".encode(), self.seed)
-        skipped = ((drawn ^ self.key) * SPREAD & MASK) < self.bound
-        self.decisions.append((drawn, skipped))
-        return skipped
+            drawn = self.drawn[pair] = draw(*pair, self.seed)
+        return ((drawn ^ self.key) * SPREAD & MASK) < self.bound
 
 
 def merge_short(parts: list[str], costs: MergeCosts) -> list[str]:
@@ -133,58 +218,67 @@ class DropoutEncoder:
         mixed = any(len(LETTERS_OR_SIGNS.findall(text)) > 1 for text in self.ids)
         self.units = SPACED_WORD if mixed else LETTERS_OR_SIGNS
         self.costs = MergeCosts(self.scores, dropout, seed, 0)
-        # A way is a unit's ids, or a merge's number and the ways on if it is done and if it is skipped.
-        self.ways: dict[str, list | bytes | None] = {}
-        self.learned = 0
+        self.table = MergeTable(self.ids, self.scores, dropout, seed)
+        self.chars = np.full(0x110000, -1, dtype=np.int64)
+        for text, i in self.ids.items():
+            if len(text) == 1:
+                self.chars[ord(text)] = i
 
     def segment(self, unit: str) -> list[str]:
         """Merge a unit's characters by score, then from the left, as far as the key allows."""
-        self.costs.decisions.clear()
         merge = merge_short if len(unit) <= SHORT_UNIT else merge_long
         return merge(list(unit), self.costs)
 
-    def _ids_of(self, unit: str) -> bytes:
-        """Ids of a unit under the present key, by a way that is known or else learned."""
-        way, key, bound = self.ways.get(unit), self.costs.key, self.costs.bound
-        while type(way) is list:
-            way = way[1 + (((way[0] ^ key) * SPREAD & MASK) < bound)]
-        if way is None:
-            way = self._merged(unit)
-            if len(unit) < SHORT_UNIT:
-                self._learn(unit, way)
-        return way
-
-    def _learn(self, unit: str, ids: bytes) -> None:
-        """Add the decisions just made to the unit's tree."""
-        if self.learned > CACHED_WAYS:
-            self.ways.clear()
-            self.learned = 0
-        self.ways.setdefault(unit, None)
-        at, place = self.ways, unit
-        for drawn, skipped in self.costs.decisions:
-            if at[place] is None:
-                at[place] = [drawn, None, None]
-                self.learned += 1
-            at, place = at[place], 1 + skipped
-        at[place] = ids
-
-    def _merged(self, unit: str) -> bytes:
-        parts, known = self.segment(unit), self.ids
-        try:
-            ids = [known[part] for part in parts]
-        except KeyError:  # a character that the vocabulary lacks is written as its bytes
-            ids = [i for part in parts
-                   for i in ([known[part]] if part in known else map(self.byte_ids.__getitem__, part.encode()))]
-        return pack(f"<{len(ids)}i", *ids)
+    def _merged(self, unit: str, key: int) -> list[int]:
+        """Ids of one unit by itself."""
+        self.costs.key = key
+        ids = []
+        for part in self.segment(unit):  # A character that the vocabulary lacks is written as its bytes.
+            ids += [self.ids[part]] if part in self.ids else map(self.byte_ids.__getitem__, part.encode())
+        return ids
+
+    def encode_all(self, texts: list[str], keys: list[int]) -> list[np.ndarray]:
+        """Ids of texts, each under its own key.
+
+        Texts are cut into units: no piece of the vocabulary reaches from one into the next.
+        """
+        own = [self.units.findall(" " + text) if text else [] for text in texts]
+        units = [unit for found in own for unit in found]
+        counts = np.array([len(found) for found in own], dtype=np.int64)
+        key_of = np.repeat(np.array([key & MASK for key in keys], dtype=np.uint64), counts)
+        lengths = np.fromiter(map(len, units), dtype=np.int64, count=len(units))
+        starts = np.cumsum(lengths) - lengths
+        chars = self.chars[np.frombuffer("".join(units).encode("utf-32-le", "surrogatepass"), dtype="<u4")]
+        alone = lengths > WIDTHS[-1]
+        if (chars < 0).any():
+            alone |= np.minimum.reduceat(chars, starts) < 0
+        found = {i: self._merged(units[i], int(key_of[i])) for i in np.flatnonzero(alone).tolist()}
+        sizes = np.zeros(len(units), dtype=np.int64)
+        merged = []
+        for least, width in zip((0, *WIDTHS), WIDTHS):
+            mine = np.flatnonzero(~alone & (lengths > least) & (lengths <= width))
+            if not len(mine):
+                continue
+            places = np.arange(width)
+            inside = places < lengths[mine][:, None]
+            parts = np.where(inside, chars[np.minimum(starts[mine][:, None] + places, len(chars) - 1)], -1)
+            self.table.merge(parts, key_of[mine])
+            sizes[mine] = (parts >= 0).sum(axis=1)
+            merged.append((mine, parts))
+        for i, ids in found.items():
+            sizes[i] = len(ids)
+        ends = np.cumsum(sizes)
+        result = np.empty(ends[-1] if len(ends) else 0, dtype="<i4")
+        for mine, parts in merged:
+            inside = parts >= 0
+            result[((ends - sizes)[mine][:, None] + np.arange(parts.shape[1]))[inside]] = parts[inside]
+        for i, ids in found.items():
+            result[ends[i] - sizes[i]:ends[i]] = ids
+        return np.split(result, np.append(0, ends)[np.cumsum(counts)[:-1]]) if texts else []
 
     def encode(self, text: str, key: int = 0) -> np.ndarray:
-        """Ids of a text, unit by unit: no piece of the vocabulary reaches from one unit into the next."""
-        if not text:
-            return np.empty(0, dtype="<i4")
-        self.costs.key = key & MASK
-        units = self.units.findall(" " + text)
-        known = {unit: self._ids_of(unit) for unit in set(units)}
-        return np.frombuffer(b"".join(map(known.__getitem__, units)), dtype="<i4")
+        """Ids of one text."""
+        return self.encode_all([text], [key])[0]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that ids stand for, whatever merges were skipped."""
@@ -212,11 +306,11 @@ def encode_with_dropout(docs: DataFrame, model_path: str, dropout: float = 0.1,
     def run(batches):
         encoder = worker_encoder(model.value, dropout, seed)
         for batch in batches:
-            found, same = [], []
-            for text, key in zip(batch.column(1), batch.column(2).to_pylist()):
-                text = text.as_py() or ""
-                found.append(encoder.encode(text, key))
-                same.append(encoder.decode(found[-1]) == text)
+            found, same, keys = [], [], batch.column(2).to_pylist()
+            for at, texts in text_slices(batch.column(1), SLICE_CHARS):
+                own = encoder.encode_all(texts, keys[at:at + len(texts)])
+                found += own
+                same += [encoder.decode(ids) == text for ids, text in zip(own, texts)]
             sizes = np.array([len(x) for x in found], dtype=np.int32)
             ids = pa.ListArray.from_arrays(
                 pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32()),
