@@ -1,8 +1,10 @@
 """Language, article and license detection on texts with known answers."""
 
 import itertools
+import time
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tillroll.llm import html_text, language_id, license_scan
@@ -143,3 +145,42 @@ def test_a_license_after_its_sister_is_found():
     text = three + " Other files: " * 100 + two
     found = {x["license"]: x["start"] for x in license_scan.LicenseScanner(license_scan.TEMPLATES, 0.8).scan(text)}
     assert found == {"BSD-3-Clause": 0, "BSD-2-Clause": text.rindex("Redistribution and use")}
+
+
+# Pages made up for these tests.
+ARTICLE = "<p>The first paragraph of the article, long enough.</p><p>And the second one, just as long.</p>"
+WHOLE = "The first paragraph of the article, long enough.\nAnd the second one, just as long."
+
+
+def main_text(page, path=None):
+    return html_text.text_at(*html_text.blocks_of(page), path)
+
+
+def test_page_in_one_form():
+    page = f"<body><form id='aspnet'><div class='x'>{ARTICLE}</div></form></body>"
+    assert main_text(page) == WHOLE
+    assert main_text(f"<article>{ARTICLE}<form><label>Your mail</label></form></article>") == WHOLE
+
+
+@pytest.mark.parametrize("elsewhere", ["", "two words"])
+def test_path_of_the_host_that_holds_next_to_nothing(elsewhere):
+    page = f"<body><div class='story'>{elsewhere}</div><div class='other'>{ARTICLE}</div></body>"
+    assert main_text(page, "body/div.story") == WHOLE
+    assert main_text(page, "body/div.other") == WHOLE
+
+
+def test_article_keeps_its_own_parts():
+    inside = ("<pre><code>x = 1 <span class='hljs-comment'># one</span></code></pre><p>So <math><mi>a</mi></math> is.</p>"
+              "<p class='share-price'>Shares rose.</p><p class='share-buttons'>Tweet</p><div class='related-posts'>More</div>")
+    assert main_text(f"<article>{ARTICLE}{inside}</article>") == f"{WHOLE}\nx = 1 # one\nSo a is.\nShares rose."
+
+
+def test_odd_quotes_leave_no_markup():
+    assert main_text("""<p>A <a title="5" tall">link</a> and <a href='x>y' it's>more</a> > <b a=">text</p>""") == "A link and more > text"
+
+
+@pytest.mark.parametrize("scrap", ["<a ", "<a x=\"", "<a x='>", "<div>", "<div class=a>", "</div>", "<!", "<!--", "<title>", "<p", "<div></p>", "&", "<"])
+def test_malformed_pages_take_linear_time(scrap):
+    start = time.process_time()
+    html_text.text_at(*html_text.blocks_of(scrap * (1_000_000 // len(scrap))), "body")
+    assert time.process_time() - start < 30

@@ -18,7 +18,9 @@ from tillroll.llm.shared import join_groups, staged
 from tillroll.llm.url_filter import url_parts
 from tillroll.sources.tables import read_table
 
-MARKUP = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+# Comments, declarations and tags. A quote matters only behind an equals sign, and only if it is closed.
+MARKUP = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')|=)*+)>", re.S)
+OPEN_COMMENT = re.compile("<!--.*", re.S)
 ATTRIBUTE = re.compile(r"([^\s=\"'>/]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 TOKEN = re.compile(r"[a-z]+")
 # Their content is not markup.
@@ -26,11 +28,12 @@ RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "xmp", "noe
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i",
           "img", "ins", "kbd", "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike",
-          "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
+          "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
+          "math", "mfrac", "mi", "mn", "mo", "mrow", "msqrt", "msub", "msup", "mtext", "semantics"}
 CONTAINERS = {"article", "body", "div", "main", "section", "table", "tbody", "td", "tr"}
 # Elements, roles, and words in a class or id that mark what surrounds an article.
-AROUND = {"nav", "footer", "aside", "form", "button", "select", "menu", "dialog", "template", "svg", "canvas", "object",
-          "head", "audio", "video", "fieldset", "math"} | RAW
+AROUND = {"nav", "footer", "aside", "button", "select", "menu", "dialog", "template", "svg", "canvas", "object",
+          "head", "audio", "video", "annotation"} | RAW
 AROUND_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alertdialog", "alert",
                 "menu", "menubar", "toolbar", "form"}
 AROUND_WORDS = {"ad", "ads", "adv", "advert", "adverts", "advertisement", "advertising", "sponsor", "sponsored", "promo",
@@ -39,11 +42,19 @@ AROUND_WORDS = {"ad", "ads", "adv", "advert", "adverts", "advertisement", "adver
                 "subscribe", "subscription", "popup", "modal", "overlay", "comment", "comments", "disqus", "respond",
                 "replies", "related", "recommended", "share", "sharing", "social", "widget", "toolbar", "pagination",
                 "pager", "skip"}
+# What such names go on with. A name in an article that says more, like share-price, is the article's own.
+ADDED_WORDS = {"area", "bar", "block", "box", "button", "buttons", "container", "form", "group", "icons", "inner", "item",
+               "items", "link", "links", "list", "panel", "post", "posts", "section", "signup", "slot", "stories",
+               "top", "bottom", "unit", "wrap", "wrapper", "articles", "content", "header", "title", "media", "text"}
 ARTICLE_WORDS = {"article", "content", "post", "entry", "story", "text", "body", "main"}
 # An element with such a word stays if it holds more than this share of the page's text.
 MOST = 0.5
 # A container is left for one inside it only if that one holds this share of its text.
 HOLDS = 0.8
+# The host's path is used on a page if it holds at least this share of what the page's own best container does.
+LEAST = 0.2
+# Elements that a path names at most, from the innermost one up.
+DEPTH = 32
 
 
 def _attributes(source: str) -> dict[str, str]:
@@ -62,11 +73,20 @@ def _surrounds(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
 
 
 def _sounds_around(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
-    """Whether a class or id names a menu, notice, comment section or the like; wrappers of articles have such names too."""
+    """Whether a class or id names a menu, notice, comment section or the like; wrappers of articles have such names too.
+
+    So have forms: some sites wrap whole pages in one.
+    """
+    if tag in ("form", "fieldset"):
+        return True
     if not attributes or tag in ("article", "main", "body", "html"):
         return False
-    words = set(TOKEN.findall(f"{attributes.get('class', '')} {attributes.get('id', '')}".lower()))
-    return bool(words & AROUND_WORDS) or "header" in words and not in_article and not words & ARTICLE_WORDS
+    names = f"{attributes.get('class', '')} {attributes.get('id', '')}".lower()
+    if in_article:
+        found = [set(TOKEN.findall(name)) for name in names.split()]
+        return any(words & AROUND_WORDS and words <= AROUND_WORDS | ADDED_WORDS for words in found)
+    words = set(TOKEN.findall(names))
+    return bool(words & AROUND_WORDS) or "header" in words and not words & ARTICLE_WORDS
 
 
 def _without_surroundings(blocks: list[tuple[str, int]], containers: list[tuple[int, str]],
@@ -98,6 +118,8 @@ def blocks_of(page: str) -> tuple[list[tuple[str, int]], list[tuple[int, str]]]:
     open_tags: list[tuple[str, int, bool]] = []  # tag, container, left out
     doubtful: set[int] = set()
     parts: list[str] = []
+    open_counts: dict[str, int] = defaultdict(int)
+    last_end = page.rfind(">")  # Behind it nothing is markup but an open comment.
     now, skipping, in_article, at = 0, False, 0, 0
 
     def end_block() -> None:
@@ -107,22 +129,24 @@ def blocks_of(page: str) -> tuple[list[tuple[str, int]], list[tuple[int, str]]]:
             parts.clear()
 
     while True:
-        found = MARKUP.search(page, at)
+        found = MARKUP.search(page, at) if at <= last_end else OPEN_COMMENT.search(page, at)
         segment = page[at:found.start() if found else len(page)]
         if segment and not skipping:
             parts.append(html.unescape(segment) if "&" in segment else segment)
         if not found:
             break
         at = found.end()
-        if not found[2]:
+        if not found.re.groups or not found[2]:
             continue
         tag = found[2].lower()
         if found[1]:
             if tag not in INLINE and not skipping:
                 end_block()
-            place = next((i for i in reversed(range(len(open_tags))) if open_tags[i][0] == tag), None)
-            if place is not None:
+            if open_counts[tag]:
+                place = next(i for i in reversed(range(len(open_tags))) if open_tags[i][0] == tag)
                 in_article -= sum(t[0] in ("article", "main") for t in open_tags[place:])
+                for closed, _, _ in open_tags[place:]:
+                    open_counts[closed] -= 1
                 _, now, skipping = open_tags[place]
                 del open_tags[place:]
             continue
@@ -139,12 +163,14 @@ def blocks_of(page: str) -> tuple[list[tuple[str, int]], list[tuple[int, str]]]:
         elif tag not in VOID and not found[3].rstrip().endswith("/") and (
                 around or named or tag in CONTAINERS or any(t[0] == tag for t in open_tags[-1:])):
             open_tags.append((tag, now, skipping))
+            open_counts[tag] += 1
             in_article += tag in ("article", "main")
             if around:
                 skipping = True
             elif not skipping:
                 classes = sorted(re.sub(r"\d+", "", attributes.get("class", "")).lower().split())
-                containers.append((now, "/".join(filter(None, [containers[now][1], ".".join([tag, *classes])]))))
+                above = containers[now][1].split("/")[1 - DEPTH:] if now else []
+                containers.append((now, "/".join([*above, ".".join([tag, *classes]).replace("/", "")])))
                 now = len(containers) - 1
                 if named:
                     doubtful.add(now)
@@ -174,13 +200,19 @@ def best_path(blocks: list[tuple[str, int]], containers: list[tuple[int, str]])
 
 
 def text_at(blocks: list[tuple[str, int]], containers: list[tuple[int, str]], path: str | None) -> str:
-    """The text of all containers with the path, in page order; of the page's best one if there is none."""
-    if path is None or not any(p == path for _, p in containers):
-        path = best_path(blocks, containers)[0]
-    within = [False] * len(containers)
-    for i, (parent, own) in enumerate(containers):
-        within[i] = own == path or parent >= 0 and within[parent]
-    return "\n".join(text for text, at in blocks if within[at])
+    """The text of all containers with the path, in page order.
+
+    That of the page's best one if there is none, or if it holds next to nothing here.
+    """
+    def inside(path: str) -> list[str]:
+        within = [False] * len(containers)
+        for i, (parent, own) in enumerate(containers):
+            within[i] = own == path or parent >= 0 and within[parent]
+        return [text for text, at in blocks if within[at]]
+
+    best, held = best_path(blocks, containers)
+    found = inside(path) if path is not None else []
+    return "\n".join(found if found and sum(map(len, found)) >= LEAST * held else inside(best))
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
