@@ -184,3 +184,11 @@ def test_malformed_pages_take_linear_time(scrap):
     start = time.process_time()
     html_text.text_at(*html_text.blocks_of(scrap * (1_000_000 // len(scrap))), "body")
     assert time.process_time() - start < 30
+
+
+def test_numerals_are_no_letters(spark):
+    """Made-up texts without a letter have no language; ones with any have."""
+    docs = spark.createDataFrame(enumerate(["½", "②³ ¼", "Ⅻ 12", "x²", "三"]), "doc_id long, text string")
+    model = language_id.train(["the cat and the dog"] * 5 + ["der hund und die katze"] * 5, ["en"] * 5 + ["de"] * 5)
+    found = {r.doc_id: r.lang_pred for r in language_id.identify_languages(docs, model).collect()}
+    assert [found[i] == "und" for i in range(5)] == [True, True, True, False, False]

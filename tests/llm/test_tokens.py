@@ -203,3 +203,11 @@ def test_every_pair_of_pieces_finds_its_merge():
     assert found.tolist() == [encoder.ids.get(texts[a] + texts[b], -1) for a, b in zip(one.tolist(), other.tolist())]
     one, other = table.keys[:-1] >> 32, table.keys[:-1] & 0xFFFFFFFF
     assert table.find(one, other).tolist() == list(range(len(one)))
+
+
+def test_newer_letters_are_encoded_as_the_library_does():
+    with open(WORD_BPE, "rb") as f:
+        encoder = packing.WordEncoder(f.read())
+    for char in "\u0c5c\u088f\ua7da\u1c89é中":
+        text = f"a{char}b the {char}"
+        assert encoder.ids(text).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids

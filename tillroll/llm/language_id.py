@@ -8,6 +8,7 @@ probabilities, also where a text changes language midway.
 from __future__ import annotations
 
 import re
+import sys
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from tillroll.llm.shared import text_slices
 from tillroll.sources.tables import read_table
 
-WORDS = re.compile(r"[^\W\d_]+")
+# Numerals such as fractions and circled or raised digits are no letters, though \w has them.
+NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha())
+WORDS = re.compile(rf"[^\W\d_{NUMERALS}]+")
 UNKNOWN = "und"
 BUCKETS = 1 << 16
 LEXICON = 4_000

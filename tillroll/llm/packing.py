@@ -44,6 +44,9 @@ class WordEncoder:
     """
 
     WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+    # Characters that all Unicode versions class alike, so that they split the same way here and in the tokenizer.
+    COMMON = regex.compile("[\\x00-\u024f\u0390-\u03ce\u0400-\u0481\u05d0-\u05ea\u0621-\u064a\u2010-\u2027\u2030-\u205e"
+                           "\u20a0-\u20ac\u3001\u3002\u3041-\u3094\u30a1-\u30fa\u4e00-\u9fa5\uac00-\ud7a3\U0001f600-\U0001f640]*+")
     # Special tokens, controls, and letters whose lower case depends on or changes what is around them.
     WHOLE = ("<|", "\x00", "\x1c", "\x1d", "\x1e", "\x1f", "\x85", "İ", "Σ")
 
@@ -74,7 +77,7 @@ class WordEncoder:
 
     def ids(self, text: str) -> np.ndarray:
         """The text's ids as little-endian unsigned 32-bit numbers."""
-        if any(x in text for x in self.WHOLE):
+        if not self.COMMON.fullmatch(text) or any(x in text for x in self.WHOLE):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
         parts = unicodedata.normalize("NFC", text).lower().split()
         if len(self.known) > CACHED_WORDS:
