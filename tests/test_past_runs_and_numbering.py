@@ -1,4 +1,4 @@
-"""Backfilled weekly runs, missing bill numbers and the chain's item table against SQL."""
+"""Backfilled weekly runs, missing bill numbers, the chain's item table and channel sales against SQL."""
 
 import datetime as dt
 from decimal import Decimal
@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, duck_rows
 from tillroll.operators.ordinal import carry_forward
-from tillroll.plans import backfill, chain_items, numbering
+from tillroll.plans import backfill, chain_items, channels, numbering
 from tillroll.schemas import STAGED_SCHEMAS
 
 
 @pytest.mark.parametrize("job,sql", [
     (numbering.missing_bill_numbers_job, numbering.MISSING_BILL_NUMBERS_SQL),
     (chain_items.chain_item_master_job, chain_items.CHAIN_ITEM_MASTER_SQL),
+    (channels.group_channel_sales_job, channels.GROUP_CHANNEL_SALES_SQL),
 ])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_equals_sql(spark, request, which, job, sql):

@@ -194,7 +194,12 @@ def report_masters(spark: SparkSession, root: str, out: str, run_date) -> DataFr
     whether the masters were published.
     """
     pos = PosTables.read(spark, root)
-    reports = all_reports(pos, read_group_lookup(spark, root), read_center_lookup(spark, root))
+    computed = all_reports(pos, read_group_lookup(spark, root), read_center_lookup(spark, root))
+    reports = {}
+    for name in MASTER_OF:  # Stored first: the masters and their row counts both come from the stored rows.
+        path = snapshot_path(f"{out.rstrip('/')}/staged_reports/{name}", run_date)
+        computed[name].write.mode("overwrite").parquet(path)
+        reports[name] = spark.read.schema(computed[name].schema).parquet(path)
     gate = completeness_gate(read_table(spark, root, "branch_roster"), pos)
     published = publish_masters(reports, gate, out, run_date, names=list(MASTER_OF))
     parts = [reports[n].groupBy("Branch", "period").agg(F.count(F.lit(1)).alias("rows"))
@@ -383,7 +388,23 @@ def read_converted_tables(spark: SparkSession, paths: dict[str, str]) -> PosTabl
     return PosTables(**{n: read_csv_by_header(spark, paths[n], schema) for n, schema in STAGED_SCHEMAS.items()})
 
 
-def pipeline_from_csv(spark: SparkSession, paths: dict[str, str], group_map: DataFrame,
-                      center_map: DataFrame) -> dict[str, DataFrame]:
-    """The six reports computed from converted CSV tables instead of Parquet."""
-    return all_reports(read_converted_tables(spark, paths), group_map, center_map)
+def pipeline_from_csv(spark: SparkSession, paths: dict[str, str], group_map: DataFrame, center_map: DataFrame,
+                      out: str, run_date) -> dict[str, DataFrame]:
+    """The six reports from converted CSV tables instead of Parquet, published under ``out``.
+
+    Returns each report as it was written, so that nothing is computed twice.
+    """
+    reports = all_reports(read_converted_tables(spark, paths), group_map, center_map)
+    return {name: publish_report(spark, name, report, out, run_date) for name, report in reports.items()}
+
+
+def merge_report_files(spark: SparkSession, reports: str, name: str, out: str, run_date) -> DataFrame:
+    """Stack the report files of all branches below ``reports`` into one master, and store it under the run date.
+
+    Columns are bound by their header names; a column that a file lacks is null in its rows.
+    A rerun of the same date replaces the master. Returns the stored rows.
+    """
+    schema = REPORT_SCHEMAS[name]
+    path = snapshot_path(f"{out.rstrip('/')}/merged_masters/{name}_Master", run_date)
+    read_csv_by_header(spark, reports, schema, allow_missing=True).write.mode("overwrite").parquet(path)
+    return spark.read.schema(schema).parquet(path)

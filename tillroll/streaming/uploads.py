@@ -30,6 +30,11 @@ from tillroll.schemas import ITEM_SALES_GROUP, SCOPE, STAGED_SCHEMAS
 from tillroll.sinks.versions import VersionedTable
 
 
+# Parts that the stored tables cut each month's branches into; a micro-batch rewrites the parts it touches.
+# A stream must keep the number that it began with.
+BUCKETS = 16
+
+
 def upload_stream(spark: SparkSession, folder: str, table: str, max_files: int = 1) -> DataFrame:
     """Upload files of one staged table (Parquet) as a stream."""
     return (spark.readStream.schema(STAGED_SCHEMAS[table]).option("maxFilesPerTrigger", str(max_files))
@@ -76,15 +81,15 @@ def daily_contributions(bills: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("bills"), F.sum("RECEIVED").alias("received"), F.sum("TAXES").alias("taxes"))
 
 
-def _daily_tables(spark: SparkSession, state: str) -> tuple[VersionedTable, VersionedTable]:
-    return (VersionedTable(spark, f"{state.rstrip('/')}/sums", DAILY_SUMS, by=("period",)),
-            VersionedTable(spark, f"{state.rstrip('/')}/result", DAILY_SALES))
+def _daily_tables(spark: SparkSession, state: str, buckets: int = BUCKETS) -> tuple[VersionedTable, VersionedTable]:
+    return (VersionedTable(spark, f"{state.rstrip('/')}/sums", DAILY_SUMS, ("period",), buckets),
+            VersionedTable(spark, f"{state.rstrip('/')}/result", DAILY_SALES, (), buckets))
 
 
 def start_daily_sales(spark: SparkSession, uploads: str, state: str, checkpoint: str,
-                      max_files: int = 1, available_now: bool = True) -> StreamingQuery:
+                      max_files: int = 1, available_now: bool = True, buckets: int = BUCKETS) -> StreamingQuery:
     """Keep daily receipts per branch under ``state`` current as bills arrive."""
-    sums, result = _daily_tables(spark, state)
+    sums, result = _daily_tables(spark, state, buckets)
 
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*SCOPE, "upload_date", "DATE").agg(*[F.sum(c).alias(c) for c in ("bills", "received", "taxes")])
@@ -119,9 +124,9 @@ def item_contributions(lines: DataFrame) -> DataFrame:
         F.sum(F.col("RAW_PRICE") - F.col("VAT_ADJ")).alias("_net"))
 
 
-def _master_tables(spark: SparkSession, state: str) -> tuple[VersionedTable, VersionedTable]:
-    return (VersionedTable(spark, f"{state.rstrip('/')}/sums", ITEM_SUMS, by=("period",)),
-            VersionedTable(spark, f"{state.rstrip('/')}/master", ITEM_SALES_GROUP, by=("period",)))
+def _master_tables(spark: SparkSession, state: str, buckets: int = BUCKETS) -> tuple[VersionedTable, VersionedTable]:
+    return (VersionedTable(spark, f"{state.rstrip('/')}/sums", ITEM_SUMS, ("period",), buckets),
+            VersionedTable(spark, f"{state.rstrip('/')}/master", ITEM_SALES_GROUP, ("period",), buckets))
 
 
 def _refresh_master(sums: VersionedTable, master: VersionedTable, months: DataFrame, menu: DataFrame, pages: DataFrame,
@@ -135,13 +140,13 @@ def _refresh_master(sums: VersionedTable, master: VersionedTable, months: DataFr
 
 def start_isg_master(spark: SparkSession, uploads: str, state: str, checkpoint: str,
                      dimensions: Callable[[], tuple[DataFrame, DataFrame]],
-                     max_files: int = 1, available_now: bool = True) -> StreamingQuery:
+                     max_files: int = 1, available_now: bool = True, buckets: int = BUCKETS) -> StreamingQuery:
     """Keep the all-branch ITEM_SALES_GROUP under ``state`` current as item lines arrive.
 
     ``dimensions`` returns the menus and pages (all uploads) as they are when it is called.
     Months whose menus alone have changed are computed anew by ``refresh_isg_master``.
     """
-    sums, master = _master_tables(spark, state)
+    sums, master = _master_tables(spark, state, buckets)
 
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*SCOPE, "upload_date", "REF_NO").agg(*[F.sum(c).alias(c) for c in ("_raw", "_vat", "_net")])
@@ -155,12 +160,13 @@ def start_isg_master(spark: SparkSession, uploads: str, state: str, checkpoint:
     return _run(upload_stream(spark, uploads, "bill_lines", max_files), apply, checkpoint, available_now)
 
 
-def refresh_isg_master(spark: SparkSession, state: str, months: DataFrame, menu: DataFrame, pages: DataFrame) -> None:
+def refresh_isg_master(spark: SparkSession, state: str, months: DataFrame, menu: DataFrame, pages: DataFrame,
+                       buckets: int = BUCKETS) -> None:
     """Bring the master up to date for (Branch, period) pairs whose menus or pages have changed.
 
     Only while the stream is stopped: the next micro-batch overwrites what this stores under the same version.
     """
-    sums, master = _master_tables(spark, state)
+    sums, master = _master_tables(spark, state, buckets)
     _refresh_master(sums, master, months, menu, pages, master.last_version())
 
 
@@ -199,15 +205,15 @@ def start_upload_summary(spark: SparkSession, line_uploads: str, bill_uploads: s
 
 # ---------------------------------------------------------------- fact tables
 
-def fact_table(spark: SparkSession, fact: str, table: str) -> VersionedTable:
-    return VersionedTable(spark, fact, STAGED_SCHEMAS[table], by=("period",))
+def fact_table(spark: SparkSession, fact: str, table: str, buckets: int = BUCKETS) -> VersionedTable:
+    return VersionedTable(spark, fact, STAGED_SCHEMAS[table], ("period",), buckets)
 
 
 def start_fact_upsert(spark: SparkSession, uploads: str, table: str, fact: str, checkpoint: str,
-                      max_files: int = 1, available_now: bool = True) -> StreamingQuery:
+                      max_files: int = 1, available_now: bool = True, buckets: int = BUCKETS) -> StreamingQuery:
     """Keep a staged fact table (``bills`` or ``bill_lines``) at the newest
     upload of every branch-month as upload files arrive in any order."""
-    stored = fact_table(spark, fact, table)
+    stored = fact_table(spark, fact, table, buckets)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         add_uploads(stored, batch, batch_id)
