@@ -45,10 +45,6 @@ def ratio(num, den) -> Column:
     return F.when(d != 0, col(num).cast("double") / d)
 
 
-def month_end(c) -> Column:
-    return F.last_day(col(c))
-
-
 def in_month(d, period) -> Column:
     """d falls in the calendar month that starts at period."""
     return (col(d) >= col(period)) & (col(d) <= F.last_day(col(period)))

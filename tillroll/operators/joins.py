@@ -21,14 +21,6 @@ from pyspark.sql import functions as F
 from tillroll.schemas import SCOPE
 
 
-def _cond(left: DataFrame, right: DataFrame, pairs, null_safe: bool):
-    parts = []
-    for lk, rk in pairs:
-        lc, rc = left[lk], right[rk]
-        parts.append(lc.eqNullSafe(rc) if null_safe else lc == rc)
-    return reduce(lambda a, b: a & b, parts)
-
-
 def scoped_join(left: DataFrame, right: DataFrame, left_key: str | None, right_key: str | None = None,
                 take=(), scope=SCOPE, how: str = "left", null_safe: bool = True) -> DataFrame:
     """Join ``right``'s ``take`` columns onto ``left`` on scope + key.

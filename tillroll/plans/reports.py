@@ -315,8 +315,3 @@ FROM gs LEFT JOIN gl ON gl.PAGE_NAME IS NOT DISTINCT FROM gs.PAGE_NAME
 WHERE gl.Simple_group IS NOT NULL
 GROUP BY gs.Branch, gs.period, gl.Simple_group
 """
-
-LATEST_BILL_LINES_SQL = LATEST_TABLES_SQL + """
-SELECT Branch, period, upload_date, BILL_NO, REF_NO, QUANTY, PRICE_PAID, ORD_DATE, ORD_TIME,
-       RAW_PRICE, VAT_ADJ FROM l
-"""

@@ -8,7 +8,6 @@ splits skewed shuffle partitions of big joins, and coalesces small ones.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -67,19 +66,3 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if not root:
         root = checkpoint_dir(spark).rstrip("/") + "-work"
     return f"{root.rstrip('/')}/{name}/{uuid.uuid4().hex}"
-
-
-def local_path(uri: str) -> str:
-    """Turn a ``file:`` URI into a plain path for Python-side file access."""
-    if uri.startswith("file://"):
-        return uri[len("file://"):]
-    if uri.startswith("file:"):
-        return uri[len("file:"):]
-    return uri
-
-
-def ensure_dir(path: str) -> None:
-    """Create a local folder (only for local file URIs)."""
-    p = local_path(path)
-    if "://" not in p:
-        os.makedirs(p, exist_ok=True)

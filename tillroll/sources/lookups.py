@@ -47,8 +47,3 @@ def read_group_lookup(spark, root: str) -> DataFrame:
 
 def read_center_lookup(spark, root: str) -> DataFrame:
     return center_lookup(read_table(spark, root, "center_lookup"))
-
-
-def lookup_ingest(spark, root: str) -> DataFrame:
-    """The group lookup as loaded from its sheet (the center sheet loads alike)."""
-    return read_group_lookup(spark, root)
