@@ -95,16 +95,22 @@ def menu_history_table(spark: SparkSession, snapshots_path: str) -> DataFrame:
     return menu_change_history(read_slices(spark, snapshots_path))
 
 
-def item_price_changes(menu: DataFrame) -> DataFrame:
-    """List-price changes of each branch item between consecutive priced periods."""
+def item_price_steps(menu: DataFrame) -> DataFrame:
+    """Each branch item's consecutive priced periods between which its one list price changed."""
     per = (menu.where(F.col("REF_NO").isNotNull()).groupBy("Branch", "REF_NO", "period")
            .agg(F.count_distinct("PRICE").alias("_k"), F.max("PRICE").alias("new_price"))
            .where(F.col("_k") == 1))
     w = Window.partitionBy("Branch", "REF_NO").orderBy("period")
-    s = per.withColumn("old_price", F.lag("new_price").over(w))
+    s = per.withColumns({"old_price": F.lag("new_price").over(w), "prev_period": F.lag("period").over(w)})
     return (s.where(F.col("old_price").isNotNull() & (F.col("old_price") != F.col("new_price")))
-            .select("Branch", "REF_NO", "period", "old_price", "new_price",
-                    ratio(F.col("new_price") - F.col("old_price"), "old_price").alias("change")))
+            .select("Branch", "REF_NO", "prev_period", "period", "old_price", "new_price"))
+
+
+def item_price_changes(menu: DataFrame) -> DataFrame:
+    """List-price changes of each branch item between consecutive priced periods."""
+    return item_price_steps(menu).select(
+        "Branch", "REF_NO", "period", "old_price", "new_price",
+        ratio(F.col("new_price") - F.col("old_price"), "old_price").alias("change"))
 
 
 def upload_summary(all_lines: DataFrame, all_bills: DataFrame) -> DataFrame:
