@@ -31,10 +31,10 @@ def roots_of(nodes, links):
     return {n: find(n) for n in nodes}
 
 
-@pytest.mark.parametrize("bound", [200_000, 5, 0])
-def test_exact_groups(spark, odd, monkeypatch, bound):
-    """Whatever can be broadcast: everything, some keys, or nothing."""
-    monkeypatch.setattr(exact_dedup, "BROADCAST_ROWS", bound)
+@pytest.mark.parametrize("bound,bits", [(200_000, exact_dedup.FILTER_BITS), (5, 64), (0, 1)])
+def test_exact_groups(spark, odd, monkeypatch, bound, bits):
+    """Whatever can be broadcast, and however many different keys meet in the filters: none, some, or all."""
+    monkeypatch.setattr(exact_dedup, "FILTER_BITS", bits)
     monkeypatch.setattr(shared, "BROADCAST_ROWS", bound)
     docs = read_table(spark, odd, "documents")
     groups = defaultdict(list)
@@ -47,6 +47,14 @@ def test_exact_groups(spark, odd, monkeypatch, bound):
     assert {tuple(r) for r in short} == {r[:4] for r in expected}
 
 
+def test_unique_texts_are_not_hashed(spark):
+    """Made-up texts: a length of its own, a prefix of its own, one that differs at the end only, and two copies."""
+    texts = ["x", "a" * 99 + "1", "b" * 99 + "1", "a" * 99 + "2", "copy", "COPY"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (r.group_size, r.text_sha256 is not None) for r in exact_dedup.exact_duplicates(docs).collect()}
+    assert found == {0: (1, False), 1: (1, True), 2: (1, False), 3: (1, True), 4: (2, True), 5: (2, True)}
+
+
 def slow_fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(ASCII_LOWER))
     shingles = [" ".join(words[i:i + 3]) for i in range(max(len(words) - 2, 1))] if words else []

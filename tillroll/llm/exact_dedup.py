@@ -6,19 +6,40 @@ import string
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tillroll.llm.shared import BROADCAST_ROWS, join_groups, staged
+from tillroll.llm.shared import join_groups, staged
 from tillroll.sources.tables import read_table
 
+# Size of the filters that tell shared lengths and prefixes from unique ones: 16 MB, in pages of 4 KB.
+FILTER_BITS = 1 << 27
+PAGE_BITS = 1 << 15
+
 
 def lower_ascii(text: Column) -> Column:
     """Lower-case A-Z only; all other characters stay as they are."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def _shared_keys(rows: DataFrame, keys: list[str], name: str) -> DataFrame | None:
-    """Keys that several rows have, or None if there are too many to broadcast."""
-    found = staged(rows.groupBy(*keys).count().where("count > 1").select(*keys), name)
-    return found if found.count() <= BROADCAST_ROWS else None
+def _slot(keys: list[str]) -> Column:
+    """The keys' place in the filter: one of its bits."""
+    return F.pmod(F.xxhash64(*keys), F.lit(FILTER_BITS))
+
+
+def _mark_shared(rows: DataFrame, candidates: Column, keys: list[str], name: str) -> DataFrame:
+    """Add ``survives``: whether a row is a candidate whose keys another candidate may have too.
+
+    The filter has one bit for every hash value of the keys, set if several rows hash to it. Its size is
+    fixed, so it can be broadcast for a corpus of any size. Two different keys may meet at a bit; their
+    rows then survive although they are unique, which the next step finds out. No shared key is missed.
+    """
+    slots = rows.where(candidates).groupBy(_slot(keys).alias("slot")).count().where("count > 1")
+    pages = staged(slots.groupBy(F.floor(F.col("slot") / PAGE_BITS).alias("page"))
+                   .agg(F.bitmap_construct_agg(F.col("slot") % PAGE_BITS).alias("bits")), name)
+    placed = rows.withColumn("slot", _slot(keys)).withColumn("page", F.floor(F.col("slot") / PAGE_BITS))
+    bit = F.col("slot") % PAGE_BITS
+    byte = F.conv(F.hex(F.substring("bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False))
+    return (placed.join(F.broadcast(pages), "page", "left").withColumn("survives", candidates & is_set)
+            .drop("page", "slot", "bits"))
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -31,9 +52,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     Rows whose byte length no other row has are unique and leave first; of the others,
     those whose length and prefix hash no other row has; only what is left is hashed
-    whole. Each step reads the texts in place and never shuffles them. When more keys
-    survive a step than can be broadcast, the step is skipped and its rows go on to the
-    next, which decides them all the same.
+    whole. Each step reads the texts in place and never shuffles them. What is shared is
+    told by filters of a fixed size; in a huge corpus they let more unique rows through to
+    the full hash, which decides them all the same.
 
     Null text counts as empty. Rows that repeat an id are one document: each is kept if
     the id is. A null id is smaller than any other; where a whole group has null ids,
@@ -46,22 +67,15 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(row_col or id_col).alias("row_key"),
                        F.coalesce(F.col(text_col), F.lit("")).alias("body"))
     rows = rows.withColumn("n_bytes", F.octet_length("body"))
-    survives = F.lit(True)
-    lengths = _shared_keys(rows, ["n_bytes"], "shared-lengths")
-    if lengths is not None:
-        rows = rows.join(F.broadcast(lengths.withColumn("length_shared", F.lit(True))), "n_bytes", "left")
-        survives = F.col("length_shared").isNotNull()
+    rows = _mark_shared(rows, F.lit(True), ["n_bytes"], "shared-lengths")
     rows = rows.withColumn("prefix", F.when(
-        survives, F.xxhash64(lower_ascii(F.substring("body", 1, prefix_chars)))))
-    prefixes = _shared_keys(rows.where(survives), ["n_bytes", "prefix"], "shared-prefixes")
-    if prefixes is not None:
-        rows = rows.join(F.broadcast(prefixes.withColumn("prefix_shared", F.lit(True))), ["n_bytes", "prefix"], "left")
-        survives = F.col("prefix_shared").isNotNull()
+        F.col("survives"), F.xxhash64(lower_ascii(F.substring("body", 1, prefix_chars)))))
+    rows = _mark_shared(rows, F.col("survives"), ["n_bytes", "prefix"], "shared-prefixes")
     own = ["row_key"] if row_col else []
     keep = F.max(F.struct("doc_id", "row_key")) if row_col else F.struct(F.max("doc_id").alias("doc_id"))
     digest = F.sha2(lower_ascii(F.col("body")), 256)
-    hashed = staged(rows.select("doc_id", *own, survives.alias("survives"),
-                                (digest if digest_all else F.when(survives, digest)).alias("text_sha256")), "hashed")
+    hashed = staged(rows.select("doc_id", *own, "survives",
+                                (digest if digest_all else F.when(F.col("survives"), digest)).alias("text_sha256")), "hashed")
     groups = staged(hashed.where("survives").groupBy("text_sha256")
                     .agg(keep.alias("keep"), F.count(F.lit(1)).alias("group_size")), "groups")
     grouped = join_groups(hashed.where("survives"), groups, ["text_sha256"], "group_size")
