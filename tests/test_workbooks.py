@@ -6,7 +6,9 @@ from io import BytesIO
 
 import pytest
 
+from tillroll.plans import ingest
 from tillroll.sources import workbooks as wb
+from tillroll.sources.lookups import SheetLayoutError
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 
@@ -68,3 +70,46 @@ def test_center_sheet(spark):
                         ("E2", "inline", "note")]])
     out = wb.center_lookup_from_workbooks(listing(spark, [("file:/lookups/c.xlsx", book)]))
     assert [tuple(r) for r in out.collect()] == [("Dine In", "On premise")]
+
+
+def group_book(*names):
+    """A group sheet that maps each name to itself."""
+    head = [("B1", "inline", "PAGE_NAME"), ("C1", "inline", "Simple group")]
+    return xlsx([head, *[[(f"A{i}", "n", i), (f"B{i}", "inline", n), (f"C{i}", "inline", n)] for i, n in enumerate(names, 2)]])
+
+
+def write_books(folder, books):
+    for place, book in books.items():
+        (folder / place).parent.mkdir(parents=True, exist_ok=True)
+        (folder / place).write_bytes(book)
+
+
+def test_lookups_of_all_branches(spark, tmp_path):
+    """Made-up names: text stays as it is, empty text is null."""
+    head = [("B1", "inline", "RC_NAME")] + [(f"{c}1", "inline", c) for c in "CDEFGHI"]
+    write_books(tmp_path / "in", {
+        "Branch=Old Town/group_lookup.xlsx": group_book(" Té ", "", "N/A", "two_x000A_lines"),
+        "Branch=B/group_lookup.xlsx": group_book(),
+        "Branch=B/center_lookup.xlsx": xlsx([head, [("A2", "n", 0), ("B2", "inline", "Bar")], [("A3", "n", 1), ("I3", "inline", "x")]])})
+    found = ingest.lookup_workbooks(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    groups = [("Old Town", i, n, n) for i, n in enumerate([" Té ", None, "N/A", "two\nlines"])]
+    assert {tuple(r) for r in found.collect()} == {
+        *[(b, "group", i, n, s) for b, i, n, s in groups], ("B", "center", 0, "Bar", None), ("B", "center", 1, None, None)}
+    assert {tuple(r) for r in spark.read.parquet(f"{tmp_path}/out/group_lookup").collect()} == set(groups)
+    assert spark.read.parquet(f"{tmp_path}/out/center_lookup").count() == 2
+
+
+def test_all_bad_workbooks_are_named(spark, tmp_path):
+    """Deliberately broken files: the lookups of the run before stay."""
+    folder, out = tmp_path / "in", str(tmp_path / "out")
+    write_books(folder, {"Branch=A/group_lookup.xlsx": group_book("Tea")})
+    ingest.lookup_workbooks(spark, str(folder), out)
+    write_books(folder, {
+        "Branch=A/group_lookup.xlsx": group_book("Coffee"), "Branch=B/group_lookup.xlsx": b"no archive",
+        "Branch=C/center_lookup.xlsx": group_book("Coffee"), "Branch=D/prices.xlsx": group_book("Coffee"),
+        "Branch=E/group_lookup.xlsx": group_book("Coffee")[:300]})
+    with pytest.raises(SheetLayoutError, match="4 workbooks") as error:
+        ingest.lookup_workbooks(spark, str(folder), out)
+    assert all(f"Branch={b}/" in str(error.value) for b in "BCDE") and "Branch=A/" not in str(error.value)
+    assert spark.read.parquet(f"{out}/bad_workbooks").count() == 4
+    assert [r.PAGE_NAME for r in spark.read.parquet(f"{out}/group_lookup").collect()] == ["Tea"]

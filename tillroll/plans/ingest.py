@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tillroll.schemas import DBF_REQUIRED
 from tillroll.session import work_dir
-from tillroll.sources import dbf, dbf_files
-from tillroll.sources.lookups import read_center_lookup, read_group_lookup
+from tillroll.sources import dbf, dbf_files, workbooks
+from tillroll.sources.lookups import SheetLayoutError, read_center_lookup, read_group_lookup
 from tillroll.sources.tables import read_table
 
 
@@ -57,6 +57,29 @@ def store_landing_files(spark: SparkSession, landing: str, target: str,
     return dbf_files.complete_files(stored)
 
 
+def lookup_workbooks(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Load every branch's mapping workbooks (``<folder>/Branch=<label>/...xlsx``) as lookup tables.
+
+    Writes ``<out>/group_lookup`` and ``<out>/center_lookup`` and returns the rows of both. If a workbook
+    can't be read or has a wrong number of columns, the lookups stay as they were: all such workbooks are
+    listed in ``<out>/bad_workbooks``, and an error names them (the first twenty, if there are more).
+    """
+    out = out.rstrip("/")
+    found = workbooks.mapping_rows(workbooks.read_workbooks(spark, folder))
+    found.write.mode("overwrite").parquet(f"{out}/workbook_rows")
+    found = spark.read.schema(found.schema).parquet(f"{out}/workbook_rows")
+    found.where("problem is not null").select("path", "problem").write.mode("overwrite").parquet(f"{out}/bad_workbooks")
+    bad = spark.read.parquet(f"{out}/bad_workbooks")
+    if count := bad.count():
+        named = "; ".join(f"{r.path} {r.problem}" for r in bad.orderBy("path").limit(20).collect())
+        raise SheetLayoutError(f"{count} workbooks are wrong: {named}")
+    rows = found.select(F.regexp_extract("path", dbf.PATH_PARTS["Branch"], 1).alias("Branch"), "sheet", "row_no", "name", "simple_name")
+    for sheet, names in (("group", ["PAGE_NAME", "Simple_group"]), ("center", ["RC_NAME", "Simple_revcent"])):
+        (rows.where(F.col("sheet") == sheet).select("Branch", "row_no", "name", "simple_name").toDF("Branch", "row_no", *names)
+         .write.mode("overwrite").parquet(f"{out}/{sheet}_lookup"))
+    return rows
+
+
 def listing_of(spark, root: str) -> DataFrame:
     """The staged landing listing under ``root`` (``pos_files``)."""
     return read_table(spark, root, "pos_files")

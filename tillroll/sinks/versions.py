@@ -58,6 +58,10 @@ class VersionedTable:
         return (stored.where(F.col(VERSION).isNull()).join(self._current(stored, None), [*self.keys, SLOT], "left_semi")
                 .select(*self.schema.fieldNames()))
 
+    def rows_in_storage(self) -> DataFrame:
+        """All rows that take up storage, also those that the last change of their partition replaced."""
+        return self._stored().where(F.col(VERSION).isNull()).select(*self.schema.fieldNames())
+
     def last_version(self) -> int | None:
         return self._stored().agg(F.max(VERSION)).first()[0]
 

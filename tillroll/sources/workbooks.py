@@ -18,10 +18,11 @@ from __future__ import annotations
 import io
 import re
 import zipfile
+import zlib
 import xml.etree.ElementTree as ET
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +31,12 @@ NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
       "p": "http://schemas.openxmlformats.org/package/2006/relationships"}
 
+# Data columns after the unnamed index, for each kind of mapping sheet; the first two are the mapping.
+SHEET_COLUMNS = {"group": 2, "center": 8}
+MAPPING_SCHEMA = "path string, sheet string, row_no bigint, name string, simple_name string, problem string"
+UNREADABLE = (zipfile.BadZipFile, zlib.error, ET.ParseError, LookupError, AttributeError, TypeError, ValueError,
+              RuntimeError, EOFError)
+
 ROWS_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("row_number", T.LongType()),
@@ -46,7 +53,9 @@ def _col_index(ref: str) -> int:
 
 
 def _text(el) -> str:
-    return "".join(t.text or "" for t in el.iter(f"{{{NS['m']}}}t"))
+    """The element's text; characters that XML can't hold are written as ``_xHHHH_``."""
+    text = "".join(t.text or "" for t in el.iter(f"{{{NS['m']}}}t"))
+    return re.sub("_x([0-9A-Fa-f]{4})_", lambda m: chr(int(m.group(1), 16)), text)
 
 
 def first_sheet_rows(data: bytes):
@@ -122,3 +131,48 @@ def group_lookup_from_workbooks(listing: DataFrame) -> DataFrame:
 
 def center_lookup_from_workbooks(listing: DataFrame) -> DataFrame:
     return lookup_from_workbooks(listing, ["RC_NAME", "Simple_revcent"], 8).select("RC_NAME", "Simple_revcent")
+
+
+def _mapping(sheet: str | None, data: bytes) -> tuple[list[tuple], str | None]:
+    """The (row_no, name, simple_name) rows of one workbook, or what is wrong with it."""
+    if sheet is None:
+        return [], "its name says neither group nor center"
+    try:
+        rows = {number: cells for number, cells in first_sheet_rows(data)}
+    except UNREADABLE as exc:
+        return [], f"cannot be read: {type(exc).__name__}"
+    width = max((i for cells in rows.values() for i, cell in enumerate(cells) if cell), default=0)
+    if width != SHEET_COLUMNS[sheet]:
+        return [], f"has {width} columns after the index, not {SHEET_COLUMNS[sheet]}"
+    both = lambda cells: [cell or None for cell in [*cells, None, None, None][1:3]]
+    return [(number - 2, *both(cells)) for number, cells in rows.items() if number > 1], None
+
+
+def _mapping_rows(batches):
+    for batch in batches:
+        out = []
+        for path, content in zip(batch.column("path"), batch.column("content")):
+            path = path.as_py()
+            kind = re.search("group|center", path.rsplit("/", 1)[-1].lower())
+            sheet = kind and kind.group(0)
+            rows, problem = _mapping(sheet, content.as_py())
+            out += [(path, sheet, *row, None) for row in rows] if problem is None else [(path, sheet, None, None, None, problem)]
+        names = ["path", "sheet", "row_no", "name", "simple_name", "problem"]
+        types = [pa.string(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.string()]
+        columns = zip(*out) if out else [[]] * len(names)
+        yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(columns, types)], names=names)
+
+
+def mapping_rows(listing: DataFrame) -> DataFrame:
+    """The mapping of every group or center workbook (told by its file name), row by row.
+
+    Row 1 is the header. Blank cells and empty texts are null; all other text stays as it is. A workbook
+    that can't be read or has another number of columns gives one row that names its ``problem``.
+    """
+    return listing.select("path", "content").mapInArrow(_mapping_rows, MAPPING_SCHEMA)
+
+
+def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """The binary file listing of all workbooks below a folder."""
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+            .option("pathGlobFilter", "*.[xX][lL][sS][xX]").load(folder))
