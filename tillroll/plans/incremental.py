@@ -55,7 +55,11 @@ def decode_run(spark: SparkSession, listing: DataFrame, state: str, run: str) ->
 
 def weekly_run(spark: SparkSession, listing: DataFrame, group_map: DataFrame, center_map: DataFrame, state: str,
                run: str, buckets: int = 16) -> dict[str, DataFrame]:
-    """The run of one upload date (``YYYY-MM-DD``); returns the six masters after it."""
+    """The run of one upload date (``YYYY-MM-DD``); returns the six masters after it.
+
+    Of ``listing``, only files of that date are decoded. Spark's binary source reads every file that it
+    lists, so from a landing folder list the date's own (``<landing>/Branch=*/upload_date=<run>``).
+    """
     decode_run(spark, listing, state, run)
     inventory = spark.read.parquet(f"{state}/inventory").where(F.col("run") <= F.lit(run).cast("date"))
     own = inventory.where(F.col("run") == F.lit(run).cast("date"))
