@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.plans.publishing import run_concurrently
 from tillroll.schemas import SCOPE, UPLOAD
 from tillroll.sinks.versions import VersionedTable
 
@@ -39,10 +40,16 @@ def clean_superseded_uploads(tables: dict[str, VersionedTable], log: str, keep:
                                            for name, table in tables.items()])
     found.write.parquet(path)
     found = spark.read.schema(found.schema).parquet(path)
-    for name, table in tables.items():
+
+    def clean(name: str) -> None:
+        table = tables[name]
         oldest = found.where((F.col("table") == name) & F.col("kept")).groupBy(*SCOPE).agg(F.min(UPLOAD).alias("oldest"))
-        superseded = table.rows_in_storage().join(oldest, [*SCOPE]).where(F.col(UPLOAD) < F.col("oldest"))
-        while not superseded.isEmpty():
-            table.change(superseded, lambda rows: rows.join(oldest, [*SCOPE]).where(F.col(UPLOAD) >= F.col("oldest")))
-            superseded = table.rows_in_storage().join(oldest, [*SCOPE]).where(F.col(UPLOAD) < F.col("oldest"))
+
+        def superseded() -> DataFrame:
+            return table.rows_in_storage().join(oldest, [*SCOPE]).where(F.col(UPLOAD) < F.col("oldest"))
+
+        while not superseded().isEmpty():
+            table.change(superseded(), lambda rows: rows.join(oldest, [*SCOPE]).where(F.col(UPLOAD) >= F.col("oldest")))
+
+    run_concurrently(clean, list(tables))
     return found
