@@ -28,9 +28,9 @@ def clean_superseded_uploads(tables: dict[str, VersionedTable], log: str, keep:
     """Remove all but the ``keep`` newest uploads of every (Branch, period) from each stored table.
 
     Returns one row per table and upload found before the cleanup, and adds them to the log, a
-    Parquet folder per cleanup. Only partitions with superseded uploads are rewritten: once to
-    leave the uploads out, and once more so that they leave storage too. After a stop at any point
-    the tables hold every upload to keep, and the next cleanup does what was left to do.
+    Parquet folder per cleanup. Only partitions with superseded uploads are rewritten, without
+    these; then their former content leaves storage. After a stop at any point the tables hold
+    every upload to keep, and the next cleanup does what was left to do.
     """
     if keep < 1:
         raise ValueError("the newest upload has to stay")
@@ -43,13 +43,18 @@ def clean_superseded_uploads(tables: dict[str, VersionedTable], log: str, keep:
 
     def clean(name: str) -> None:
         table = tables[name]
-        oldest = found.where((F.col("table") == name) & F.col("kept")).groupBy(*SCOPE).agg(F.min(UPLOAD).alias("oldest"))
-
-        def superseded() -> DataFrame:
-            return table.rows_in_storage().join(oldest, [*SCOPE]).where(F.col(UPLOAD) < F.col("oldest"))
-
-        while not superseded().isEmpty():
-            table.change(superseded(), lambda rows: rows.join(oldest, [*SCOPE]).where(F.col(UPLOAD) >= F.col("oldest")))
+        # One row per branch and month.
+        oldest = F.broadcast(found.where((F.col("table") == name) & F.col("kept"))
+                             .groupBy(*SCOPE).agg(F.min(UPLOAD).alias("oldest")))
+
+        def superseded(rows: DataFrame) -> DataFrame:
+            return rows.join(oldest, [*SCOPE]).where(F.col(UPLOAD) < F.col("oldest"))
+
+        if not superseded(table.read()).isEmpty():
+            table.change(superseded(table.read()),
+                         lambda rows: rows.join(oldest, [*SCOPE]).where(F.col(UPLOAD) >= F.col("oldest")))
+        if not superseded(table.rows_in_storage()).isEmpty():
+            table.free_replaced(superseded(table.rows_in_storage()))
 
     run_concurrently(clean, list(tables))
     return found

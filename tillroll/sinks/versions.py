@@ -8,7 +8,10 @@ nothing, a repeated one starts from what it started from before, and what a newe
 replaced leaves storage one change later. Readers see the newest version of each partition;
 one that takes longer than two changes of the same partition has to start again.
 
-Versions are numbers that rise, such as the batch ids of a stream.
+Versions are numbers that rise from 0, such as the batch ids of a stream.
+
+There are far fewer partitions than rows, so lists of them are broadcast and the table's
+rows are only shuffled once a change, to be written.
 """
 
 from __future__ import annotations
@@ -47,7 +50,7 @@ class VersionedTable:
 
     def _current(self, stored: DataFrame, before: int | None) -> DataFrame:
         """The slot of each partition's newest version (older than ``before``)."""
-        markers = stored.where(F.col(VERSION).isNotNull())
+        markers = stored.where(F.col(VERSION) >= 0)
         if before is not None:
             markers = markers.where(F.col(VERSION) < before)
         return markers.groupBy(*self.keys).agg(F.max_by(SLOT, VERSION).alias(SLOT))
@@ -55,7 +58,7 @@ class VersionedTable:
     def read(self) -> DataFrame:
         """The table's rows as of the newest version."""
         stored = self._stored()
-        return (stored.where(F.col(VERSION).isNull()).join(self._current(stored, None), [*self.keys, SLOT], "left_semi")
+        return (stored.where(F.col(VERSION).isNull()).join(F.broadcast(self._current(stored, None)), [*self.keys, SLOT], "left_semi")
                 .select(*self.schema.fieldNames()))
 
     def rows_in_storage(self) -> DataFrame:
@@ -69,23 +72,38 @@ class VersionedTable:
         """Replace the partitions of ``touched`` rows by what ``change`` makes of their present rows.
 
         Without a ``version`` the next one is taken. A version older than the stored one has
-        been applied before, and changes nothing. Returns whether the table was changed.
+        been applied before, and changes nothing; nor does the stored one once what it replaced
+        has been freed. Returns whether the table was changed.
         """
-        last = self.last_version()
+        last, lowest = self._stored().agg(F.max(VERSION), F.min(VERSION)).first()
         if version is None:
             version = 0 if last is None else last + 1
-        elif last is not None and version < last:
+        elif last is not None and (version < last or version == last == -1 - lowest):
             return False
         stored = self._stored()
         touched = self.with_bucket(touched).select(*self.keys).distinct()
-        slots = touched.join(self._current(stored, version), self.keys, "left")
-        present = (stored.where(F.col(VERSION).isNull()).join(slots, [*self.keys, SLOT], "left_semi")
+        slots = touched.join(F.broadcast(self._current(stored, version)), self.keys, "left")
+        present = (stored.where(F.col(VERSION).isNull()).join(F.broadcast(slots), [*self.keys, SLOT], "left_semi")
                    .select(*self.schema.fieldNames()))
         slots = slots.withColumn(SLOT, F.lit(1) - F.coalesce(SLOT, F.lit(1)))
         rows = self.with_bucket(change(present).select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]))
-        rows = rows.join(slots, self.keys).withColumn(VERSION, F.lit(None).cast("long"))
-        markers = slots.withColumn(VERSION, F.lit(version).cast("long"))
+        rows = rows.join(F.broadcast(slots), self.keys).withColumn(VERSION, F.lit(None).cast("long"))
+        self._write(rows, slots.withColumn(VERSION, F.lit(version).cast("long")))
+        return True
+
+    def free_replaced(self, touched: DataFrame) -> None:
+        """Take what the last change replaced out of storage, in the partitions of ``touched`` rows.
+
+        Only a marker with a negative version stays in the slots that aren't current, so the
+        last version can't be repeated any more.
+        """
+        stored = self._stored()
+        touched = self.with_bucket(touched).select(*self.keys).distinct()
+        slots = touched.join(F.broadcast(self._current(stored, None)), self.keys).withColumn(SLOT, F.lit(1) - F.col(SLOT))
+        self._write(self.spark.createDataFrame([], stored.schema),
+                    slots.withColumn(VERSION, F.lit(-1 - self.last_version()).cast("long")))
+
+    def _write(self, rows: DataFrame, markers: DataFrame) -> None:
         (rows.unionByName(markers, allowMissingColumns=True).hint("rebalance", *self.keys)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*self.keys, SLOT).parquet(self.path))
-        return True
