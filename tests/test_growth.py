@@ -2,6 +2,7 @@
 
 import pytest
 
+from tillroll.operators.latest import latest_upload
 from tillroll.plans.retention import clean_superseded_uploads
 from tillroll.sinks.versions import VersionedTable
 from tillroll.sources.tables import read_table
@@ -23,6 +24,11 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_newest_upload_cut_keeps_rows_in_place(spark, odd, as_if_large):
+    found = plan(latest_upload(read_table(spark, odd, "bill_lines")))
+    assert "BroadcastHashJoin" in found and "SortMergeJoin" not in found
+
+
 def test_stored_table_is_read_in_place(spark, odd, as_if_large, tmp_path):
     bills = read_table(spark, odd, "bills")
     table = VersionedTable(spark, f"{tmp_path}/t", bills.schema, by=("period",), buckets=2)
