@@ -4,6 +4,7 @@ import pytest
 
 from tillroll.operators.latest import latest_upload
 from tillroll.plans.retention import clean_superseded_uploads
+from tillroll.sinks.csv_reports import write_csv
 from tillroll.sinks.versions import VersionedTable
 from tillroll.sources.tables import read_table
 
@@ -50,3 +51,17 @@ def test_cleanup_rewrites_rows_once(spark, tmp_path, monkeypatch):
     # What a repeated change would start from is gone, so it changes nothing; the next one works.
     assert not table.change(rows, lambda stored: stored, table.last_version())
     assert table.change(rows, lambda stored: stored.where("BILL_NO = 3")) and [r.BILL_NO for r in table.read().collect()] == [3]
+
+
+def test_busy_branch_gets_several_files(spark, tmp_path):
+    """A detail listing of one branch and day is written by several tasks."""
+    name = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "100k")
+    try:
+        rows = spark.range(0, 200_000, 1, 8).selectExpr("'a' AS Branch", "DATE'2025-01-01' AS period", "DATE'2025-01-02' AS ORD_DATE", "id", "uuid() AS note")
+        write_csv(rows, f"{tmp_path}/r", one_file=False)
+    finally:
+        spark.conf.set(name, before)
+    assert len(list(tmp_path.glob("r/report_branch=a/*.csv"))) > 1
+    assert spark.read.option("header", True).csv(f"{tmp_path}/r").count() == 200_000

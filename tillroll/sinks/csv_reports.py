@@ -56,13 +56,12 @@ def snapshot_path(root: str, run_date) -> str:
     return f"{root.rstrip('/')}/run_date={run_date_str(run_date)}"
 
 
-def write_csv(df: DataFrame, path: str, by_branch: bool = True, sort_keys=None, one_file: bool = True,
-              partitions: int | None = None) -> None:
+def write_csv(df: DataFrame, path: str, by_branch: bool = True, sort_keys=None, one_file: bool = True) -> None:
     """Write ``df`` as CSV under ``path`` (replacing it), one folder per branch.
 
     ``one_file`` gives one file per branch with rows in ``sort_keys`` order
-    (for summaries); otherwise rows are spread by ``partitions`` hash buckets
-    over several files per branch (for detail listings).
+    (for summaries); otherwise a busy branch gets several files, each written by a
+    task of bounded size (for detail listings).
     """
     if not by_branch:
         out = df.coalesce(1) if one_file else df
@@ -70,13 +69,8 @@ def write_csv(df: DataFrame, path: str, by_branch: bool = True, sort_keys=None,
             out = out.sortWithinPartitions(*sort_keys)
         out.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
         return
-    d = df.withColumn(BRANCH_PART, F.col("Branch"))
-    if one_file:
-        d = d.repartition(BRANCH_PART)
-    else:
-        n = partitions or df.sparkSession.sparkContext.defaultParallelism
-        d = d.repartition(n, BRANCH_PART, *[c for c in df.columns if c != "Branch"][:2])
-    d = d.sortWithinPartitions(BRANCH_PART, *(sort_keys or []))
+    d = df.repartition("Branch") if one_file else df.hint("rebalance", "Branch")
+    d = d.withColumn(BRANCH_PART, F.col("Branch")).sortWithinPartitions(BRANCH_PART, *(sort_keys or []))
     w = d.write.mode("overwrite").options(**WRITE_OPTIONS).partitionBy(BRANCH_PART)
     w.csv(path)
 
