@@ -192,3 +192,15 @@ def test_numerals_are_no_letters(spark):
     model = language_id.train(["the cat and the dog"] * 5 + ["der hund und die katze"] * 5, ["en"] * 5 + ["de"] * 5)
     found = {r.doc_id: r.lang_pred for r in language_id.identify_languages(docs, model).collect()}
     assert [found[i] == "und" for i in range(5)] == [True, True, True, False, False]
+
+
+def test_words_are_found_without_a_search_per_character():
+    """Numerals part words, but only texts that have some need the search for them. Made up."""
+    for text in ("plain words, día 12 & x_y", "a½b ²c ⅷ 三月 x²", "", "12 ½"):
+        assert language_id.words_of(text) == language_id.WORDS.findall(text)
+    text, times = "some quite usual words " * 20_000, []
+    for find in (language_id.words_of, language_id.WORDS.findall):
+        start = time.process_time()
+        find(text)
+        times.append(time.process_time() - start)
+    assert times[0] < times[1] / 2

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from tillroll.llm.shared import text_slices
 from tillroll.sources.tables import read_table
@@ -21,6 +21,8 @@ from tillroll.sources.tables import read_table
 # Numerals such as fractions and circled or raised digits are no letters, though \w has them.
 NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha())
 WORDS = re.compile(rf"[^\W\d_{NUMERALS}]+")
+# The same but for numerals, and many times faster: for each character, WORDS goes through all of them.
+LETTER_RUNS = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
 BUCKETS = 1 << 16
 LEXICON = 4_000
@@ -28,6 +30,12 @@ BLOCK = 32
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
+def words_of(text: str) -> list[str]:
+    """The words of a text: its runs of letters."""
+    words = LETTER_RUNS.findall(text)
+    return words if "".join(words).isalpha() else WORDS.findall(text)
+
+
 def word_features(words: list[str], lexicon: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Feature ids of lower-cased words, flat, and the word that each belongs to.
 
@@ -157,7 +165,7 @@ def _training_runs(texts: list[list[str]], labels: np.ndarray, length: int, rng)
 def train(texts: list[str], langs: list[str], length: int = 48, rounds: int = 4, seed: int = 7) -> LanguageModel:
     """Fit the field by gradient steps on the log-likelihood of labelled word runs."""
     languages = sorted(set(langs))
-    words = [WORDS.findall(t.lower()) for t in texts]
+    words = [words_of(t.lower()) for t in texts]
     full = [i for i, w in enumerate(words) if w]
     k, rng = len(languages), np.random.default_rng(seed)
     if not full:
@@ -246,7 +254,7 @@ def spans_of(model: LanguageModel, texts: list[str]) -> list[list[tuple[int, int
 
 def languages_of(model: LanguageModel, texts: list[str]) -> list[tuple[str, float, dict[str, float]]]:
     """For each text its main language, that language's expected share of the words, and all shares."""
-    words = [WORDS.findall(t.lower()) for t in texts]
+    words = [words_of(t.lower()) for t in texts]
     lengths = np.array([len(w) for w in words])
     if not model.languages or not lengths.any():
         return [(UNKNOWN, 0.0, {})] * len(words)
@@ -296,9 +304,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
             yield answer
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("body"))
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    more = ", spans array<struct<start:long, end:long, language:string>>" if with_spans else ""
-    return rows.mapInArrow(run, f"doc_id {kind}, lang_pred string, score double, lang_shares map<string,double>{more}")
+    answer = T.StructType([rows.schema["doc_id"]]).add("lang_pred", "string").add("score", "double") \
+        .add("lang_shares", T.MapType(T.StringType(), T.DoubleType()))
+    if with_spans:
+        part = T.StructType().add("start", "long").add("end", "long").add("language", "string")
+        answer = answer.add("spans", T.ArrayType(part))
+    return rows.mapInArrow(run, answer)
 
 
 def held_out(id_col: str = "doc_id") -> Column:
