@@ -26,9 +26,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     model = language_id.fit_language_model(docs.where(~language_id.held_out()))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    docs, key = _numbered(docs)
-    found = language_id.identify_languages(docs, model, id_col=key)
-    return _without(docs, key, found.where(F.col("lang_pred") == language_id.UNKNOWN).select("doc_id"))
+    # The whole row goes along as the id, so nothing has to be stored and joined to find it again.
+    key = _free_name(docs, "row")
+    found = language_id.identify_languages(docs.withColumn(key, F.struct("*")), model, id_col=key)
+    return found.where(F.col("lang_pred") != language_id.UNKNOWN).select("doc_id.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -48,11 +49,16 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
     return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
 
 
+def _free_name(docs: DataFrame, name: str) -> str:
+    """A column name that the table doesn't have."""
+    while name in {c.lower() for c in docs.columns}:
+        name += "_"
+    return name
+
+
 def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
     """The documents with a stored number for every row, and the name of its column."""
-    key = "row_key"
-    while key in {c.lower() for c in docs.columns}:
-        key += "_"
+    key = _free_name(docs, "row_key")
     return staged(docs.withColumn(key, F.monotonically_increasing_id()), "numbered"), key
 
 
