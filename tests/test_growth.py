@@ -3,10 +3,12 @@
 import pytest
 
 from tillroll.operators.latest import latest_upload
+from tillroll.plans.numbering import missing_bill_numbers
 from tillroll.plans.retention import clean_superseded_uploads
+from tillroll.schemas import POS_TABLES, STAGED_SCHEMAS
 from tillroll.sinks.csv_reports import write_csv
 from tillroll.sinks.versions import VersionedTable
-from tillroll.sources.tables import read_table
+from tillroll.sources.tables import PosTables
 
 
 @pytest.fixture
@@ -21,17 +23,27 @@ def as_if_large(spark):
         spark.conf.unset(n) if value is None else spark.conf.set(n, value)
 
 
+@pytest.fixture
+def pos(spark, tmp_path):
+    """One stored row in each table: text "a", number 1, the same day."""
+    values = {"string": "'a'", "date": "DATE'2025-01-01'"}
+    for name in POS_TABLES:
+        row = [f"CAST({values.get(f.dataType.typeName(), '1')} AS {f.dataType.simpleString()}) AS {f.name}" for f in STAGED_SCHEMAS[name]]
+        spark.range(1).selectExpr(*row).write.parquet(f"{tmp_path}/{name}.parquet")
+    return PosTables.read(spark, str(tmp_path))
+
+
 def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_newest_upload_cut_keeps_rows_in_place(spark, odd, as_if_large):
-    found = plan(latest_upload(read_table(spark, odd, "bill_lines")))
+def test_newest_upload_cut_keeps_rows_in_place(pos, as_if_large):
+    found = plan(latest_upload(pos.bill_lines))
     assert "BroadcastHashJoin" in found and "SortMergeJoin" not in found
 
 
-def test_stored_table_is_read_in_place(spark, odd, as_if_large, tmp_path):
-    bills = read_table(spark, odd, "bills")
+def test_stored_table_is_read_in_place(spark, pos, as_if_large, tmp_path):
+    bills = pos.bills
     table = VersionedTable(spark, f"{tmp_path}/t", bills.schema, by=("period",), buckets=2)
     table.change(bills, lambda _: bills)
     assert "SortMergeJoin" not in plan(table.read()) and table.read().count() == bills.count()
@@ -53,6 +65,21 @@ def test_cleanup_rewrites_rows_once(spark, tmp_path, monkeypatch):
     assert table.change(rows, lambda stored: stored.where("BILL_NO = 3")) and [r.BILL_NO for r in table.read().collect()] == [3]
 
 
+def aggregates_after_shuffle(found: str, function: str) -> bool:
+    """Whether the lowest aggregate that starts with the function has a shuffle right below it."""
+    lines = found.splitlines()
+    first = max(i for i, line in enumerate(lines) if "HashAggregate(" in line and f"partial_{function}" in line)
+    return "Exchange hashpartitioning" in lines[first + 1] or "Exchange hashpartitioning" in lines[first + 2]
+
+
+def test_bill_numbers_are_reduced_after_the_shuffle(pos, monkeypatch):
+    seen = []
+    monkeypatch.setattr("tillroll.plans.numbering.carry_forward",
+                        lambda df, *args: seen.append(plan(df)) or df.selectExpr("*", "struct(BILL_NO, last_date) AS below"))
+    missing_bill_numbers(pos.bill_lines, pos.bills)
+    assert aggregates_after_shuffle(seen[0], "sum(RAW_PRICE")
+
+
 def test_busy_branch_gets_several_files(spark, tmp_path):
     """A detail listing of one branch and day is written by several tasks."""
     name = "spark.sql.adaptive.advisoryPartitionSizeInBytes"

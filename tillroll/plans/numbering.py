@@ -1,8 +1,9 @@
 """Gaps in each branch's bill numbering, and what was still sold under the missing numbers.
 
 A branch's POS numbers its bills in a row, so a missing number is a bill that was
-deleted, or one whose lines arrived without it. Bills and lines are first reduced to one
-row per number and then sorted together once, over all tasks: each number looks back to
+deleted, or one whose lines arrived without it. Bills and lines are first brought together
+by number and reduced to one row each (before the shuffle there is little to reduce, and it
+would take memory for all numbers that a task reads), and then sorted together once, over all tasks: each number looks back to
 the last bill before it, which gives the gaps and, for a line's number, the gap it lies in.
 """
 
@@ -25,7 +26,7 @@ def missing_bill_numbers(lines: DataFrame, bills: DataFrame) -> DataFrame:
     """
     billed = bills.select("Branch", "BILL_NO", F.lit(True).alias("billed"), "DATE", F.lit(None).cast("decimal(18,2)").alias("RAW_PRICE"))
     sold = lines.select("Branch", "BILL_NO", F.lit(False).alias("billed"), F.lit(None).cast("date").alias("DATE"), "RAW_PRICE")
-    numbers = billed.unionByName(sold).where(F.col("BILL_NO").isNotNull()).groupBy("Branch", "BILL_NO").agg(
+    numbers = billed.unionByName(sold).where(F.col("BILL_NO").isNotNull()).repartition("Branch", "BILL_NO").groupBy("Branch", "BILL_NO").agg(
         F.bool_or("billed").alias("billed"), F.min("DATE").alias("first_date"), F.max("DATE").alias("last_date"),
         F.sum("RAW_PRICE").alias("raw"))
     bill = F.when(F.col("billed"), F.struct("BILL_NO", "last_date"))
