@@ -3,6 +3,7 @@
 import pytest
 
 from tillroll.operators.latest import latest_upload
+from tillroll.plans.cube import sales_cube
 from tillroll.plans.numbering import missing_bill_numbers
 from tillroll.plans.retention import clean_superseded_uploads
 from tillroll.schemas import POS_TABLES, STAGED_SCHEMAS
@@ -72,6 +73,12 @@ def aggregates_after_shuffle(found: str, function: str) -> bool:
     return "Exchange hashpartitioning" in lines[first + 1] or "Exchange hashpartitioning" in lines[first + 2]
 
 
+def test_bills_are_summed_after_the_shuffle(spark, pos):
+    groups = spark.range(1).selectExpr("'a' AS PAGE_NAME", "'b' AS Simple_group")
+    roster = spark.range(1).selectExpr("'a' AS Branch", "'c' AS brand")
+    assert aggregates_after_shuffle(plan(sales_cube(pos, groups, roster)), "sum(times")
+
+
 def test_bill_numbers_are_reduced_after_the_shuffle(pos, monkeypatch):
     seen = []
     monkeypatch.setattr("tillroll.plans.numbering.carry_forward",

@@ -33,11 +33,12 @@ def sales_cube(pos: PosTables, group_map: DataFrame, roster: DataFrame) -> DataF
     """Lines, bills and net sales of twelve kinds of totals, from tables cut to the newest uploads.
 
     Lines join once, with the groups of their item; duplicate menu rows multiply them as in the
-    simple-group report. Branches that the roster lacks have a null brand.
+    simple-group report. Branches that the roster lacks have a null brand. Lines are then shuffled
+    once by bill, both for the sums of each bill and to find its first group.
     """
     groups = items_by_simple_group(pos.bill_lines, pos.menu_items, pos.menu_pages, group_map)
     per_bill = (scoped_join(pos.bill_lines, groups, "REF_NO", take=["Simple_group", "times"])
-                .groupBy(*SCOPE, "BILL_NO", "Simple_group")
+                .repartition(*SCOPE, "BILL_NO").groupBy(*SCOPE, "BILL_NO", "Simple_group")
                 .agg(F.sum("times").alias("lines"), F.sum((F.col("RAW_PRICE") - F.col("VAT_ADJ")) * F.col("times")).alias("net")))
     place = F.row_number().over(Window.partitionBy(*SCOPE, "BILL_NO").orderBy("Simple_group"))
     base = (per_bill.withColumn("first", (place == 1) & F.col("BILL_NO").isNotNull())
