@@ -5,6 +5,7 @@ import pytest
 from tillroll.operators.latest import latest_upload
 from tillroll.plans.cube import sales_cube
 from tillroll.plans.numbering import missing_bill_numbers
+from tillroll.plans.quality import double_posted_lines
 from tillroll.plans.retention import clean_superseded_uploads
 from tillroll.schemas import POS_TABLES, STAGED_SCHEMAS
 from tillroll.sinks.csv_reports import write_csv
@@ -73,6 +74,10 @@ def aggregates_after_shuffle(found: str, function: str) -> bool:
     return "Exchange hashpartitioning" in lines[first + 1] or "Exchange hashpartitioning" in lines[first + 2]
 
 
+def test_double_postings_are_counted_after_the_shuffle(pos):
+    assert aggregates_after_shuffle(plan(double_posted_lines(pos.bill_lines)), "count(")
+
+
 def test_bills_are_summed_after_the_shuffle(spark, pos):
     groups = spark.range(1).selectExpr("'a' AS PAGE_NAME", "'b' AS Simple_group")
     roster = spark.range(1).selectExpr("'a' AS Branch", "'c' AS brand")
