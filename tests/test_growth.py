@@ -6,6 +6,7 @@ from tillroll.operators.latest import latest_upload
 from tillroll.plans.cube import sales_cube
 from tillroll.plans.numbering import missing_bill_numbers
 from tillroll.plans.quality import double_posted_lines
+from tillroll.plans.publishing import export_tables_raw, pipeline_from_csv
 from tillroll.plans.retention import clean_superseded_uploads
 from tillroll.schemas import POS_TABLES, STAGED_SCHEMAS
 from tillroll.sinks.csv_reports import write_csv
@@ -104,3 +105,14 @@ def test_busy_branch_gets_several_files(spark, tmp_path):
         spark.conf.set(name, before)
     assert len(list(tmp_path.glob("r/report_branch=a/*.csv"))) > 1
     assert spark.read.option("header", True).csv(f"{tmp_path}/r").count() == 200_000
+
+
+def test_reports_from_csv_parse_the_text_once(spark, pos, tmp_path):
+    """The reports read typed tables that are stored first, not the CSV files."""
+    paths = export_tables_raw(dict(pos.items()), str(tmp_path), "2025-01-12")
+    groups = spark.range(1).selectExpr("'a' AS PAGE_NAME", "'b' AS Simple_group")
+    centers = spark.range(1).selectExpr("'a' AS RC_NAME", "'b' AS Simple_revcent")
+    reports = pipeline_from_csv(spark, paths, groups, centers, str(tmp_path), "2025-01-12")
+    stored = spark.read.parquet(f"{tmp_path}/staged/bill_lines/run_date=2025-01-12")
+    assert stored.select(*pos.bill_lines.columns).collect() == pos.bill_lines.collect()
+    assert reports["ITEM_SALES_GROUP"].count() == 1
