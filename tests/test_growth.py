@@ -12,6 +12,7 @@ from tillroll.schemas import POS_TABLES, STAGED_SCHEMAS
 from tillroll.sinks.csv_reports import write_csv
 from tillroll.sinks.versions import VersionedTable
 from tillroll.sources.tables import PosTables
+from tillroll.streaming.uploads import add_uploads, fact_table
 
 
 @pytest.fixture
@@ -52,6 +53,16 @@ def test_stored_table_is_read_in_place(spark, pos, as_if_large, tmp_path):
     assert "SortMergeJoin" not in plan(table.read()) and table.read().count() == bills.count()
 
 
+def test_upload_is_added_without_moving_stored_rows_for_joins(spark, pos, as_if_large, tmp_path, monkeypatch):
+    """A fact table's rows are shuffled to be written, not to find the months that an upload replaces."""
+    table = fact_table(spark, f"{tmp_path}/t", "bills", buckets=2)
+    add_uploads(table, pos.bills)
+    write, seen = VersionedTable._write, []
+    monkeypatch.setattr(VersionedTable, "_write", lambda self, rows, markers: seen.append(plan(rows)) or write(self, rows, markers))
+    add_uploads(table, pos.bills)
+    assert len(seen) == 1 and "SortMergeJoin" not in seen[0] and table.read().count() == 2
+
+
 def test_cleanup_rewrites_rows_once(spark, tmp_path, monkeypatch):
     rows = spark.sql("SELECT 'a' AS Branch, DATE'2025-01-01' AS period, date_add(DATE'2025-01-05', 7 * id) AS upload_date, id AS BILL_NO "
                      "FROM (SELECT CAST(id AS INT) AS id FROM range(4))")
