@@ -53,6 +53,8 @@ MOST = 0.5
 HOLDS = 0.8
 # The host's path is used on a page if it holds at least this share of what the page's own best container does.
 LEAST = 0.2
+# It needs no such share, only some text, if it won at least this share of the host's pages.
+AGREED = 0.75
 # Elements that a path names at most, from the innermost one up.
 DEPTH = 32
 
@@ -199,10 +201,11 @@ def best_path(blocks: list[tuple[str, int]], containers: list[tuple[int, str]])
         now = child
 
 
-def text_at(blocks: list[tuple[str, int]], containers: list[tuple[int, str]], path: str | None) -> str:
+def text_at(blocks: list[tuple[str, int]], containers: list[tuple[int, str]], path: str | None, agreed: bool = False) -> str:
     """The text of all containers with the path, in page order.
 
-    That of the page's best one if there is none, or if it holds next to nothing here.
+    That of the page's best one if there is none, or if it holds next to nothing here
+    and the host's pages have not ``agreed`` on the path.
     """
     def inside(path: str) -> list[str]:
         within = [False] * len(containers)
@@ -212,7 +215,7 @@ def text_at(blocks: list[tuple[str, int]], containers: list[tuple[int, str]], pa
 
     best, held = best_path(blocks, containers)
     found = inside(path) if path is not None else []
-    return "\n".join(found if found and sum(map(len, found)) >= LEAST * held else inside(best))
+    return "\n".join(found if found and (agreed or sum(map(len, found)) >= LEAST * held) else inside(best))
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -241,8 +244,8 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
 
     def extract(batches):
         for batch in batches:
-            texts = [text_at(*blocks_of(x.as_py() or ""), path)
-                     for x, path in zip(batch.column(2), batch.column(3).to_pylist())]
+            texts = [text_at(*blocks_of(x.as_py() or ""), path, agreed)
+                     for x, path, agreed in zip(batch.column(2), batch.column(3).to_pylist(), batch.column(4).to_pylist())]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
                 ["page_id", "url", "text", "n_chars"])
@@ -252,8 +255,8 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     order = Window.partitionBy("host").orderBy(F.expr("held > 0").desc(), F.desc("votes"), F.desc("held"), "path")
     winners = staged(votes.withColumn("pages", F.sum("votes").over(Window.partitionBy("host")))
                      .withColumn("place", F.row_number().over(order)).where("place = 1")
-                     .select("host", "path", "pages"), "host-paths")
-    return join_groups(pages, winners, ["host"], "pages").select("page_id", "url", "html", "path") \
+                     .select("host", "path", "pages", (F.col("votes") >= AGREED * F.col("pages")).alias("agreed")), "host-paths")
+    return join_groups(pages, winners, ["host"], "pages").select("page_id", "url", "html", "path", "agreed") \
         .mapInArrow(extract, f"page_id {id_kind}, url string, text string, n_chars long")
 
 
